@@ -144,5 +144,5 @@ def _condensed(rated: DataFrame) -> DataFrame:
     weight = F.aggregate(
         F.array_remove(F.lit(points), point), F.lit(1.0), lambda product, other: product * (offset - other) / (point - other)
     )
-    shares = banded.withColumn("point", F.explode(F.lit(points)))
-    return shares.groupBy("race_id", (F.col("centre") + point).alias("rating")).agg(F.sum(F.col("cars") * weight).alias("cars"))
+    shares = banded.withColumn("point", F.explode(F.lit(points))).withColumn("share", F.col("cars") * weight)
+    return shares.groupBy("race_id", (F.col("centre") + point).alias("rating")).agg(F.sum("share").alias("cars"))

@@ -32,13 +32,12 @@ def season_measures(star: Star) -> DataFrame:
 def with_clusters(seasons: DataFrame, profiles: int = PROFILES, seed: int = 1) -> DataFrame:
     """Add `cluster` to stored `season_measures`. The measures are standardised, so each weighs the same."""
     spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_spread") for name in MEASURES)
-    scale = seasons.agg(F.count("*").alias("rows"), *(F.avg(name).alias(name) for name in MEASURES), *spreads).first()
-    if not scale.rows:
+    scale = seasons.agg(*(F.avg(name).alias(name) for name in MEASURES), *spreads).first()
+    varying = [name for name in MEASURES if scale[f"{name}_spread"]]
+    if not varying:
         return seasons.withColumn("cluster", F.lit(0))
 
-    standardised = [
-        (F.col(name) - scale[name]) / scale[f"{name}_spread"] if scale[f"{name}_spread"] else F.lit(0.0) for name in MEASURES
-    ]
+    standardised = [(F.col(name) - scale[name]) / scale[f"{name}_spread"] for name in varying]
     points = seasons.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=profiles, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

@@ -43,7 +43,7 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
 def connected_components(memberships: DataFrame) -> DataFrame:
     """(`node`, `component`, `size`), where a component is named after its least node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node moves to the
+    This is randomised contraction (B\u00f6geholz, Brand and Todor, 2020). Every node moves to the
     neighbour that hashes lowest, which shrinks the network by a steady factor, so even a long chain
     takes a logarithmic number of iterations.
     """
