@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chicane.functions.outcomes import flag, is_podium, is_win
 from chicane.operators.ranking import with_ranks
 from chicane.operators.running import Ordering, Previous, Total, with_running
+from chicane.operators.skew import apply_by_size
 from chicane.sources.storage import materialize
 from chicane.warehouse.schema import CONSTRUCTOR, DRIVER, RACE, RESULTS, SPRINTS
 from chicane.warehouse.star import RawStar, Star
@@ -58,13 +59,16 @@ def career_summary(star: Star) -> DataFrame:
 
 def team_spells(star: Star) -> DataFrame:
     """Each unbroken run of a driver's results for one team. Only a result for another team ends it."""
-    entries = star.results(RACE, DRIVER, CONSTRUCTOR).select("driver_id", "year", "round", "result_id", "constructor_id", "points")
     career = Ordering(["driver_id"], ["year", "round"], "result_id")
-    longest = star.most_results_per(DRIVER)
     team = F.col("constructor_id")
+    moves = Total(flag(~team.eqNullSafe(F.col("previous_team"))))
 
-    compared = with_running(entries, career, {"previous_team": Previous(team)}, longest)
-    numbered = with_running(compared, career, {"spell_no": Total(flag(~team.eqNullSafe(F.col("previous_team"))))}, longest)
+    def with_spell_no(rows: DataFrame, longest: int | None) -> DataFrame:
+        compared = with_running(rows, career, {"previous_team": Previous(team)}, longest)
+        return with_running(compared, career, {"spell_no": moves}, longest)
+
+    entries = star.results(RACE, DRIVER, CONSTRUCTOR).select("driver_id", "year", "round", "result_id", team, "points")
+    numbered = apply_by_size(entries, career.group, with_spell_no, star.most_results_per(DRIVER))
     first, last = F.min(F.struct("year", "round")), F.max(F.struct("year", "round"))
     return numbered.groupBy("driver_id", "spell_no", "constructor_id").agg(
         first["year"].alias("first_year"),

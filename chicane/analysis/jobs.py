@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.analysis import careers, circuits, network, pace, ratings
+from chicane.sources.csv_files import scan_csv
 from chicane.sources.raw import read_distinct, read_raw
 from chicane.sources.storage import output_path, write_table
-from chicane.warehouse.schema import RACE
+from chicane.warehouse.schema import DRIVER, RACE
 from chicane.warehouse.star import RawStar, open_star
 
 
@@ -33,6 +34,11 @@ def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.career_summary(open_star(spark, data_dir))
 
 
+def enrich_drivers(spark: SparkSession, data_dir: str, summaries_csv: str) -> DataFrame:
+    """Add the fields of a CSV of career summaries to the drivers, by `driver_name` and `driver_nationality`."""
+    return careers.enrich_drivers(open_star(spark, data_dir).dimension(DRIVER), scan_csv(spark, summaries_csv))
+
+
 def driver_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each career into unbroken spells with one team."""
     return careers.team_spells(open_star(spark, data_dir))

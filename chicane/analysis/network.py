@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chicane.operators.combine import join_groups
 from chicane.operators.graph import connected_components, nearest_sources, neighbour_counts
 from chicane.operators.selection import first_per_group
 from chicane.operators.skew import pairing_limit, split_crowded
@@ -27,7 +28,7 @@ def lineups(star: Star) -> DataFrame:
     listed = ordinary.groupBy(lineup).agg(name, F.sort_array(F.collect_set("node")).alias("nodes"))
     memberships = listed.groupBy("nodes").agg(F.min("clique").alias("clique")).select("clique", F.explode("nodes").alias("node"))
     if crowded is not None:
-        named = crowded.join(crowded.groupBy(lineup).agg(name), lineup)
+        named = join_groups(crowded, crowded.groupBy(lineup).agg(name), lineup)
         memberships = memberships.unionByName(named.select("clique", "node").distinct())
     return materialize(memberships)
 

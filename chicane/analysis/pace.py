@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.lap_time import timed, timed_ms
 from chicane.functions.outcomes import flag
-from chicane.operators.combine import union_all
+from chicane.operators.combine import join_groups, union_all
 from chicane.operators.ranking import histogram, median, with_ranks
 from chicane.operators.running import Ordering, Total, with_running
 from chicane.operators.selection import first_per_group
@@ -57,7 +57,7 @@ def qualifying_gaps(star: Star) -> DataFrame:
         F.min(F.when(~is_quickest, F.col("best_ms"))).alias("second_ms"),
     )
     teammate_ms = F.when(F.col("driver_id") == F.col("quickest"), F.col("second_ms")).otherwise(F.col("quickest_ms"))
-    return cars.join(fastest, "race_id").join(teams, team).select(
+    return join_groups(join_groups(cars, fastest, ["race_id"]), teams, team).select(
         *cars.columns,
         (100.0 * (F.col("best_ms") - F.col("fastest")) / F.col("fastest")).alias("gap_pct"),
         (F.col("best_ms") - teammate_ms).alias("teammate_gap_ms"),
@@ -144,10 +144,10 @@ def pit_stop_performance(stops: DataFrame, star: Star) -> DataFrame:
     owners = star.results(RACE, DRIVER, CONSTRUCTOR).groupBy(*CAR, "year").agg(
         F.min_by("constructor_id", "result_id").alias("constructor_id")
     )
-    counted = materialize(stops.join(owners, list(CAR)).select("race_id", *season, "stop_ms"))
+    counted = materialize(join_groups(stops, owners, CAR).select("race_id", *season, "stop_ms"))
 
     typical = histogram(counted, ["race_id"], "stop_ms").groupBy("race_id").agg(median("stop_ms").alias("typical"))
-    compared = counted.join(typical, "race_id").withColumn("excess", F.col("stop_ms") - F.col("typical"))
+    compared = join_groups(counted, typical, ["race_id"]).withColumn("excess", F.col("stop_ms") - F.col("typical"))
     durations = histogram(counted, season, "stop_ms").groupBy(season).agg(
         F.sum("rows").alias("stops"), F.min("stop_ms").alias("best_ms"), median("stop_ms").alias("median_ms")
     )

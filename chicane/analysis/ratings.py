@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chicane.operators.combine import join_groups
 from chicane.operators.ranking import histogram
 from chicane.operators.skew import pairing_limit
 from chicane.reports.teammates import teammate_pairs, wins_over
@@ -15,7 +16,6 @@ from chicane.warehouse.schema import DRIVER, RACE
 from chicane.warehouse.star import Star
 
 STRENGTH_ITERATIONS = 20
-_ITERATIONS_PER_PLAN = 4
 
 INITIAL_RATING = 1500.0
 # A lead of this many points means odds of ten to one. It is also the most that a season can add.
@@ -34,39 +34,39 @@ def teammate_strength(star: Star, iterations: int = STRENGTH_ITERATIONS) -> Data
     Every driver also wins one and loses one duel against an imagined opponent of strength 1, which
     keeps strengths positive and on a common scale.
     """
-    scores = teammate_pairs(star).groupBy(F.col("driver_a_id").alias("a"), F.col("driver_b_id").alias("b")).agg(
-        wins_over("a", "b").alias("a_wins"), wins_over("b", "a").alias("b_wins")
-    )
-    decided = scores.withColumn("duels", F.col("a_wins") + F.col("b_wins")).where(F.col("duels") > 0)
-    both_sides = F.array(*(F.struct(F.col(side).alias("driver_id"), F.col(f"{side}_wins").alias("wins")) for side in "ab"))
+    own, opponents = F.col("strength"), F.col("opponent_strength")
+    expected_wins_per_strength = 2 / (own + 1) + F.sum(F.col("duels") / (own + opponents))
+    next_strength = ((F.sum("wins") + 1) / expected_wins_per_strength).alias("next")
 
     with Workspace(star.spark, "strength") as work:
-        sides = work.save(decided.select("a", "b", "duels", F.inline(both_sides)))
-        records = sides.groupBy("driver_id").agg(F.sum("duels").alias("duels"), F.sum("wins").alias("wins"))
-        imagined = records.select(
-            F.col("driver_id").alias("a"), F.lit(None).alias("b"), F.lit(2).alias("duels"), "driver_id",
-            (F.col("wins") + 1).alias("credit"),
-        )
-        # The imagined duel carries the driver's whole numerator, so an iteration needs no further join.
-        contests = work.save(sides.drop("wins").withColumn("credit", F.lit(0)).unionByName(imagined))
-
-        strengths = records.select("driver_id", F.lit(1.0).alias("strength"))
-        for iteration in range(1, iterations + 1):
-            strengths = _next_strengths(contests, strengths)
-            if iteration % _ITERATIONS_PER_PLAN == 0:
-                strengths = work.save(strengths)
+        duels = work.save(_duels(star))
+        records = duels.groupBy("driver_id").agg(F.sum("duels").alias("duels"), F.sum("wins").alias("wins"))
+        strengths = work.save(records.select("driver_id", F.lit(1.0).alias("strength")))
+        for _ in range(iterations):
+            faced = duels.join(strengths.toDF("opponent_id", "opponent_strength"), "opponent_id")
+            updated = faced.join(strengths, "driver_id").groupBy("driver_id", "strength").agg(next_strength)
+            strengths = work.save(updated.selectExpr("driver_id", "next AS strength"))
 
         drivers = star.results(DRIVER).select("driver_id").distinct()
         rated = drivers.join(records.join(strengths, "driver_id"), "driver_id", "left")
         return materialize(rated.fillna({"duels": 0, "wins": 0, "strength": 1.0}))
 
 
-def _next_strengths(contests: DataFrame, strengths: DataFrame) -> DataFrame:
-    """One iteration. It reads `strengths` once, so chained iterations give a plan that grows linearly."""
-    pairs = contests.join(strengths, "driver_id").groupBy("a", "b", "duels", "credit").agg(F.sum("strength").alias("both"))
-    combined = F.when(F.col("b").isNull(), F.col("both") + 1).otherwise(F.col("both"))
-    shares = pairs.select(F.explode(F.array("a", "b")).alias("driver_id"), "credit", (F.col("duels") / combined).alias("share"))
-    return shares.dropna(subset="driver_id").groupBy("driver_id").agg((F.sum("credit") / F.sum("share")).alias("strength"))
+def _duels(star: Star) -> DataFrame:
+    """Per driver and `opponent_id`, the `duels` that had a winner and the driver's `wins`."""
+    scores = teammate_pairs(star).groupBy("driver_a_id", "driver_b_id").agg(
+        wins_over("a", "b").alias("a_wins"), wins_over("b", "a").alias("b_wins")
+    )
+    sides = [
+        F.struct(
+            F.col(f"driver_{own}_id").alias("driver_id"),
+            F.col(f"driver_{other}_id").alias("opponent_id"),
+            F.col(f"{own}_wins").alias("wins"),
+        )
+        for own, other in ("ab", "ba")
+    ]
+    duels = (F.col("a_wins") + F.col("b_wins")).alias("duels")
+    return scores.select(F.inline(F.array(sides)), duels).where(F.col("duels") > 0)
 
 
 def elo_ratings(star: Star) -> DataFrame:
@@ -75,12 +75,18 @@ def elo_ratings(star: Star) -> DataFrame:
     Seasons depend on each other and run in turn. Within one, no rows are made for pairs of drivers.
     """
     spark = star.spark
+    limit = pairing_limit(spark)
     with Workspace(spark, "starters") as inputs, Workspace(spark, "ratings") as outputs:
-        starters = inputs.save(_starters(star).sortWithinPartitions("year"))
-        seasons = starters.groupBy("year").agg(F.max("field")).collect()
+        starters = inputs.save(_starters(star).hint("rebalance", "year"), partition_by=["year"])
         ratings = outputs.save(empty_table(spark, _RATINGS_SCHEMA))
-        for year, largest_field in sorted(seasons):
-            ratings = outputs.save(_after_season(starters.where(F.col("year") == year), ratings, largest_field))
+        for year, largest_field in sorted(starters.groupBy("year").max("field").collect()):
+            known = ratings.selectExpr("driver_id", "rating_after AS rating")
+            entered = starters.where(F.col("year") == year)
+            rated = entered.join(known, "driver_id", "left").fillna({"rating": INITIAL_RATING})
+            judged = _against_listed_field(rated.where(F.col("field") <= limit))
+            if largest_field > limit:
+                judged = judged.unionByName(_against_condensed_field(rated.where(F.col("field") > limit)))
+            ratings = outputs.save(_moved(known, judged))
         return materialize(read_table(spark, _RATINGS_SCHEMA, *outputs.paths).where(F.col("comparisons") > 0))
 
 
@@ -98,51 +104,52 @@ def _starters(star: Star) -> DataFrame:
     )
 
 
-def _after_season(starters: DataFrame, ratings: DataFrame, largest_field: int) -> DataFrame:
-    """Every rating known so far, moved by one season. A driver who sat it out has null `comparisons`."""
-    current = ratings.select("driver_id", F.col("rating_after").alias("rating"))
-    rated = starters.join(current, "driver_id", "left").fillna({"rating": INITIAL_RATING})
-    power = F.pow(10.0, (F.col("rating") - INITIAL_RATING) / RATING_SCALE).alias("power")
-    everyone = F.collect_list(F.struct(power, F.col("cars").cast("double").alias("cars"))).alias("rivals")
-
-    limit = pairing_limit(starters.sparkSession)
-    is_crowded = F.col("field") > limit
-    fields = rated.where(~is_crowded).groupBy("race_id").agg(everyone, F.collect_list(F.struct(*rated.columns)).alias("rows"))
-    facing = fields.select(F.inline("rows"), "rivals")
-    if largest_field > limit:
-        crowded = rated.where(is_crowded)
-        facing = facing.unionByName(crowded.join(_condensed(crowded).groupBy("race_id").agg(everyone), "race_id"))
-
-    own = F.col("power")
-    expected = F.aggregate("rivals", F.lit(0.0), lambda total, rival: total + rival.cars * own / (own + rival.power))
-    outcomes = facing.withColumn("power", power).select(
-        "driver_id",
-        "year",
-        "rating",
-        (F.col("cars") * (F.col("field") - F.col("cars"))).alias("comparisons"),
-        (F.col("score") - F.col("cars") * expected).alias("surplus"),
-    )
-    movement = RATING_SCALE * F.coalesce(F.try_divide(F.sum("surplus"), F.sum("comparisons")), F.lit(0.0))
-    return outcomes.unionByName(current, allowMissingColumns=True).groupBy("driver_id").agg(
-        F.max("year").alias("year"),
-        F.sum("comparisons").alias("comparisons"),
-        F.max("rating").alias("rating_before"),
-        (F.max("rating") + movement).alias("rating_after"),
-    )
+def _with_power(rated: DataFrame) -> DataFrame:
+    """Add `power`. One car is expected to beat another by its share of their summed powers."""
+    return rated.withColumn("power", F.pow(10.0, (F.col("rating") - INITIAL_RATING) / RATING_SCALE))
+
+
+def _expected_score(power: Column, rivals: str) -> Column:
+    return power * F.aggregate(rivals, F.lit(0.0), lambda total, rival: total + rival.cars / (power + rival.power))
+
+
+def _against_listed_field(rated: DataFrame) -> DataFrame:
+    """Add one car's `expected` score, for fields that are small enough to be listed in one row."""
+    fields = _with_power(rated).groupBy("race_id").agg(F.collect_list(F.struct("*")).alias("starters"))
+    judged = F.transform("starters", lambda own: own.withField("expected", _expected_score(own.power, "starters")))
+    return fields.select(F.inline(judged))
 
 
-def _condensed(rated: DataFrame) -> DataFrame:
-    """A field of any size as a few weighted stand-ins that give the same expected score to every rating.
+def _against_condensed_field(rated: DataFrame) -> DataFrame:
+    """Add one car's `expected` score, for fields of any size, against a few weighted stand-ins.
 
     The expected score is a smooth function of the rival's rating, so within a narrow band it equals
     its interpolation at Chebyshev points. Each rival's cars are shared out among its band's points
     by the interpolation weights, and those shares add up before the shuffle.
     """
-    points = [math.cos((index + 0.5) * math.pi / _POINTS_PER_BAND) * _BAND_WIDTH / 2 for index in range(_POINTS_PER_BAND)]
-    banded = rated.withColumn("centre", F.rint(F.col("rating") / _BAND_WIDTH) * _BAND_WIDTH)
-    offset, point = F.col("rating") - F.col("centre"), F.col("point")
-    weight = F.aggregate(
-        F.array_remove(F.lit(points), point), F.lit(1.0), lambda product, other: product * (offset - other) / (point - other)
+    angles = ((index + 0.5) * math.pi / _POINTS_PER_BAND for index in range(_POINTS_PER_BAND))
+    points = F.lit([math.cos(angle) * _BAND_WIDTH / 2 for angle in angles])
+    centre = F.rint(F.col("rating") / _BAND_WIDTH) * _BAND_WIDTH
+    offset, point = F.col("rating") - centre, F.col("point")
+    share = F.aggregate(
+        F.array_remove(points, point),
+        F.col("cars").cast("double"),
+        lambda product, other: product * (offset - other) / (point - other),
+    )
+    shares = rated.withColumn("point", F.explode(points)).withColumns({"rating": centre + point, "cars": share})
+    stand_ins = _with_power(shares.groupBy("race_id", "rating").agg(F.sum("cars").alias("cars")))
+    fields = stand_ins.groupBy("race_id").agg(F.collect_list(F.struct("power", "cars")).alias("rivals"))
+    facing = join_groups(_with_power(rated), fields, ["race_id"])
+    return facing.withColumn("expected", _expected_score(F.col("power"), "rivals")).drop("rivals")
+
+
+def _moved(known: DataFrame, judged: DataFrame) -> DataFrame:
+    """Every rating so far, moved by one season. A driver who sat it out has null `comparisons`."""
+    totals = judged.unionByName(known, allowMissingColumns=True).groupBy("driver_id").agg(
+        F.max("year").alias("year"),
+        F.expr("sum(cars * (field - cars))").alias("comparisons"),
+        F.max("rating").alias("rating_before"),
+        F.expr("sum(score - cars * expected)").alias("surplus"),
     )
-    shares = banded.withColumn("point", F.explode(F.lit(points))).withColumn("share", F.col("cars") * weight)
-    return shares.groupBy("race_id", (F.col("centre") + point).alias("rating")).agg(F.sum("share").alias("cars"))
+    movement = RATING_SCALE * F.coalesce(F.try_divide("surplus", "comparisons"), F.lit(0.0))
+    return totals.withColumn("rating_after", F.col("rating_before") + movement).drop("surplus")

@@ -60,11 +60,15 @@ def as_extract(view: DataFrame) -> DataFrame:
 
 
 def write_typed_extract(star: Star, path: str) -> DataFrame:
-    """Expose the flat view to SQL as `VIEW_NAME`, and replace its Parquet copy, partitioned by season."""
+    """Expose the flat view to SQL as `VIEW_NAME`, and replace its Parquet copy.
+
+    Each file is in season order, so a reader of some seasons skips the rest by Parquet's statistics.
+    """
     view = flat_view(star)
     view.createOrReplaceTempView(VIEW_NAME)
     seen = Observation()
-    stored = write_table(as_extract(view).observe(seen, F.count("*").alias("rows")), path, partition_by=["year"])
+    rows = as_extract(view).observe(seen, F.count("*").alias("rows"))
+    stored = write_table(rows.sortWithinPartitions("year"), path)
     in_view, in_extract = seen.get["rows"], stored.count()
     if in_view != in_extract:
         raise IntegrityError(f"The extract in {path} has {in_extract} rows, but the view has {in_view}")
@@ -73,7 +77,7 @@ def write_typed_extract(star: Star, path: str) -> DataFrame:
 
 
 def read_typed_extract(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, EXTRACT_SCHEMA, path).select(*EXTRACT_TYPES)
+    return read_table(spark, EXTRACT_SCHEMA, path)
 
 
 def write_csv_extract(view: DataFrame, path: str) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.dashboards import charts, extract
-from chicane.operators.selection import Members, where_between, where_equal
+from chicane.operators.selection import Members, where_equal
 from chicane.reports.spot_checks import season_calendar
 from chicane.sources.storage import output_path
 from chicane.warehouse.schema import DRIVER
@@ -21,12 +21,12 @@ PLACEHOLDER_NAMES = ("Guest Entrant",)
 
 
 def _view_of(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
-    return where_between(flat_view(spark, data_dir), "year", *years)
+    return extract.flat_view(open_star(spark, data_dir).seasons(*years))
 
 
 def flat_view(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
     """Give the dashboards' flat view of the results without storing it."""
-    return where_equal(extract.flat_view(open_star(spark, data_dir)), year=season)
+    return extract.flat_view(open_star(spark, data_dir).season(season))
 
 
 def typed_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,7 +117,7 @@ def grid_vs_finish(spark: SparkSession, data_dir: str, season: int = 2023, surna
     """Plot grid against finish for a season's results of the drivers with one surname."""
     star = open_star(spark, data_dir)
     names = where_equal(star.dimension(DRIVER), surname=surname).select("driver_name")
-    return charts.grid_vs_finish(where_equal(extract.flat_view(star), year=season), names)
+    return charts.grid_vs_finish(extract.flat_view(star.season(season)), names)
 
 
 def grid_delta_distribution(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:

@@ -59,8 +59,8 @@ def teammate_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the places by which each car finished ahead of each teammate."""
     star = open_star(spark, data_dir)
     shown = ["driver_key", "race_key", "year", "round", "forename", "surname", "constructor_name", "position_order"]
-    rows = base.results_base(star).select(*shown, "constructor_key")
-    return store.with_teammate_delta(rows, star.most_results_per(RACE)).drop("constructor_key")
+    rows = base.results_base(star).select(*shown, "result_id", "constructor_key")
+    return store.with_teammate_delta(rows, star.most_results_per(RACE)).drop("result_id", "constructor_key")
 
 
 def season_end_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +76,5 @@ def feature_store(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def pre_race_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each result the season figures of its driver and team as they stood before race day."""
-    return pre_race.pre_race_features(pre_race.dated_results(open_star(spark, data_dir)))
+    star = open_star(spark, data_dir)
+    return pre_race.pre_race_features(pre_race.dated_results(star), largest_group=star.most_results_per(DRIVER))

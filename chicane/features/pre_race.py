@@ -1,71 +1,70 @@
 """Features as they were known on the eve of a race, which are safe to predict it with.
 
-They draw on strictly earlier dates only, so nothing leaks between races that share a day. Results
-are reduced to one row per day before any window, so a busy driver or team costs no task more than
-its number of race days.
+They draw on strictly earlier dates only, so nothing leaks between races that share a day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.features.base import classified_results
 from chicane.features.season import FORM_WINDOW
 from chicane.functions.outcomes import FINISHED, MECHANICAL, flag, status_class
-from chicane.operators.running import totals_before
-from chicane.operators.selection import last_per_group
+from chicane.operators.running import Ordering, Total, TrailingMean, with_running
+from chicane.operators.skew import apply_by_size
+from chicane.operators.steps import Steps
 from chicane.sources.storage import materialize
+from chicane.warehouse.schema import CIRCUIT, to_points
 from chicane.warehouse.star import Star
 
-_DRIVER_SEASON = ["driver_id", "year"]
-_TEAM_SEASON = ["constructor_id", "year"]
+_DRIVER_SEASON = ("driver_id", "year")
 
 
 def dated_results(star: Star) -> DataFrame:
     """The classified results that have a race date, with `finished` and `failed` flags, stored for reuse."""
     outcome = status_class(F.col("status"))
     rows = classified_results(star).where(F.col("race_date").isNotNull()).select(
-        "result_id", "driver_id", "constructor_id", "year", "race_date", "grid", "position_order", "points",
+        "result_id", "driver_id", "constructor_id", "year", "grid", "position_order", "points",
+        F.unix_date("race_date").alias("race_day"),
+        F.col(star.link_column(CIRCUIT)).alias("circuit"),
         flag(outcome == FINISHED).alias("finished"),
         flag(outcome == MECHANICAL).alias("failed"),
     )
     return materialize(rows)
 
 
-def _prior_form(results: DataFrame, window: int) -> DataFrame:
-    """Per driver and race day, the mean points of the last `window` results before it in the season."""
-    day = [*_DRIVER_SEASON, "race_date"]
-    day_ends = last_per_group(results.select(*day, "result_id", "points"), day, ["result_id"], window)
-    newest_first = F.sort_array(F.collect_list(F.struct("result_id", "points")), asc=False)["points"]
-    days = day_ends.groupBy(day).agg(newest_first.alias("scores"))
+def pre_race_features(results: DataFrame, window: int = FORM_WINDOW, largest_group: int | None = None) -> DataFrame:
+    """For each of the `dated_results`, its driver's and its team's season up to the day before.
 
-    earlier_days = Window.partitionBy(_DRIVER_SEASON).orderBy("race_date").rowsBetween(-window, -1)
-    recent = F.array_compact(F.slice(F.flatten(F.reverse(F.collect_list("scores").over(earlier_days))), 1, window))
-    total = F.aggregate("recent", F.lit(0.0), lambda so_far, score: so_far + score)
-    return days.withColumn("recent", recent).select(*day, F.try_divide(total, F.size("recent")).alias("prior_form"))
+    `prior_form` is the driver's mean points over the last `window` of those results, and
+    `largest_group` an upper bound on the results of one driver, if known.
+    """
+    running = {
+        "starts": Total(F.lit(1)),
+        "finishes": Total(F.col("finished")),
+        "form": TrailingMean(F.col("points"), window),
+    }
 
+    def with_eve(rows: DataFrame, largest: int | None) -> DataFrame:
+        to_date = with_running(rows, Ordering(_DRIVER_SEASON, ["race_day"], "result_id"), running, largest)
+        # Of the driver's rows on earlier days, the one with the most starts holds the figures of the eve.
+        driver_days = Steps(_DRIVER_SEASON, "race_day", combine=F.max)
+        return driver_days.accumulate(to_date, {"eve": F.struct(*running)}, largest)
 
-def pre_race_features(results: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
-    """For each of the `dated_results`, its driver's and its team's season up to the day before."""
-    drivers = totals_before(results, _DRIVER_SEASON, "race_date", {"starts": F.lit(1), "finishes": F.col("finished")})
+    rows = apply_by_size(results, _DRIVER_SEASON, with_eve, largest_group)
+    team_days = Steps(["constructor_id", "year"], "race_day")
     team_totals = {
         "team_starts": F.lit(1),
         "team_failures": F.col("failed"),
-        "team_points": F.col("points").cast("decimal(6,2)"),
+        "team_points": to_points(F.col("points")),
         "team_scored": flag(F.col("points").isNotNull()),
     }
-    teams = totals_before(results, _TEAM_SEASON, "race_date", team_totals)
-    joined = (
-        results.join(teams, [*_TEAM_SEASON, "race_date"])
-        .join(drivers, [*_DRIVER_SEASON, "race_date"])
-        .join(_prior_form(results, window), [*_DRIVER_SEASON, "race_date"])
-    )
-    return joined.select(
+    return team_days.attach(rows, team_days.table(results, team_totals)).select(
         "result_id",
-        F.coalesce("starts", F.lit(0)).alias("prior_starts"),
-        "prior_form",
-        F.try_divide("finishes", "starts").alias("prior_finish_rate"),
+        F.coalesce("eve.starts", F.lit(0)).alias("prior_starts"),
+        F.col("eve.form").alias("prior_form"),
+        F.try_divide("eve.finishes", "eve.starts").alias("prior_finish_rate"),
         F.try_divide(F.col("team_points").cast("double"), "team_scored").alias("team_prior_points"),
         F.try_divide("team_failures", "team_starts").alias("team_prior_failure_rate"),
     )

@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chicane.functions.text import INTEGER, SCIENTIFIC
+from chicane.functions.text import INTEGER, MISSING_MARKER, SCIENTIFIC
 
 _MINUTES_AND_SECONDS = rf"(?U)\A\s*+(?:({INTEGER})\s*+:\s*+)?({SCIENTIFIC})\s*+\z"
 
+# Nearly all times are M:SS.mmm or SS.mmm, whose digits can be read by position at half the cost.
+_USUAL_FORM = r"\A(?:[0-9]:)?[0-9][0-9]\.[0-9][0-9][0-9]\z"
+
 
 def lap_time_ms(text: Column) -> Column:
     """Whole milliseconds, ties to even, for SECONDS or MINUTES:SECONDS; neither is range-checked.
 
     Any other text, such as a time with hours, and any value beyond 32 bits give null.
     """
+    return F.when(text.rlike(_USUAL_FORM), _by_position(text)).when(text != MISSING_MARKER, _by_pattern(text))
+
+
+def _by_position(text: Column) -> Column:
+    minutes = F.when(text.contains(":"), F.substring(text, 1, 1).cast("int")).otherwise(0)
+    return minutes * 60_000 + F.substring(text, -6, 2).cast("int") * 1000 + F.substring(text, -3, 3).cast("int")
+
+
+def _by_pattern(text: Column) -> Column:
     seconds = F.get(F.regexp_extract_all(text, F.lit(_MINUTES_AND_SECONDS), 2), 0).cast("double")
     # Absent minutes are extracted as empty text, which the suffix turns into zero.
     minutes = F.concat(F.regexp_extract(text, _MINUTES_AND_SECONDS, 1), F.lit(".0")).cast("double")

@@ -25,17 +25,20 @@ ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _BLANK_OR_MARKER = r"(?U)\A\s*+(?:\\N\s*+)?\z"
 
 
-def is_missing(text: Column) -> Column:
-    """True for null, for white space alone, and for the marker with optional white space around it."""
-    # Nearly every cell is the bare marker or starts with a visible ASCII character other than the
-    # backslash. Settling those by comparison halves the cost of running the pattern on all cells.
-    starts_visibly = text.between("!", "[") | text.between("]", "~")
-    return text.isNull() | (~starts_visibly & ((text == MISSING_MARKER) | text.rlike(_BLANK_OR_MARKER)))
+def clean_text(text: Column) -> Column:
+    """Null for white space alone, or for the marker with optional white space; otherwise the text, untrimmed."""
+    # Most cells start with a digit, a sign or a capital, or are the bare marker. Settling those by
+    # comparison takes a fraction of the time of the pattern.
+    return (
+        F.when(text.between("!", "["), text)
+        .when(text == MISSING_MARKER, None)
+        .when(~text.rlike(_BLANK_OR_MARKER), text)
+    )
 
 
-def clean_text(text: Column) -> Column:
-    """Null where the text is missing; otherwise the text, untrimmed."""
-    return F.when(~is_missing(text), text)
+def is_missing(text: Column) -> Column:
+    """Whether `clean_text` gives null."""
+    return clean_text(text).isNull()
 
 
 def clean_number(number: Column) -> Column:

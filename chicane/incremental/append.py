@@ -30,8 +30,9 @@ class GrowingFacts:
             return
         stored = self.read()
         last_key = stored.agg(F.max(RESULTS.key)).first()[0] or 0
-        new = delivery.join(stored.select(F.col(RESULTS.id).alias(RESULTS.source_id)), RESULTS.source_id, "left_anti")
         with Workspace(self._spark, "ledger") as work:
-            matched, _ = match_facts(new, RESULTS, keys, work)
+            matched, _ = match_facts(delivery, RESULTS, keys, work)
+            if last_key:
+                matched = work.save(matched.join(stored, RESULTS.id, "left_anti"))
             facts = build_facts(delivery, RESULTS, matched, first_key=last_key + 1)
             self._table.append(facts.withColumn("load_no", F.lit(load_no)), load_no)

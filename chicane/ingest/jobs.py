@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from chicane.functions.lap_time import lap_time_ms, to_minutes
 from chicane.ingest import cleaning, landing
 from chicane.operators import profiling
-from chicane.sources.csv_files import scan_dataset
-from chicane.sources.raw import HISTORY_TABLES, read_distinct, read_raw
+from chicane.sources.csv_files import scan_dataset, scan_landing_folder
+from chicane.sources.raw import HISTORY_TABLES, raw_path, read_distinct, read_raw
 from chicane.sources.storage import output_path, write_table
 from chicane.warehouse.schema import TABLES
 
@@ -20,6 +20,11 @@ def _tables(spark: SparkSession, data_dir: str, names: Iterable[str] = HISTORY_T
     return {name: read_raw(spark, data_dir, name) for name in names}
 
 
+def land_downloads(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Gather the files `<data_dir>/<dataset>/<filename>` into the raw table `landing_files` in `output_dir`."""
+    return write_table(scan_landing_folder(spark, data_dir), raw_path(output_dir, "landing_files")).drop("content")
+
+
 def ingest_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe every landed CSV file, and write a JSON manifest for each dataset."""
     folder = output_path(spark, output_dir, "manifests")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.csv_text import csv_fields, csv_records
 from chicane.functions.text import CSV_NULL_TOKENS, clean_text, is_missing, to_decimal, to_integer
+from chicane.operators.combine import join_groups
 from chicane.operators.profiling import TEXT_KINDS, text_kind
 from chicane.operators.selection import where_equal
 from chicane.operators.skew import group_limit
@@ -87,7 +88,7 @@ def write_manifests(files: DataFrame, path: str) -> None:
     parts = files.groupBy("dataset").agg(F.ceil(F.count("*") / group_limit(files.sparkSession)).alias("parts"))
     entry = F.struct("filename", F.col("row_count").alias("rows"), F.col("column_count").alias("columns"), "size_kb")
     manifests = (
-        files.join(parts, "dataset")
+        join_groups(files, parts, ["dataset"])
         .groupBy("dataset", (F.pmod(F.xxhash64("filename"), F.col("parts")) + 1).alias("part"), "parts")
         .agg(F.current_timestamp().alias("download_timestamp"), F.sort_array(F.collect_list(entry)).alias("files"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chicane.features.base import classified_results
 from chicane.functions.outcomes import FINISHED, status_class
+from chicane.operators.combine import join_groups
 from chicane.sources.storage import Workspace, materialize
 from chicane.warehouse.star import Star
 
@@ -41,7 +42,7 @@ def driver_car_effects(star: Star, penalty: float = PENALTY, tolerance: float =
         drivers = seats.groupBy("driver_id").agg(
             (F.sum("finishes") + penalty).alias("driver_weight"), F.sum("excess").alias("driver_excess")
         )
-        seats = work.save(seats.join(drivers, "driver_id").withColumn("share", F.col("finishes") / F.col("driver_weight")))
+        seats = work.save(join_groups(seats, drivers, ["driver_id"]).withColumn("share", F.col("finishes") / F.col("driver_weight")))
 
         teams = _solve(_team_equations(seats, penalty), lambda vector: _multiplied(seats, vector), tolerance, work)
         unexplained = F.col("excess") - F.col("finishes") * F.col("effect")
@@ -72,7 +73,7 @@ def _multiplied(seats: DataFrame, teams: DataFrame) -> DataFrame:
     passed_to_drivers = seats.join(teams.select("constructor_id", "direction"), "constructor_id").groupBy("driver_id").agg(
         F.sum(F.col("share") * F.col("direction")).alias("absorbed")
     )
-    passed_back = seats.join(passed_to_drivers, "driver_id").groupBy("constructor_id").agg(
+    passed_back = join_groups(seats, passed_to_drivers, ["driver_id"]).groupBy("constructor_id").agg(
         F.sum(F.col("finishes") * F.col("absorbed")).alias("absorbed")
     )
     product = F.col("weight") * F.col("direction") - F.col("absorbed")

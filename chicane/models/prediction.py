@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.outcomes import flag, is_podium
-from chicane.operators.running import totals_before
+from chicane.operators.skew import largest_group_size
+from chicane.operators.steps import Steps
 from chicane.sources.storage import Workspace, write_table
 
 logger = logging.getLogger(__name__)
@@ -54,7 +55,7 @@ DNF = Outcome(
     "risk",
     lambda: F.col("finished") == 0,
     typical_rate=0.2,
-    histories=(History(("driver_id",), 40), History(("constructor_id",), 20), History(("constructor_id", "year"), 20)),
+    histories=(History(("driver_id",), 40), History(("constructor_id",), 20), History(("circuit",), 100)),
 )
 
 
@@ -68,7 +69,11 @@ def examples(results: DataFrame, outcome: Outcome) -> DataFrame:
     joined = rows
     for index, history in enumerate(outcome.histories):
         totals = {f"starts_{index}": F.lit(1), f"cases_{index}": F.col(outcome.label)}
-        joined = joined.join(totals_before(rows, history.group, "race_date", totals), [*history.group, "race_date"])
+        days = Steps(history.group, "race_day")
+        if "driver_id" in history.group:
+            joined = days.accumulate(joined, totals, largest_group_size(results, "driver_id"))
+        else:
+            joined = days.attach(joined, days.table(rows, totals))
         starts, cases = (F.coalesce(name, F.lit(0)) for name in totals)
         rate = (cases + history.prior_starts * outcome.typical_rate) / (starts + history.prior_starts)
         inputs.append(F.log(rate / (1 - rate)))

@@ -15,7 +15,12 @@ def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to facts about their group. Null matches null, as it does in `groupBy`."""
+    """Join rows to facts about their group. Null matches null, as it does in `groupBy`.
+
+    Use it wherever a group may be hot. A plain join would run on the partitions that the grouping
+    left behind, and Spark splits a skewed join only when both sides come fresh from a shuffle. The
+    null-safe keys hash differently, so here they do.
+    """
     twins = {name: f"_group_{name}" for name in on}
     same_group = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     return rows.join(groups.withColumnsRenamed(twins), same_group, how).drop(*twins.values())

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chicane.operators.combine import union_all
+from chicane.operators.combine import join_groups, union_all
 from chicane.sources.storage import Workspace, materialize, read_table
 
 
@@ -25,7 +25,7 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     sizes = memberships.groupBy("clique").agg(F.count("*").alias("size"))
     largest = F.max(F.struct("size", F.col("clique").alias("home")))
     homes = materialize(
-        memberships.join(sizes, "clique").groupBy("node").agg(largest.alias("largest")).select("node", "largest.*")
+        join_groups(memberships, sizes, ["clique"]).groupBy("node").agg(largest.alias("largest")).select("node", "largest.*")
     )
     fellows = memberships.withColumnRenamed("node", "neighbour")
     met_elsewhere = (
@@ -43,12 +43,12 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
 def connected_components(memberships: DataFrame) -> DataFrame:
     """(`node`, `component`, `size`), where a component is named after its least node.
 
-    This is randomised contraction (B\u00f6geholz, Brand and Todor, 2020). Every node moves to the
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node moves to the
     neighbour that hashes lowest, which shrinks the network by a steady factor, so even a long chain
     takes a logarithmic number of iterations.
     """
     hubs = memberships.groupBy("clique").agg(F.min("node").alias("hub"))
-    spokes = memberships.join(hubs, "clique").where(F.col("node") != F.col("hub"))
+    spokes = join_groups(memberships, hubs, ["clique"]).where(F.col("node") != F.col("hub"))
     both_ways = F.array(F.struct("node", F.col("hub").alias("to")), F.struct(F.col("hub").alias("node"), F.col("node").alias("to")))
 
     with Workspace(memberships.sparkSession, "components") as work:
@@ -62,7 +62,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         labels = materialize(_followed(labels, moves))
 
     components = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(components, "target").drop("target")
+    return join_groups(labels, components, ["target"]).drop("target")
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -71,7 +71,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     The hash of one bigint is one-to-one, so there are no ties and every evaluation agrees.
     """
 
-    def draw(name: str):
+    def draw(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     lowest = links.groupBy("node").agg(F.min_by("to", draw("to")).alias("to"))
@@ -79,7 +79,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(links: DataFrame, move: DataFrame) -> DataFrame:
-    moved = links.join(move, "node").join(move.toDF("to", "target_of_to"), "to")
+    moved = join_groups(join_groups(links, move, ["node"]), move.toDF("to", "target_of_to"), ["to"])
     return moved.select("target", "target_of_to").toDF("node", "to").where(F.col("node") != F.col("to")).distinct()
 
 
@@ -104,7 +104,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         for hops in count(1):
             entered = memberships.join(levels[-1], "node").groupBy("clique").agg(F.min("source").alias("source"))
             # Links go both ways, so a neighbour that was reached before lies in the last two levels.
-            unseen = memberships.join(entered, "clique").join(union_all(levels[-2:]), "node", "left_anti")
+            unseen = join_groups(memberships, entered, ["clique"]).join(union_all(levels[-2:]), "node", "left_anti")
             reached = unseen.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
             level, found = work.save_and_count(reached)
             if not found:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from chicane.sources.storage import materialize
 
-_RANGE_BITS = 16
-_MAX_INLINE_RANGES = 256
+_RANGE_BITS = 14
+_MAX_INLINE_RANGES = 512
 
 
 def number_rows(frame: DataFrame, id_column: str, key_column: str, first_key: int = 1) -> DataFrame:
     """Put `key_column` in front, numbering the rows without gaps by ascending `id_column`.
 
-    Ids are unique, non-null integers. They are cut into ranges of 65,536 values, so no range
+    Ids are unique, non-null integers. They are cut into ranges of 16,384 values, so no range
     outgrows a task however the ids are spread. Each range is numbered on its own, starting after
     the rows of the ranges below it. Keys depend only on the set of ids, so a retried task or
     another input order gives the same ones. The ids are read more than once.

@@ -7,7 +7,7 @@ count the groups, and take a longer, split way for the crowded ones only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,3 +50,20 @@ def split_crowded(frame: DataFrame, group: Sequence[str], limit: int, largest_gr
     if crowded.isEmpty():
         return SplitGroups(rows, None)
     return SplitGroups(join_groups(rows, crowded, group, "left_anti"), join_groups(rows, crowded, group, "left_semi"))
+
+
+def apply_by_size(
+    frame: DataFrame,
+    group: Sequence[str],
+    work: Callable[[DataFrame, int | None], DataFrame],
+    largest_group: int | None = None,
+) -> DataFrame:
+    """Run `work(rows, largest_group)` on the ordinary and the crowded groups apart.
+
+    When `work` chains several operators over the same groups, the ordinary rows, which are most,
+    are then sorted out once and not by each operator again.
+    """
+    limit = group_limit(frame.sparkSession)
+    ordinary, crowded = split_crowded(frame, group, limit, largest_group)
+    done = work(ordinary, limit)
+    return done if crowded is None else done.unionByName(work(crowded, None))

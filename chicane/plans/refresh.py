@@ -18,6 +18,7 @@ from chicane.ingest.cleaning import clean_tables
 from chicane.operators.combine import union_all
 from chicane.operators.profiling import row_counts
 from chicane.plans.load import load_warehouse
+from chicane.session import concurrently
 from chicane.sources.raw import read_raw
 from chicane.sources.storage import list_names, touch
 from chicane.warehouse.schema import TABLES
@@ -46,7 +47,7 @@ class Refresh:
     def run(self, run_id: str | None = None) -> None:
         """Run the stages in order. A restart with the same `run_id` skips those that it had finished."""
         finished = list_names(self._spark, f"{self._progress_dir}/{run_id}") if run_id else []
-        for stage in (self.clean, self.load, self.build_features, self.export):
+        for stage in (self.clean, self.load, self.publish):
             if stage.__name__ in finished:
                 logger.info("Run %s has already finished the stage %s", run_id, stage.__name__)
                 continue
@@ -60,11 +61,8 @@ class Refresh:
     def load(self) -> None:
         load_warehouse(self._spark, self.processed_dir, self.warehouse_dir)
 
-    def build_features(self) -> None:
-        write_feature_store(self._warehouse(), self.features_path)
-
-    def export(self) -> None:
-        write_csv_extract(write_typed_extract(self._warehouse(), self.typed_extract_path), self.csv_extract_path)
+    def publish(self) -> None:
+        concurrently(self._spark, lambda write: write(self._warehouse()), [self._write_features, self._write_extracts])
 
     def reconciliation(self) -> DataFrame:
         """(`layer`, `table_name`, `row_count`) for every table, counted from the stored files."""
@@ -79,6 +77,12 @@ class Refresh:
         }
         return union_all(row_counts(tables).select(F.lit(layer).alias("layer"), "*") for layer, tables in layers.items())
 
+    def _write_features(self, star: StoredStar) -> None:
+        write_feature_store(star, self.features_path)
+
+    def _write_extracts(self, star: StoredStar) -> None:
+        write_csv_extract(write_typed_extract(star, self.typed_extract_path), self.csv_extract_path)
+
     def _sources(self, folder: str) -> dict[str, DataFrame]:
         return {table.source: read_raw(self._spark, folder, table.source) for table in TABLES}
 

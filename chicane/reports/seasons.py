@@ -1,19 +1,19 @@
 """Reports on drivers and teams per season. They group by id, so namesakes stay apart.
 
-Each covers all seasons unless `season` names one. A result with an unknown status scores points,
-and is left out only where statuses are counted.
+A result with an unknown status scores points, and is left out only where statuses are counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.outcomes import ACCIDENT, FINISHED, MECHANICAL, status_class
 from chicane.functions.rounding import exact_percent, exact_ratio
 from chicane.operators.ranking import with_ranks
 from chicane.operators.running import Ordering, TrailingMean, with_running
-from chicane.operators.selection import where_equal
+from chicane.operators.steps import Steps
+from chicane.sources.storage import materialize
 from chicane.warehouse.schema import CONSTRUCTOR, DRIVER, RACE, STATUS
 from chicane.warehouse.star import Star
 
@@ -21,37 +21,29 @@ FORM_RACES = 5
 MIN_GRID_STARTS = 5
 
 _ENTRY_COLUMNS = ("result_id", "driver_id", "forename", "surname", "year", "round", "race_date")
-_DRIVER_ROUND = ["driver_id", "year", "round"]
 
 
-def _as_double(*names: str) -> list:
+def _as_double(*names: str) -> list[Column]:
     return [F.col(name).cast("double") for name in names]
 
 
-def cumulative_points(entries: DataFrame) -> DataFrame:
-    """Per driver and round entered, the number of `results` and the season's `cumulative_points`.
+def cumulative_points(star: Star) -> DataFrame:
+    """Each result with its driver's points in the season so far. Two results in one round share a total."""
+    entries = star.results(RACE, DRIVER).select(*_ENTRY_COLUMNS, "points")
+    by_round = Steps(["driver_id", "year"], "round", include_own=True)
+    running = by_round.accumulate(entries, {"cumulative_points": F.col("points")}, star.most_results_per(DRIVER))
+    return running.select(*_ENTRY_COLUMNS, *_as_double("points", "cumulative_points"))
 
-    Results are added up per round first, so the window holds one row per round.
-    """
-    rounds = entries.groupBy(_DRIVER_ROUND).agg(F.count("*").alias("results"), F.sum("points").alias("points"))
-    so_far = Window.partitionBy("driver_id", "year").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
-    return rounds.select(*_DRIVER_ROUND, "results", F.sum("points").over(so_far).alias("cumulative_points"))
 
+def championship_progression(star: Star) -> DataFrame:
+    """`cumulative_points`, ranked among all entrants of that round."""
+    rank = {"championship_rank_after_race": "cumulative_points"}
+    return with_ranks(materialize(cumulative_points(star)), ["year", "round"], rank)
 
-def championship_progression(star: Star, season: int | None = None) -> DataFrame:
-    """Each result with its driver's points so far and rank among that round's entrants.
 
-    Two results of a driver in one round share a total.
-    """
-    entries = where_equal(star.results(RACE, DRIVER), year=season)
-    rank = "championship_rank_after_race"
-    standings = with_ranks(cumulative_points(entries), ["year", "round"], {rank: "cumulative_points"}, weight="results")
-    return entries.join(standings, _DRIVER_ROUND).select(*_ENTRY_COLUMNS, *_as_double("points", "cumulative_points"), rank)
-
-
-def _outcomes_per_team(star: Star, season: int | None) -> DataFrame:
+def _outcomes_per_team(star: Star) -> DataFrame:
     outcome = status_class(F.col("status"))
-    entries = where_equal(star.results(RACE, CONSTRUCTOR, STATUS), year=season)
+    entries = star.results(RACE, CONSTRUCTOR, STATUS)
     return entries.groupBy("constructor_id", "constructor_name", "year").agg(
         F.count("*").alias("total_entries"),
         F.count_if(outcome == MECHANICAL).alias("mechanical_failures"),
@@ -60,10 +52,10 @@ def _outcomes_per_team(star: Star, season: int | None) -> DataFrame:
     )
 
 
-def constructor_reliability(star: Star, season: int | None = None) -> DataFrame:
+def constructor_reliability(star: Star) -> DataFrame:
     """How each team's entries ended, with failures and finishes as percentages of all entries."""
     entries = F.col("total_entries")
-    return _outcomes_per_team(star, season).select(
+    return _outcomes_per_team(star).select(
         "constructor_id",
         "constructor_name",
         "year",
@@ -76,15 +68,15 @@ def constructor_reliability(star: Star, season: int | None = None) -> DataFrame:
     )
 
 
-def accident_rate(star: Star, season: int | None = None) -> DataFrame:
+def accident_rate(star: Star) -> DataFrame:
     """The percentage of each team's entries that ended in a crash."""
     rate = exact_percent(F.col("accidents"), F.col("total_entries"))
-    return _outcomes_per_team(star, season).drop("mechanical_failures", "finishes").withColumn("accident_rate_pct", rate)
+    return _outcomes_per_team(star).drop("mechanical_failures", "finishes").withColumn("accident_rate_pct", rate)
 
 
-def season_positions_gained(star: Star, season: int | None = None, min_starts: int = MIN_GRID_STARTS) -> DataFrame:
+def season_positions_gained(star: Star, min_starts: int = MIN_GRID_STARTS) -> DataFrame:
     """Mean places gained per driver over starts from the grid, retirements included, to 2 places."""
-    starts = where_equal(star.results(RACE, DRIVER), year=season).where(F.col("grid") > 0)
+    starts = star.results(RACE, DRIVER).where(F.col("grid") > 0)
     gained = F.col("grid").cast("bigint") - F.col("position_order")
     seasons = starts.groupBy("driver_id", "forename", "surname", "year").agg(
         F.count("*").alias("races_completed"),
@@ -93,15 +85,15 @@ def season_positions_gained(star: Star, season: int | None = None, min_starts: i
     return seasons.where(F.col("races_completed") >= min_starts)
 
 
-def overtaking_rank(star: Star, season: int | None = None, min_starts: int = MIN_GRID_STARTS) -> DataFrame:
+def overtaking_rank(star: Star, min_starts: int = MIN_GRID_STARTS) -> DataFrame:
     """`season_positions_gained`, ranked densely within each season on the rounded mean."""
-    seasons = season_positions_gained(star, season, min_starts)
+    seasons = season_positions_gained(star, min_starts)
     return with_ranks(seasons, ["year"], {"overtaking_rank": "avg_positions_gained"}, dense=True)
 
 
-def rolling_form_report(star: Star, season: int | None = None, surname: str | None = None) -> DataFrame:
+def rolling_form_report(star: Star) -> DataFrame:
     """Each result with its driver's mean points over the last five entries by round, to 2 places."""
-    entries = where_equal(star.results(RACE, DRIVER), year=season, surname=surname).select(*_ENTRY_COLUMNS, "points")
+    entries = star.results(RACE, DRIVER).select(*_ENTRY_COLUMNS, "points")
     by_round = Ordering(["driver_id", "year"], ["round"], "result_id")
     form = {"form": TrailingMean(F.col("points"), FORM_RACES)}
     return with_running(entries, by_round, form, star.most_results_per(DRIVER)).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chicane.operators.selection import first_per_group, head, where_between, where_equal
+from chicane.operators.selection import first_per_group, head, where_between
 from chicane.warehouse.schema import DRIVER, RACE
 from chicane.warehouse.star import Star
 
@@ -16,15 +16,15 @@ def season_calendar(star: Star, first_year: int | None = None) -> DataFrame:
     return races.groupBy("year").agg(F.count_distinct("round").alias("races_count"), F.max("race_date").alias("last_race"))
 
 
-def season_standings(star: Star, season: int | None = None) -> DataFrame:
+def season_standings(star: Star) -> DataFrame:
     """Total points per season and driver name; null for a name whose points are all null."""
-    entries = where_equal(star.results(RACE, DRIVER), year=season)
+    entries = star.results(RACE, DRIVER)
     return entries.groupBy("year", "forename", "surname").agg(F.sum("points").cast("double").alias("total_points"))
 
 
-def season_top_drivers(star: Star, season: int | None = None, count: int = 5) -> DataFrame:
+def season_top_drivers(star: Star, count: int = 5) -> DataFrame:
     """The best names of each season's `season_standings`; ties go to the first name."""
-    scorers = season_standings(star, season).dropna(subset="total_points")
+    scorers = season_standings(star).dropna(subset="total_points")
     best = first_per_group(scorers, ["year"], ["-total_points", "forename", "surname"], count)
     return best.select("year", "place", "forename", "surname", "total_points")
 
@@ -32,7 +32,7 @@ def season_top_drivers(star: Star, season: int | None = None, count: int = 5) ->
 def driver_first_results(star: Star, surname: str, count: int = 10) -> DataFrame:
     """The earliest results of everyone with a surname. `position` is null for a non-finisher."""
     order = ["year", "round", "result_id"]
-    earliest = head(where_equal(star.results(RACE, DRIVER), surname=surname), count, *order)
+    earliest = head(star.surname(surname).results(RACE, DRIVER), count, *order)
     entry = F.struct(*order, "forename", "surname", "race_name", "position", "points")
     numbered = earliest.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(F.posexplode("entries"))
     return numbered.select((F.col("pos") + 1).alias("place"), "col.*").select(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -68,6 +69,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@lru_cache(maxsize=1024)
+def built_once(context: SparkContext, build: Callable[..., Result], *arguments: Hashable) -> Result:
+    """`build(*arguments)`, remembered for as long as `context` is the running one.
+
+    It is meant for long column expressions, which take thousands of calls into the JVM to build.
+    """
+    return build(*arguments)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run `action` for each item at once, so that small tables don't wait behind large ones.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chicane.operators.selection import drop_copies
 from chicane.session import enable_skew_splitting
 from chicane.sources.storage import is_file, read_table
 
@@ -66,8 +67,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with each row once. Copies are combined before the shuffle, however many there are."""
-    rows = read_raw(spark, data_dir, name)
-    return rows.dropDuplicates(ROW_IDENTITY[name]) if name in ROW_IDENTITY else rows
+    return drop_copies(read_raw(spark, data_dir, name), ROW_IDENTITY[name])
 
 
 def stream_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

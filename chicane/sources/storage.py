@@ -106,11 +106,11 @@ class Workspace:
         files, location = _locate(self._spark, self.folder)
         files.delete(location, True)
 
-    def save(self, frame: DataFrame) -> DataFrame:
+    def save(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a frame, cutting its lineage, and return the stored copy."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
         self.paths.append(path)
-        return write_table(frame, path)
+        return write_table(frame, path, partition_by)
 
     def save_and_measure(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """`save`, with aggregates over the frame that are worked out during the write."""

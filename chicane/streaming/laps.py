@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.analysis.pace import CAR, timed_laps
-from chicane.streaming.runner import keep_current
+from chicane.streaming.runner import first_arrivals, keep_current
 
 
 def lap_board(feed: DataFrame, folder: str) -> DataFrame:
     """Keep each car's latest lap and position, its best lap and its total time, from the raw lap feed."""
     # The least (time, lap) pair is the best lap, and the earliest of equally good ones.
     best = F.min(F.when(F.col("lap_ms").isNotNull(), F.struct("lap_ms", "lap")))
-    board = timed_laps(feed).dropDuplicates([*CAR, "lap"]).groupBy(*CAR).agg(
+    board = first_arrivals(timed_laps(feed), [*CAR, "lap"]).groupBy(*CAR).agg(
         F.count("*").alias("laps_seen"),
         F.max("lap").alias("last_lap"),
         F.max_by("position", "lap").alias("position"),

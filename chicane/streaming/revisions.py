@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chicane.incremental.revisions import RevisedResults
 from chicane.sources.publishing import UpsertTable
 from chicane.sources.storage import Workspace
-from chicane.streaming.runner import keep_current, run_batches
+from chicane.streaming.runner import first_arrivals, keep_current, run_batches
 from chicane.warehouse.schema import CONSTRUCTOR, DRIVER, RACE, to_points
 from chicane.warehouse.star import Star
 
@@ -55,7 +55,7 @@ def revised_standings(feed: DataFrame, results: DataFrame, star: Star, folder: s
             standings.upsert(_summed(current.unionByName(moves, allowMissingColumns=True)), batch=batch)
             stored.versions.upsert(changes.select("new.*"), batch=batch)
 
-    run_batches(feed.drop("note"), folder, stored.versions, store)
+    run_batches(feed.drop("note"), folder, store)
     raced = standings.read().where((F.col("entries_before") > 0) | (F.col("entries") > 0))
     return raced.withColumns({name: F.col(name).cast("double") for name in ("points_before", "points")})
 
@@ -64,7 +64,7 @@ def revision_days(feed: DataFrame, folder: str) -> DataFrame:
     """Keep the feed's volume, removals and delivery delays per day of issue. A late one updates its own day."""
     delay = (F.col("received_at") - F.col("issued_at")).cast("decimal(19,6)")
     revisions = feed.select("revisionid", F.col("issued_at").cast("date").alias("issue_day"), "deleted", delay.alias("delay"))
-    days = revisions.dropDuplicates(["revisionid"]).groupBy("issue_day").agg(
+    days = first_arrivals(revisions, ["revisionid"]).groupBy("issue_day").agg(
         F.count("*").alias("revisions"),
         F.count_if("deleted").alias("removals"),
         F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_revisions"),

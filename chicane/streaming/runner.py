@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from chicane.session import left_unset, overridden
-from chicane.sources.publishing import AppendTable, UpsertTable
+from chicane.sources.publishing import UpsertTable
 from chicane.sources.storage import read_table
 
 # With an interval such as "1 minute", streams keep running. Without one they stop once they have
@@ -24,6 +25,21 @@ STATE_DEFAULTS = {
 }
 
 
+def first_arrivals(feed: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, however late a copy comes.
+
+    On a stream, `dropDuplicates` sends every copy of a row to one task. Copies are therefore merged
+    within each Arrow batch beforehand, so that a flood of them is thinned out where it is read.
+    """
+    names = list(identity)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(names).to_pandas().duplicated().to_numpy())
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(names)
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     interval = spark.conf.get(INTERVAL_SETTING, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -37,24 +53,21 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
 
 
 def run_batches(
-    stream: DataFrame,
-    folder: str,
-    table: AppendTable | UpsertTable,
-    store: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
-    """Call `store(rows, batch)` for each batch that `table` doesn't hold yet. Batches count from 1."""
+    """Call `store(rows, batch)` for each batch, counted from 1. After a stop, the last one may come again."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        batch = batch_id + 1
-        if batch <= table.last_batch():
-            # A replay after a stop. The rows are still drawn, because that is what advances the state.
-            rows.write.format("noop").mode("append").save()
-            return
-        # Spark turns adaptive execution off for stateful streams. What `store` does is plain batch
-        # work, whose joins need it to split hot keys.
-        with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            store(rows, batch)
+        # Drawing a batch is what advances the stream's state. It is done here, once and in full,
+        # because `store` may read the rows twice, or skip them on a replay.
+        rows.persist().count()
+        try:
+            # Spark turns adaptive execution off for stateful streams. What `store` does is plain
+            # batch work, whose joins need it to split hot keys.
+            with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                store(rows, batch_id + 1)
+        finally:
+            rows.unpersist()
 
     _run(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(handle), folder)
 
@@ -62,7 +75,7 @@ def run_batches(
 def keep_current(totals: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Mirror a streaming aggregate in a table, writing only the groups that each batch changes."""
     table = UpsertTable(totals.sparkSession, f"{folder}/table", totals.schema.toNullable().toDDL(), keys)
-    run_batches(totals, folder, table, lambda rows, batch: table.upsert(rows, batch=batch), output_mode="update")
+    run_batches(totals, folder, lambda rows, batch: table.upsert(rows, batch=batch), output_mode="update")
     return table.read()
 
 

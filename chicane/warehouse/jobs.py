@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chicane.operators import profiling
 from chicane.operators.combine import union_all
 from chicane.sources.raw import HISTORY_TABLES, read_raw
 from chicane.sources.storage import Workspace, output_path, write_table
@@ -78,6 +79,11 @@ def unmatched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(dropped(table) for table in FACTS)
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each warehouse table; for raw tables, the rows that a load would give."""
+    return profiling.row_counts(open_star(spark, data_dir).tables())
+
+
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each link between raw tables, the ids that are null or point at nothing."""
     return integrity.raw_orphans({name: read_raw(spark, data_dir, name) for name in HISTORY_TABLES})

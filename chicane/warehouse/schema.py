@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.lap_time import lap_time_ms
 from chicane.functions.text import clean_number, clean_text, to_date, to_decimal, to_integer
+from chicane.session import built_once
 
 POINTS_TYPE = "decimal(6,2)"
 SPEED_TYPE = "decimal(8,3)"
@@ -93,9 +94,14 @@ class Table:
         """The raw row's own id and its links' ids, under their warehouse names."""
         return [F.col(table.source_id).alias(table.id) for table in (self, *self.links)]
 
-    def conform(self, raw: DataFrame) -> DataFrame:
-        """Raw rows renamed, cleaned and converted. They still have natural ids in place of keys."""
-        return raw.select(*self.natural_ids(), *(field.value().alias(field.name) for field in self.fields))
+    def values(self) -> list[Column]:
+        """The fields, cleaned and converted from the raw row."""
+        return [field.value().alias(field.name) for field in self.fields]
+
+    def conform(self, raw: DataFrame, *identifiers: str) -> DataFrame:
+        """Raw rows with their fields converted. They keep their natural ids, unless other columns are named."""
+        context = raw.sparkSession.sparkContext
+        return raw.select(*(identifiers or built_once(context, self.natural_ids)), *built_once(context, self.values))
 
 
 def _text(name: str, source: str, max_length: int, required: bool = False) -> Field:

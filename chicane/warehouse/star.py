@@ -8,19 +8,20 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.operators.numbering import number_rows
 from chicane.operators.skew import largest_group_size
 from chicane.session import concurrently, enable_skew_splitting
 from chicane.sources.publishing import Releases
-from chicane.sources.raw import read_distinct, read_raw
+from chicane.sources.raw import read_raw
 from chicane.sources.storage import read_table
 from chicane.warehouse.schema import CIRCUIT, CONSTRUCTOR, DRIVER, RACE, RESULTS, STATUS, TABLES, Table
 
-# Races come first because season filters shrink the facts there, and drivers late because their
+# Races come first because season filters shrink the facts there, and drivers last because their
 # names are the widest columns. A circuit is reached through its race.
 _JOIN_ORDER = (RACE, STATUS, CIRCUIT, CONSTRUCTOR, DRIVER)
 
@@ -28,34 +29,61 @@ _JOIN_ORDER = (RACE, STATUS, CIRCUIT, CONSTRUCTOR, DRIVER)
 _SHARED_NAMES = ("name", "nationality", "country")
 
 
+@dataclass(frozen=True, eq=False)
 class Star(ABC):
     """The star schema as analyses see it. Both kinds give the same rows for the same raw tables."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        enable_skew_splitting(spark)
-        self.spark = spark
-        self.folder = folder
+    spark: SparkSession
+    folder: str
+    filters: tuple[tuple[Table, Column], ...] = ()
+
+    def __post_init__(self) -> None:
+        enable_skew_splitting(self.spark)
 
     @abstractmethod
     def table(self, table: Table, keyed: bool = False) -> DataFrame:
         """A table's own rows. Its surrogate key is sure to be there only if `keyed`."""
 
     @abstractmethod
-    def _link(self, dimension: Table) -> str:
+    def tables(self) -> dict[str, DataFrame]:
+        """All seven tables by name, with their declared columns."""
+
+    @abstractmethod
+    def most_results_per(self, dimension: Table) -> int:
+        """An upper bound on the results of any one member, from a scan of a single column."""
+
+    @abstractmethod
+    def link_column(self, dimension: Table) -> str:
         """The column by which other tables point to a dimension."""
 
     @abstractmethod
     def _where_known(self, facts: DataFrame, dimension: Table) -> DataFrame:
         """The facts that have a row in a dimension whose columns aren't wanted."""
 
-    @abstractmethod
-    def most_results_per(self, dimension: Table) -> int:
-        """An upper bound on the results of any one member, from a scan of a single column."""
+    def where(self, dimension: Table, condition: Column) -> Star:
+        """This star, narrowed to the members of a dimension that meet a condition, and to their facts."""
+        return replace(self, filters=(*self.filters, (dimension, condition)))
+
+    def seasons(self, first: int, last: int) -> Star:
+        return self.where(RACE, F.col("year").between(first, last))
+
+    def season(self, year: int | None) -> Star:
+        """One season, or all of them for None."""
+        return self if year is None else self.seasons(year, year)
+
+    def surname(self, surname: str | None) -> Star:
+        """The drivers with exactly this surname, or all of them for None."""
+        return self if surname is None else self.where(DRIVER, F.col("surname") == surname)
 
     def dimension(self, table: Table, keyed: bool = False) -> DataFrame:
         """A dimension with names that stay apart in a join, such as `race_name` and `driver_name`."""
         rows = self.table(table, keyed).withColumnsRenamed({name: f"{table.entity}_{name}" for name in _SHARED_NAMES})
-        return rows.withColumn("driver_name", F.concat("forename", F.lit(" "), "surname")) if table is DRIVER else rows
+        if table is DRIVER:
+            rows = rows.withColumn("driver_name", F.concat("forename", F.lit(" "), "surname"))
+        for dimension, condition in self.filters:
+            if dimension is table:
+                rows = rows.where(condition)
+        return rows
 
     def facts(self, table: Table, *dimensions: Table, keys: Collection[Table] = ()) -> DataFrame:
         """Each fact with a known race, driver and constructor once, with the columns of `dimensions`.
@@ -63,11 +91,12 @@ class Star(ABC):
         The joins are inner, so naming the status or the circuit also drops facts that lack one.
         `keys` names the dimensions whose surrogate key is wanted beside the natural id.
         """
-        members = concurrently(self.spark, lambda dimension: self.dimension(dimension, dimension in keys), dimensions)
+        joined = {*dimensions, *dict(self.filters)}
+        members = concurrently(self.spark, lambda dimension: self.dimension(dimension, dimension in keys), joined)
         rows = self.table(table)
         for dimension in _JOIN_ORDER:
             if dimension in members:
-                rows = rows.join(members[dimension], self._link(dimension))
+                rows = rows.join(members[dimension], self.link_column(dimension))
             elif dimension in table.requires:
                 rows = self._where_known(rows, dimension)
         return rows
@@ -93,37 +122,57 @@ class StoredStar(Star):
         return read_table(self.spark, table.schema, self.path(table))
 
     def tables(self) -> dict[str, DataFrame]:
-        """All seven tables by name."""
         return {table.name: self.table(table) for table in TABLES}
 
-    def _link(self, dimension: Table) -> str:
+    def most_results_per(self, dimension: Table) -> int:
+        return largest_group_size(self.table(RESULTS), dimension.key)
+
+    def link_column(self, dimension: Table) -> str:
         return dimension.key
 
     def _where_known(self, facts: DataFrame, dimension: Table) -> DataFrame:
         return facts
 
-    def most_results_per(self, dimension: Table) -> int:
-        return largest_group_size(self.table(RESULTS), dimension.key)
-
 
 class RawStar(Star):
-    """The warehouse as a view over raw tables. It joins on natural ids and writes nothing."""
+    """The warehouse as a view over raw tables. It joins on natural ids and needs no load."""
 
     def table(self, table: Table, keyed: bool = False) -> DataFrame:
-        rows = table.conform(read_distinct(self.spark, self.folder, table.source))
+        rows = table.conform(read_raw(self.spark, self.folder, table.source))
+        if table.requires:
+            # Copies agree in their links too. Naming those lets Spark narrow the facts ahead of
+            # the shuffle, which it does when the chosen members are few enough to broadcast.
+            rows = rows.dropDuplicates([table.id, *(link.id for link in table.requires)])
+            for dimension in table.requires:
+                if dimension in dict(self.filters):
+                    rows = rows.join(self._ids(dimension), dimension.id, "left_semi")
         return number_rows(rows, table.id, table.key) if keyed else rows
 
-    def _link(self, dimension: Table) -> str:
-        return dimension.id
+    def tables(self) -> dict[str, DataFrame]:
+        """Natural ids stand in for the keys here. They join and sort alike, and need no numbering."""
 
-    def _where_known(self, facts: DataFrame, dimension: Table) -> DataFrame:
-        ids = read_raw(self.spark, self.folder, dimension.source).select(F.col(dimension.source_id).alias(dimension.id))
-        return facts.join(ids, dimension.id)
+        def view(table: Table) -> DataFrame:
+            rows = self.facts(table) if table.requires else self.table(table)
+            rows = rows.withColumns({known.key: F.col(known.id) for known in (table, *table.requires)})
+            for link in table.optional:
+                rows = rows.join(self._ids(link).withColumn(link.key, F.col(link.id)), link.id, "left")
+            return rows.select(table.columns)
+
+        return {table.name: rows for table, rows in concurrently(self.spark, view, TABLES).items()}
 
     def most_results_per(self, dimension: Table) -> int:
         results = read_raw(self.spark, self.folder, RESULTS.source)
         return largest_group_size(results.dropna(subset=dimension.source_id), dimension.source_id)
 
+    def link_column(self, dimension: Table) -> str:
+        return dimension.id
+
+    def _where_known(self, facts: DataFrame, dimension: Table) -> DataFrame:
+        return facts.join(self._ids(dimension), dimension.id)
+
+    def _ids(self, dimension: Table) -> DataFrame:
+        return self.dimension(dimension).select(dimension.id)
+
 
 def published_star(spark: SparkSession, warehouse_dir: str) -> StoredStar | None:
     """The current release of the warehouse in `warehouse_dir`, if one was published there."""

@@ -14,6 +14,7 @@ from chicane.analysis.circuits import distinct_drivers_between
 from chicane.features.pre_race import dated_results, pre_race_features
 from chicane.models import jobs, prediction
 from chicane.models.clusters import MEASURES
+from chicane.warehouse.star import open_star
 from tests.compare import assert_same_rows, expected_rows
 from tests.history import result, write_history
 
@@ -53,13 +54,13 @@ def test_retirement_risk_ranks_starters_and_is_calibrated(spark, medium_dir, tmp
 
 
 def test_nothing_from_race_day_or_later_reaches_the_inputs(spark, awkward_dir):
-    results = dated_results(jobs.open_star(spark, awkward_dir))
-    day = date(2023, 5, 3)
-    later = F.col("race_date") >= day
+    results = dated_results(open_star(spark, awkward_dir))
+    day = F.unix_date(F.lit(date(2023, 5, 3)))
+    later = F.col("race_day") >= day
     other_outcomes = {"finished": 1 - F.col("finished"), "failed": F.lit(1), "position_order": F.lit(1), "points": F.lit(99.0)}
     changed = results.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in other_outcomes.items()})
-    up_to_the_day = results.where(F.col("race_date") <= day).select("result_id")
-    assert not results.where(F.col("race_date") == day).isEmpty()
+    up_to_the_day = results.where(F.col("race_day") <= day).select("result_id")
+    assert not results.where(F.col("race_day") == day).isEmpty()
 
     def known_before(rows):
         features = pre_race_features(rows).join(up_to_the_day, "result_id")

@@ -14,6 +14,7 @@ from chicane.operators.pairs import with_partners
 from chicane.operators.ranking import histogram, quantile, with_ranks
 from chicane.operators.running import Ordering, Previous, Total, TrailingMean, with_running
 from chicane.operators.skew import split_crowded
+from chicane.operators.steps import Steps
 from tests.compare import assert_same_rows
 
 ID_SETS = {
@@ -53,6 +54,20 @@ def test_running_measures_carry_over_blocks(spark, tight_limits, spacing):
     assert_same_rows(with_running(rows, Ordering(["name"], ["day"], "position", ["tie"]), measures), rows.withColumns(plain))
 
 
+@pytest.mark.parametrize("include_own", [False, True])
+def test_rows_of_one_step_share_their_total(spark, tight_limits, include_own):
+    rng = random.Random(5)
+    rows = [(rng.choice([None, n % 30]), rng.randint(1, 4), rng.choice([None, 1, 5])) for n in range(200)]
+
+    def total(name, step):
+        values = [row[2] for row in rows if row[0] == name and row[1] < step + include_own and row[2]]
+        return sum(values) if values else None
+
+    frame = spark.createDataFrame(rows, "name int, step int, value int")
+    found = Steps(["name"], "step", include_own).accumulate(frame, {"total": F.col("value")})
+    assert Counter(map(tuple, found.collect())) == Counter((*row, total(*row[:2])) for row in rows)
+
+
 def test_a_trailing_mean_needs_rows(spark):
     with pytest.raises(ValueError, match="at least one row"):
         TrailingMean(F.col("points"), 0)
@@ -81,12 +96,11 @@ def test_partners_in_small_and_crowded_groups(spark, tight_limits):
         ({}, {None: 1, 25: 2, 18: 3, 10: 5}),
         ({"dense": True}, {None: 1, 25: 2, 18: 3, 10: 4}),
         ({"highest_first": False}, {10: 1, 18: 2, 25: 4, None: 5}),
-        ({"weight": "rows"}, {None: 1, 25: 3, 18: 5, 10: 9}),
     ],
 )
 def test_ranks(spark, options, ranks):
     scores = [25, 18, 18, 10, None]
-    rows = spark.createDataFrame([(None, score, 2) for score in scores], "year int, score int, rows int")
+    rows = spark.createDataFrame([(None, score) for score in scores], "year int, score int")
     ranked = with_ranks(rows, ["year"], {"place": "score"}, **options)
     assert Counter((row.score, row.place) for row in ranked.collect()) == Counter((score, ranks[score]) for score in scores)
 

@@ -103,7 +103,7 @@ def test_a_dataset_is_scanned_with_inferred_types(spark, download):
     assert list(tables) == ["results", "status"]
     assert [dtype for _, dtype in tables["results"].dtypes] == ["bigint", "double", "string", "bigint", "string"]
     assert contents(tables["results"]) == [(2, 0.5, "3", 4, None), (5_000_000_000, 1.0, "\\N", None, "x")]
-    assert ("status", "statusId", 2, "bigint", 1) in contents(jobs.dataset_scan(spark, str(download)))
+    assert ("status", 2, "statusId", "bigint", 1) in contents(jobs.dataset_scan(spark, str(download)))
 
 
 def test_a_csv_export_becomes_processed_tables(spark, download, tmp_path):
@@ -130,4 +130,4 @@ def test_the_processed_layer_is_clean_and_stays_so(spark, awkward_dir, tmp_path)
 def test_the_schema_profile_lists_every_column(spark, small_dir):
     profile = contents(jobs.schema_profile(spark, small_dir).where("table_name = 'statuses'"))
     rows = read_raw(spark, small_dir, "statuses").count()
-    assert profile == [("statuses", "status", 2, "string", rows), ("statuses", "statusid", 1, "bigint", rows)]
+    assert profile == [("statuses", 1, "statusid", "bigint", rows), ("statuses", 2, "status", "string", rows)]

@@ -89,11 +89,11 @@ def test_a_refresh_stops_at_a_failed_stage_and_resumes_there(spark, awkward_dir,
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(refresh, "write_feature_store", fail)
+        patch.setattr(load, "require_integrity", fail)
         jobs.end_to_end_refresh(spark, awkward_dir, str(tmp_path), run_id="monday")
-    assert not (tmp_path / "extract").exists()
+    assert not (tmp_path / "features").exists() and not (tmp_path / "extract").exists()
 
-    monkeypatch.setattr(refresh, "load_warehouse", fail)
+    monkeypatch.setattr(refresh, "clean_tables", fail)
     counts = jobs.end_to_end_refresh(spark, awkward_dir, str(tmp_path), run_id="monday")
     assert_same_rows(counts, expected_table(awkward_dir, "end_to_end_refresh"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/features/feature_store"), expected_table(awkward_dir, "feature_store"))
