@@ -52,7 +52,8 @@ def career_summary(star: Star) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("wins", "podiums", "poles")),
         _total("points").alias("total_points"),
     )
-    rated = careers.withColumns({"win_rate": F.col("wins") / F.col("entries"), "podium_rate": F.col("podiums") / F.col("entries")})
+    entries = F.col("entries")
+    rated = careers.withColumns({"win_rate": F.col("wins") / entries, "podium_rate": F.col("podiums") / entries})
     everyone = star.dimension(DRIVER).select("driver_id", "driver_name").join(rated, "driver_id", "left")
     return everyone.fillna(0, ["entries", "seasons", "teams", "wins", "podiums", "poles", "total_points"])
 
@@ -97,7 +98,8 @@ def enrich_drivers(drivers: DataFrame, summaries: DataFrame) -> DataFrame:
 
     def unambiguous(rows: DataFrame, on: list[str], payload: Column) -> DataFrame:
         groups = rows.groupBy(*(_comparable(name).alias(name) for name in on))
-        return groups.agg(F.count("*").alias("rows"), F.any_value(payload).alias("payload")).where("rows = 1").drop("rows")
+        counted = groups.agg(F.count("*").alias("rows"), F.any_value(payload).alias("payload"))
+        return counted.where(F.col("rows") == 1).drop("rows")
 
     def matches(label: str, on: list[str]) -> DataFrame:
         ids = unambiguous(drivers, on, F.col("driver_id")).withColumnRenamed("payload", "driver_id")

@@ -26,7 +26,8 @@ def lineups(star: Star) -> DataFrame:
     ordinary, crowded = split_crowded(entries, lineup, pairing_limit(star.spark), star.most_results_per(RACE))
 
     listed = ordinary.groupBy(lineup).agg(name, F.sort_array(F.collect_set("node")).alias("nodes"))
-    memberships = listed.groupBy("nodes").agg(F.min("clique").alias("clique")).select("clique", F.explode("nodes").alias("node"))
+    distinct = listed.groupBy("nodes").agg(F.min("clique").alias("clique"))
+    memberships = distinct.select("clique", F.explode("nodes").alias("node"))
     if crowded is not None:
         named = join_groups(crowded, crowded.groupBy(lineup).agg(name), lineup)
         memberships = memberships.unionByName(named.select("clique", "node").distinct())
@@ -42,7 +43,8 @@ def teammate_components(star: Star) -> DataFrame:
 
 def champions(star: Star) -> DataFrame:
     """(`year`, `driver_id`) of each season's top scorer; ties go to the least id."""
-    totals = star.results(RACE, DRIVER).groupBy("year", "driver_id").agg(F.coalesce(F.sum("points"), F.lit(0)).alias("points"))
+    points = F.coalesce(F.sum("points"), F.lit(0)).alias("points")
+    totals = star.results(RACE, DRIVER).groupBy("year", "driver_id").agg(points)
     return first_per_group(totals, ["year"], ["-points", "driver_id"]).select("year", "driver_id")
 
 

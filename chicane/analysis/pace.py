@@ -70,7 +70,8 @@ def qualifying_vs_race_pace(qualifying: DataFrame, laps: DataFrame) -> DataFrame
     in_race = histogram(laps, CAR, "lap_ms").groupBy(*CAR).agg(
         F.sum("rows").alias("timed_laps"), median("lap_ms").alias("median_lap_ms")
     )
-    cars = one_lap.dropna().join(in_race, list(CAR)).withColumn("pace_ratio", F.col("median_lap_ms") / F.col("qualifying_ms"))
+    ratio = F.col("median_lap_ms") / F.col("qualifying_ms")
+    cars = one_lap.dropna().join(in_race, list(CAR)).withColumn("pace_ratio", ratio)
     ranks = {"qualifying_rank": "qualifying_ms", "race_pace_rank": "median_lap_ms"}
     return with_ranks(materialize(cars), ["race_id"], ranks, highest_first=False)
 
@@ -93,7 +94,8 @@ def lap_position_changes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFram
         ],
         fill=True,
     )
-    merged = notes.groupBy(*CAR, "lap").agg(*(F.max(name).alias(name) for name in ("position", "driven", "previous", "pitted")))
+    noted = ("position", "driven", "previous", "pitted")
+    merged = notes.groupBy(*CAR, "lap").agg(*(F.max(name).alias(name) for name in noted))
     change = F.col("previous").cast("bigint") - F.col("position")
     on_track = F.col("pitted").isNull()
 

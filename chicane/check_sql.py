@@ -15,7 +15,8 @@ from pathlib import Path
 @cache
 def statements() -> dict[str, str]:
     """The text of every statement, by the name of what it computes."""
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/check_sql/*.sql"))}
+    paths = sorted(Path(__file__).parent.glob("*/check_sql/*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
 def check_sql(name: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.outcomes import dashboard_status_class, places_gained_from_grid
 from chicane.sources.csv_files import read_csv, write_csv
-from chicane.sources.storage import read_table, write_table
+from chicane.sources.storage import read_table, schema_of, write_table
 from chicane.warehouse.integrity import IntegrityError
 from chicane.warehouse.schema import DIMENSIONS
 from chicane.warehouse.star import Star
@@ -38,7 +38,7 @@ EXTRACT_TYPES = {
     "status_category": "string",
     "grid_delta": "int",
 }
-EXTRACT_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in EXTRACT_TYPES.items())
+EXTRACT_SCHEMA = schema_of(EXTRACT_TYPES)
 
 
 def flat_view(star: Star, *extra_columns: str) -> DataFrame:

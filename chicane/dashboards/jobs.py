@@ -143,7 +143,8 @@ def leader_flag(spark: SparkSession, data_dir: str, season: int = 2024, highligh
 
 def fixed_scope_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the alphabetically last winner's name on every result, as a value that no filter changes."""
-    return charts.with_last_winner_name(flat_view(spark, data_dir).select("result_id", "driver_name", "finish_position"))
+    finishes = flat_view(spark, data_dir).select("result_id", "driver_name", "finish_position")
+    return charts.with_last_winner_name(finishes)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH classed AS (
         WHEN status IN ('Accident', 'Collision', 'Collision damage', 'Spun off') THEN 'Accident'
         WHEN status IN ('107% Rule', 'Did not prequalify', 'Did not qualify', 'Disqualified', 'Driver unwell',
                         'Excluded', 'Eye injury', 'Fatal accident', 'Illness', 'Injured', 'Injury', 'Not classified',
-                        'Not restarted', 'Physical', 'Safety', 'Safety concerns', 'Underweight', 'Withdrew') THEN 'Other'
+                        'Not restarted', 'Physical', 'Safety', 'Safety concerns', 'Underweight', 'Withdrew')
+            THEN 'Other'
         ELSE 'Mechanical'
     END AS class
     FROM results LEFT JOIN statuses USING (statusid)

@@ -6,6 +6,8 @@ would also accept such forms as `1d`, `nan` or `2024-5`.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,11 +62,17 @@ def to_integer(text: Column, dtype: str = "int") -> Column:
     return _convert(text, INTEGER, dtype)
 
 
-def to_decimal(text: Column, dtype: str = "double") -> Column:
-    """Digits with an optional sign and point. Decimal types round half away from zero."""
+def to_decimal(text: Column, dtype: str) -> Column:
+    """Digits with an optional sign and point, rounded half away from zero, if the value fits `dtype`."""
     return _convert(text, DECIMAL, dtype)
 
 
+def to_double(text: Column, pattern: str = DECIMAL) -> Column:
+    """A finite number written as `pattern`."""
+    number = _convert(text, pattern, "double")
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def to_date(text: Column) -> Column:
     """A real calendar date written YYYY-MM-DD."""
     return _convert(text, ISO_DATE, "date")

@@ -45,7 +45,8 @@ def result_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def result_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every version of every result with the period in which it stood."""
-    history = revisions.result_history(read_raw(spark, data_dir, "results"), read_raw(spark, data_dir, "result_revisions"))
+    results, feed = read_raw(spark, data_dir, "results"), read_raw(spark, data_dir, "result_revisions")
+    history = revisions.result_history(results, feed)
     return write_table(history, output_path(spark, output_dir, "result_history"))
 
 

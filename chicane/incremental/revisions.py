@@ -96,7 +96,8 @@ def result_history(results: DataFrame, revisions: DataFrame) -> DataFrame:
     since_epoch = F.col("issued_at") - F.lit("1970-01-01").cast("timestamp_ntz")
     timed = revised.withColumn("issued_micros", (since_epoch.cast("decimal(19,6)") * 1_000_000).cast("bigint"))
     in_issue_order = Ordering(["result_id"], [], "issued_micros", ties=["revision_id"])
-    numbered = with_running(timed, in_issue_order, {"version": Total(F.lit(1))}, largest_group_size(revisions, "resultid"))
+    most_revisions = largest_group_size(revisions, "resultid")
+    numbered = with_running(timed, in_issue_order, {"version": Total(F.lit(1))}, most_revisions)
 
     versions = original_versions(results).withColumn("version", F.lit(0)).unionByName(numbered.drop("issued_micros"))
     ends = numbered.select("result_id", (F.col("version") - 1).alias("version"), F.col("issued_at").alias("valid_to"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from chicane.functions.text import SCIENTIFIC, is_written_as, to_integer
+from chicane.functions.text import SCIENTIFIC, to_double, to_integer
 from chicane.operators.combine import union_all
 from chicane.operators.profiling import clean_nulls, column, null_cells
 from chicane.session import concurrently
@@ -34,7 +34,8 @@ def clean_tables(tables: Mapping[str, DataFrame], processed_dir: str) -> DataFra
         raw = tables[name]
         before, after = Observation(), Observation()
         nulls = null_cells(raw).alias("nulls")
-        stored = write_table(clean_nulls(raw.observe(before, nulls)).observe(after, nulls), raw_path(processed_dir, name))
+        cleaned = clean_nulls(raw.observe(before, nulls)).observe(after, nulls)
+        stored = write_table(cleaned, raw_path(processed_dir, name))
         logger.info("Cleaned %s: %d nulls became %d", name, before.get["nulls"], after.get["nulls"])
         return stored.agg(
             F.lit(name).alias("table_name"),
@@ -59,7 +60,7 @@ def read_export(spark: SparkSession, csv_dir: str, line_breaks: bool = True) ->
             return F.lit(None).cast(dtype)
         text = column(headers[field.name])
         if dtype == "double":
-            return F.when(is_written_as(text, SCIENTIFIC), text.cast(dtype))
+            return to_double(text, SCIENTIFIC)
         return text if dtype == "string" else to_integer(text, dtype)
 
     def read(name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chicane.functions.csv_text import csv_fields, csv_records
-from chicane.functions.text import CSV_NULL_TOKENS, clean_text, is_missing, to_decimal, to_integer
+from chicane.functions.text import CSV_NULL_TOKENS, clean_text, is_missing, to_double, to_integer
 from chicane.operators.combine import join_groups
 from chicane.operators.profiling import TEXT_KINDS, text_kind
 from chicane.operators.selection import where_equal
@@ -130,9 +130,8 @@ def clean_files(landing: DataFrame, folder: str) -> DataFrame:
     }
     per_file = stored.groupBy("file_id").agg(*(total.alias(name) for name, total in counts.items()))
     summary = files.select(*FILE_COLUMNS, "header").join(per_file, "file_id", "left").fillna(0, list(counts))
-    return write_table(summary, f"{folder}/files").select(
-        *FILE_COLUMNS, "row_count", "rejected_rows", F.size("header").alias("column_count"), "nulls_before", "nulls_after"
-    )
+    files = write_table(summary, f"{folder}/files").withColumn("column_count", F.size("header"))
+    return files.select(*FILE_COLUMNS, "row_count", "rejected_rows", "column_count", "nulls_before", "nulls_after")
 
 
 def read_cleaned_file(spark: SparkSession, folder: str, dataset: str, filename: str) -> DataFrame:
@@ -152,7 +151,8 @@ def profile_columns(landing: DataFrame) -> DataFrame:
     """
     is_header = F.col("record_no") == 0
     kept_cells = F.when(~F.col("too_long"), F.col("cells"))
-    cells = _records(csv_files(landing), {}).select("file_id", "record_no", F.posexplode(kept_cells).alias("index", "cell"))
+    records = _records(csv_files(landing), {})
+    cells = records.select("file_id", "record_no", F.posexplode(kept_cells).alias("index", "cell"))
     kind = F.when(is_header, 0).otherwise(text_kind(_as_read(F.col("cell"))))
     columns = cells.withColumn("kind", kind).groupBy("file_id", "index").agg(
         F.max(F.when(is_header, F.col("cell"))).alias("column_name"),
@@ -187,9 +187,11 @@ def scan_results_files(landing: DataFrame) -> DataFrame:
     def converted(text: Column, dtype: str) -> Column:
         if dtype == "string":
             return text
-        return to_decimal(text) if dtype == "double" else to_integer(text, dtype)
+        return to_double(text) if dtype == "double" else to_integer(text, dtype)
 
-    values = {name: converted(F.get("texts", index), dtype) for index, (_, name, dtype) in enumerate(RESULTS_FILE_FIELDS)}
+    values = {
+        name: converted(F.get("texts", index), dtype) for index, (_, name, dtype) in enumerate(RESULTS_FILE_FIELDS)
+    }
     unreadable = [F.get("texts", index).isNotNull() & F.col(name).isNull() for index, name in enumerate(values)]
     verdict = (
         F.when(F.col("too_long"), "too_long")

@@ -39,10 +39,11 @@ def with_clusters(seasons: DataFrame, profiles: int = PROFILES, seed: int = 1) -
 
     standardised = [(F.col(name) - scale[name]) / scale[f"{name}_spread"] for name in varying]
     points = seasons.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=profiles, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(points)
+    model = KMeans(k=profiles, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of `seasons`, and its mean in the measures' own units."""
-    return clustered.groupBy("cluster").agg(F.count("*").alias("seasons"), *(F.avg(name).alias(name) for name in MEASURES))
+    means = (F.avg(name).alias(name) for name in MEASURES)
+    return clustered.groupBy("cluster").agg(F.count("*").alias("seasons"), *means)

@@ -31,7 +31,8 @@ def driver_car_effects(star: Star, penalty: float = PENALTY, tolerance: float =
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("The penalty and the tolerance must be positive")
-    finishers = classified_results(star).where(status_class(F.col("status")) == FINISHED).dropna(subset="position_order")
+    finished = (status_class(F.col("status")) == FINISHED) & F.col("position_order").isNotNull()
+    finishers = classified_results(star).where(finished)
     counted = finishers.groupBy("driver_id", "constructor_id").agg(
         F.count("*").alias("finishes"), F.sum("position_order").alias("places")
     )
@@ -42,7 +43,8 @@ def driver_car_effects(star: Star, penalty: float = PENALTY, tolerance: float =
         drivers = seats.groupBy("driver_id").agg(
             (F.sum("finishes") + penalty).alias("driver_weight"), F.sum("excess").alias("driver_excess")
         )
-        seats = work.save(join_groups(seats, drivers, ["driver_id"]).withColumn("share", F.col("finishes") / F.col("driver_weight")))
+        share = F.col("finishes") / F.col("driver_weight")
+        seats = work.save(join_groups(seats, drivers, ["driver_id"]).withColumn("share", share))
 
         teams = _solve(_team_equations(seats, penalty), lambda vector: _multiplied(seats, vector), tolerance, work)
         unexplained = F.col("excess") - F.col("finishes") * F.col("effect")
@@ -70,9 +72,8 @@ def _team_equations(seats: DataFrame, penalty: float) -> DataFrame:
 
 def _multiplied(seats: DataFrame, teams: DataFrame) -> DataFrame:
     """Add `product`: the team equations' matrix times the column `direction`."""
-    passed_to_drivers = seats.join(teams.select("constructor_id", "direction"), "constructor_id").groupBy("driver_id").agg(
-        F.sum(F.col("share") * F.col("direction")).alias("absorbed")
-    )
+    pushed = seats.join(teams.select("constructor_id", "direction"), "constructor_id")
+    passed_to_drivers = pushed.groupBy("driver_id").agg(F.sum(F.col("share") * F.col("direction")).alias("absorbed"))
     passed_back = join_groups(seats, passed_to_drivers, ["driver_id"]).groupBy("constructor_id").agg(
         F.sum(F.col("finishes") * F.col("absorbed")).alias("absorbed")
     )

@@ -70,6 +70,7 @@ def examples(results: DataFrame, outcome: Outcome) -> DataFrame:
     for index, history in enumerate(outcome.histories):
         totals = {f"starts_{index}": F.lit(1), f"cases_{index}": F.col(outcome.label)}
         days = Steps(history.group, "race_day")
+        # Few drivers have many results, but most teams and circuits do.
         if "driver_id" in history.group:
             joined = days.accumulate(joined, totals, largest_group_size(results, "driver_id"))
         else:
@@ -77,22 +78,23 @@ def examples(results: DataFrame, outcome: Outcome) -> DataFrame:
         starts, cases = (F.coalesce(name, F.lit(0)) for name in totals)
         rate = (cases + history.prior_starts * outcome.typical_rate) / (starts + history.prior_starts)
         inputs.append(F.log(rate / (1 - rate)))
-    return joined.select("result_id", "year", outcome.label, F.array(*inputs).alias("inputs"))
+    return joined.select("result_id", "year", "race_day", outcome.label, F.array(*inputs).alias("inputs"))
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("inputs")))
 
 
 def train(rows: DataFrame, outcome: Outcome, model_path: str) -> None:
     """Fit a model to `examples` and save it, replacing an earlier one."""
-    if rows.isEmpty():
-        raise ValueError("There are no dated results in the training seasons")
-    learner = LogisticRegression(labelCol=outcome.label, regParam=1e-4, maxIter=50, tol=1e-4)
-    learner.fit(rows.withColumn("features", array_to_vector(F.col("inputs")))).write().overwrite().save(model_path)
+    learner = LogisticRegression(labelCol=outcome.label, family="binomial", regParam=1e-4, maxIter=50, tol=1e-4)
+    learner.fit(_with_vector(rows)).write().overwrite().save(model_path)
 
 
 def score(rows: DataFrame, outcome: Outcome, model_path: str) -> DataFrame:
-    """Estimate the outcome of `examples` with a saved model."""
-    model = LogisticRegressionModel.load(model_path).setProbabilityCol("chances")
-    scored = model.transform(rows.withColumn("features", array_to_vector(F.col("inputs"))))
-    return scored.select("result_id", "year", outcome.label, vector_to_array(F.col("chances"))[1].alias(outcome.estimate))
+    """Add a saved model's estimate to `examples`."""
+    scored = LogisticRegressionModel.load(model_path).setProbabilityCol("chances").transform(_with_vector(rows))
+    return scored.select(*rows.columns, vector_to_array(F.col("chances"))[1].alias(outcome.estimate))
 
 
 def quality(scored: DataFrame, outcome: Outcome, training_rate: float) -> DataFrame:
@@ -114,11 +116,26 @@ def predict(results: DataFrame, outcome: Outcome, last_training_year: int, folde
 
     Leaves `model`, `predictions` and their `quality` in `folder`, and returns the predictions.
     """
-    for_training = F.col("year") <= last_training_year
+    is_scored = F.col("year") > last_training_year
     with Workspace(results.sparkSession, "examples") as work:
-        rows, measured = work.save_and_measure(examples(results, outcome), rate=F.avg(F.when(for_training, F.col(outcome.label))))
-        train(rows.where(for_training), outcome, f"{folder}/model")
-        predictions = write_table(score(rows.where(~for_training), outcome, f"{folder}/model"), f"{folder}/predictions")
-    report = write_table(quality(predictions, outcome, measured["rate"]), f"{folder}/quality")
-    logger.info("Quality of %s on the seasons after %d: %s", outcome.estimate, last_training_year, report.first().asDict())
+        rows, measured = work.save_and_measure(
+            examples(results, outcome),
+            training_rate=F.coalesce(F.avg(F.when(~is_scored, F.col(outcome.label))), F.lit(outcome.typical_rate)),
+            first_scored_day=F.min(F.when(is_scored, F.col("race_day"))),
+        )
+        training, held_out = rows.where(~is_scored), rows.where(is_scored)
+        if measured["first_scored_day"] is not None:
+            # A race that was postponed into the scored seasons would teach the model about their future.
+            training = training.where(F.col("race_day") < measured["first_scored_day"])
+
+        if training.isEmpty():
+            logger.warning("There is nothing to learn from, so every %s is the typical one", outcome.estimate)
+            scored = held_out.withColumn(outcome.estimate, F.lit(outcome.typical_rate))
+        else:
+            train(training, outcome, f"{folder}/model")
+            scored = score(held_out, outcome, f"{folder}/model")
+        predictions = write_table(scored.drop("race_day", "inputs"), f"{folder}/predictions")
+
+    report = write_table(quality(predictions, outcome, measured["training_rate"]), f"{folder}/quality")
+    logger.info("Quality of %s after %d: %s", outcome.estimate, last_training_year, report.first().asDict())
     return predictions

@@ -24,9 +24,8 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     """
     sizes = memberships.groupBy("clique").agg(F.count("*").alias("size"))
     largest = F.max(F.struct("size", F.col("clique").alias("home")))
-    homes = materialize(
-        join_groups(memberships, sizes, ["clique"]).groupBy("node").agg(largest.alias("largest")).select("node", "largest.*")
-    )
+    per_node = join_groups(memberships, sizes, ["clique"]).groupBy("node").agg(largest.alias("largest"))
+    homes = materialize(per_node.select("node", "largest.*"))
     fellows = memberships.withColumnRenamed("node", "neighbour")
     met_elsewhere = (
         memberships.join(homes, "node")
@@ -49,7 +48,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     hubs = memberships.groupBy("clique").agg(F.min("node").alias("hub"))
     spokes = join_groups(memberships, hubs, ["clique"]).where(F.col("node") != F.col("hub"))
-    both_ways = F.array(F.struct("node", F.col("hub").alias("to")), F.struct(F.col("hub").alias("node"), F.col("node").alias("to")))
+    both_ways = F.expr("array(struct(node, hub AS to), struct(hub AS node, node AS to))")
 
     with Workspace(memberships.sparkSession, "components") as work:
         links, remaining = work.save_and_count(spokes.select(F.inline(both_ways)).distinct())
@@ -75,7 +74,8 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), name)
 
     lowest = links.groupBy("node").agg(F.min_by("to", draw("to")).alias("to"))
-    return lowest.select("node", F.when(draw("to") < draw("node"), F.col("to")).otherwise(F.col("node")).alias("target"))
+    target = F.when(draw("to") < draw("node"), F.col("to")).otherwise(F.col("node"))
+    return lowest.select("node", target.alias("target"))
 
 
 def _contracted(links: DataFrame, move: DataFrame) -> DataFrame:

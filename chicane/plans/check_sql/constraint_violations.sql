@@ -9,7 +9,8 @@ counts AS (
            CASE WHEN ordinal = 1 THEN count(value) - count(DISTINCT value) END AS "unique",
            count(*) FILTER (value IS NULL AND (
                ordinal = 1
-               OR column_name IN ('forename', 'surname', 'status', 'year', 'round', 'raceid', 'driverid', 'constructorid')
+               OR column_name IN ('forename', 'surname', 'status', 'year', 'round')
+               OR column_name IN ('raceid', 'driverid', 'constructorid')
                OR column_name = 'name' AND table_name <> 'races'
            )) AS not_null,
            count(*) FILTER (value IS NOT NULL AND CASE

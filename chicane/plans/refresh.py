@@ -75,7 +75,8 @@ class Refresh:
                 "csv_extract": read_csv_extract(self._spark, self.csv_extract_path),
             },
         }
-        return union_all(row_counts(tables).select(F.lit(layer).alias("layer"), "*") for layer, tables in layers.items())
+        counts = (row_counts(tables).select(F.lit(layer).alias("layer"), "*") for layer, tables in layers.items())
+        return union_all(counts)
 
     def _write_features(self, star: StoredStar) -> None:
         write_feature_store(star, self.features_path)

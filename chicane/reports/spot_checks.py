@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chicane.operators.selection import first_per_group, head, where_between
-from chicane.warehouse.schema import DRIVER, RACE
+from chicane.operators.selection import first_per_group, head, tail, where_between, where_equal
+from chicane.warehouse.schema import CONSTRUCTOR, DRIVER, RACE
 from chicane.warehouse.star import Star
 
 
 def season_calendar(star: Star, first_year: int | None = None) -> DataFrame:
     """Each season's number of distinct rounds and its last race date, with or without results."""
     races = where_between(star.dimension(RACE), "year", low=first_year)
-    return races.groupBy("year").agg(F.count_distinct("round").alias("races_count"), F.max("race_date").alias("last_race"))
+    return races.groupBy("year").agg(
+        F.count_distinct("round").alias("races_count"), F.max("race_date").alias("last_race")
+    )
 
 
 def season_standings(star: Star) -> DataFrame:
@@ -38,3 +40,11 @@ def driver_first_results(star: Star, surname: str, count: int = 10) -> DataFrame
     return numbered.select((F.col("pos") + 1).alias("place"), "col.*").select(
         "place", "result_id", "forename", "surname", "year", "race_name", "position", F.col("points").cast("double")
     )
+
+
+def latest_results(star: Star, count: int = 10, team: str | None = None) -> DataFrame:
+    """The last results by season and round, of one team name or of all, to see that a load is up to date."""
+    results = where_equal(star.results(RACE, DRIVER, CONSTRUCTOR), constructor_name=team).select(
+        "result_id", "year", "round", "driver_name", "constructor_name", "position", F.col("points").cast("double")
+    )
+    return tail(results, count, "year", "round", "result_id")

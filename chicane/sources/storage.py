@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -61,17 +61,18 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir.rstrip('/')}/{name}" if output_dir else scratch_path(spark, name)
 
 
+def schema_of(types: Mapping[str, str]) -> str:
+    """Column names and types as schema text."""
+    return ", ".join(f"{name} {dtype}" for name, dtype in types.items())
+
+
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
     """Read Parquet under a known schema, which spares Spark a job to infer it."""
     return spark.read.schema(schema).parquet(*paths)
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(_as_struct(schema)).alias("row")).select("row.*")
-
-
-def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -82,13 +83,13 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return stored.select(frame.columns) if partition_by else stored
 
 
-def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, for use in several places.
 
     The copy survives the loss of any executor, and later steps see its true size and read only
     the columns they need.
     """
-    return write_table(frame, scratch_path(frame.sparkSession, "step"), partition_by)
+    return write_table(frame, scratch_path(frame.sparkSession, "step"))
 
 
 class Workspace:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chicane.incremental.revisions import RevisedResults
 from chicane.sources.publishing import UpsertTable
-from chicane.sources.storage import Workspace
+from chicane.sources.storage import Workspace, schema_of
 from chicane.streaming.runner import first_arrivals, keep_current, run_batches
 from chicane.warehouse.schema import CONSTRUCTOR, DRIVER, RACE, to_points
 from chicane.warehouse.star import Star
@@ -15,8 +15,13 @@ from chicane.warehouse.star import Star
 LATE_AFTER_SECONDS = 3600
 
 _TEAM_SEASON = ["constructor_id", "year"]
-_TOTAL_TYPES = {"entries_before": "bigint", "points_before": "decimal(28,2)", "entries": "bigint", "points": "decimal(28,2)"}
-_STANDINGS_SCHEMA = "constructor_id bigint, year int, " + ", ".join(map(" ".join, _TOTAL_TYPES.items()))
+_TOTAL_TYPES = {
+    "entries_before": "bigint",
+    "points_before": "decimal(28,2)",
+    "entries": "bigint",
+    "points": "decimal(28,2)",
+}
+_STANDINGS_SCHEMA = schema_of({"constructor_id": "bigint", "year": "int"} | _TOTAL_TYPES)
 
 
 def _contributions(versions: DataFrame, star: Star) -> DataFrame:
@@ -42,13 +47,15 @@ def revised_standings(feed: DataFrame, results: DataFrame, star: Star, folder: s
     if standings.last_batch() < 0:
         stored.start(results)
         unrevised = _contributions(stored.versions.read().withColumn("sign", F.lit(1)), star)
-        standings.replace(_summed(unrevised.withColumns({"entries_before": F.col("entries"), "points_before": F.col("points")})))
+        before = {"entries_before": F.col("entries"), "points_before": F.col("points")}
+        standings.replace(_summed(unrevised.withColumns(before)))
 
     def store(revisions: DataFrame, batch: int) -> None:
         with Workspace(star.spark, "batch") as work:
             changes = work.save(stored.changes(revisions))
             taken_back = changes.select("old.*", F.lit(-1).alias("sign"))
-            moves = work.save(_contributions(changes.select("new.*", F.lit(1).alias("sign")).unionByName(taken_back), star))
+            added = changes.select("new.*", F.lit(1).alias("sign"))
+            moves = work.save(_contributions(taken_back.unionByName(added), star))
             current = standings.read(matching=moves.select(_TEAM_SEASON).distinct())
             # The standings go first. If the job stops between the two, the replay finds the results
             # unchanged, works out the same changes, and skips the standings.
@@ -63,7 +70,8 @@ def revised_standings(feed: DataFrame, results: DataFrame, star: Star, folder: s
 def revision_days(feed: DataFrame, folder: str) -> DataFrame:
     """Keep the feed's volume, removals and delivery delays per day of issue. A late one updates its own day."""
     delay = (F.col("received_at") - F.col("issued_at")).cast("decimal(19,6)")
-    revisions = feed.select("revisionid", F.col("issued_at").cast("date").alias("issue_day"), "deleted", delay.alias("delay"))
+    day = F.col("issued_at").cast("date")
+    revisions = feed.select("revisionid", day.alias("issue_day"), "deleted", delay.alias("delay"))
     days = first_arrivals(revisions, ["revisionid"]).groupBy("issue_day").agg(
         F.count("*").alias("revisions"),
         F.count_if("deleted").alias("removals"),

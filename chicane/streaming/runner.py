@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from chicane.session import left_unset, overridden
+from chicane.session import is_local, left_unset, overridden
 from chicane.sources.publishing import UpsertTable
 from chicane.sources.storage import read_table
 
@@ -43,8 +43,12 @@ def first_arrivals(feed: DataFrame, identity: Sequence[str]) -> DataFrame:
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     interval = spark.conf.get(INTERVAL_SETTING, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition opens its own state stores, and Spark's default of 200 is meant for a cluster.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings when it starts.
-    with overridden(spark, left_unset(spark, STATE_DEFAULTS)):
+    with overridden(spark, left_unset(spark, defaults)):
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chicane.functions.lap_time import lap_time_ms
 from chicane.functions.text import clean_number, clean_text, to_date, to_decimal, to_integer
 from chicane.session import built_once
+from chicane.sources.storage import schema_of
 
 POINTS_TYPE = "decimal(6,2)"
 SPEED_TYPE = "decimal(8,3)"
@@ -88,7 +89,7 @@ class Table:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{name} {dtype}" for name, dtype in self.types.items())
+        return schema_of(self.types)
 
     def natural_ids(self) -> list[Column]:
         """The raw row's own id and its links' ids, under their warehouse names."""

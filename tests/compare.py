@@ -25,6 +25,10 @@ def expected_rows(data_dir: str, name: str) -> list[dict]:
     return expected_table(data_dir, name).to_pylist()
 
 
+def contents(frame: DataFrame) -> list[tuple]:
+    return sorted(map(tuple, frame.collect()))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     # Floating columns sort last, so that rounding noise can't reorder rows that differ elsewhere.
     names = sorted(table.column_names, key=lambda name: (pa.types.is_floating(table[name].type), name))

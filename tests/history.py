@@ -130,7 +130,8 @@ def awkward_history(seed: int = 5) -> dict[str, list[dict]]:
 
     def result_texts() -> dict:
         numbers = {name: dirty(_INTEGERS) for name in ("number", "position", "milliseconds", "fastestlap", "rank")}
-        return numbers | {"time": dirty(["+1.5", "t" * 51]), "fastestlaptime": lap_time(), "fastestlapspeed": dirty(_SPEEDS)}
+        others = {"time": dirty(["+1.5", "t" * 51]), "fastestlaptime": lap_time(), "fastestlapspeed": dirty(_SPEEDS)}
+        return numbers | others
 
     def revised(revision_id: int) -> dict:
         issued = datetime(2023, 3, 25) + timedelta(hours=rng.randint(0, 60), microseconds=pick([0, 0, 1]))
@@ -147,30 +148,36 @@ def awkward_history(seed: int = 5) -> dict[str, list[dict]]:
     return {
         "results": with_copies(results),
         "qualifying": with_copies([
-            {"qualifyid": n, "position": mostly(rng.randint(1, 8), None)} | entry() | {q: lap_time() for q in ("q1", "q2", "q3")}
+            {"qualifyid": n, "position": mostly(rng.randint(1, 8), None)}
+            | entry()
+            | {session: lap_time() for session in ("q1", "q2", "q3")}
             for n in range(200)
         ]),
         "sprint_results": with_copies([{"sprintid": n, "position": dirty(_INTEGERS)} | outcome() for n in range(60)]),
         "lap_times": with_copies([
-            {"raceid": race, "driverid": driver, "lap": lap, "position": mostly(rng.randint(1, 6), None), "time": lap_time()}
+            {"raceid": race, "driverid": driver, "lap": lap}
+            | {"position": mostly(rng.randint(1, 6), None), "time": lap_time()}
             for (race, driver), laps in lap_counts.items()
             for lap in range(1, laps + 1)
             if rng.random() < 0.9
         ]),
         "pit_stops": with_copies([
-            {"raceid": race, "driverid": driver, "stop": stop, "lap": mostly(rng.randint(1, laps), None), "duration": lap_time()}
+            {"raceid": race, "driverid": driver, "stop": stop}
+            | {"lap": mostly(rng.randint(1, laps), None), "duration": lap_time()}
             for (race, driver), laps in lap_counts.items()
             for stop in range(1, rng.randint(1, laps // 2))
         ]),
         "result_revisions": with_copies([revised(n) for n in range(150)]),
         "drivers": [
-            {"driverid": n, "forename": pick(["Ada", "Bo"]), "surname": _NAMES[index % len(_NAMES)], "dob": dirty(_DATES)}
+            {"driverid": n, "forename": pick(["Ada", "Bo"]), "surname": _NAMES[index % len(_NAMES)]}
+            | {"dob": dirty(_DATES)}
             | {"code": dirty(["ABC", "\U0001d4b5" * 10, "c" * 11]), "nationality": dirty(["Northern", " Southern"])}
             | ({"forename": "Guest", "surname": "Entrant"} if n == 120 else {})
             for index, n in enumerate(drivers)
         ],
         "constructors": [
-            {"constructorid": n, "name": pick(["Works", "works", "Blue, Inc.", "n" * 151]), "nationality": dirty(["Northern"])}
+            {"constructorid": n, "name": pick(["Works", "works", "Blue, Inc.", "n" * 151])}
+            | {"nationality": dirty(["Northern"])}
             for n in teams
         ],
         "circuits": [

@@ -51,7 +51,8 @@ def test_lap_times(spark):
         "0.0005": 0, "0.0015": 2, "2147483.647": 2**31 - 1,
     }
     unreadable = [
-        None, "", "\\N", "1:34:50.616", "1.5:10", "1:", ":30", "1d", "nan", "inf", "+1 Lap", "1 2", "2147483.648", "1e999",
+        None, "", "\\N", "1:34:50.616", "1.5:10", "1:", ":30", "1d",
+        "nan", "inf", "+1 Lap", "1 2", "2147483.648", "1e999",
     ]
     assert_maps(spark, lap_time_ms, readable | dict.fromkeys(unreadable))
     assert_maps(spark, timed_ms, {"0.001": 1, "0": None, "-1": None, "x": None})
@@ -69,7 +70,7 @@ def test_both_status_taxonomies(spark):
         "107% Rule": "Other", "finished": "Mechanical", "+1 lap": "Mechanical", "Lap counter": "Mechanical",
         "Accident ": "Mechanical", None: "Mechanical",
     }
-    merged = {status: name if name in ("Finished", "Accident") else "Mechanical/Other" for status, name in classes.items()}
+    merged = classes | {status: "Mechanical/Other" for status in classes if classes[status] in ("Mechanical", "Other")}
     assert_maps(spark, status_class, classes)
     assert_maps(spark, dashboard_status_class, merged)
 

@@ -16,7 +16,8 @@ def test_delivering_again_appends_nothing(spark, awkward_dir, tmp_path):
     jobs.season_append(spark, awkward_dir, str(tmp_path))
     facts = GrowingFacts(spark, f"{tmp_path}/appended_results")
     facts.append(read_raw(spark, awkward_dir, "results"), key_maps(spark, awkward_dir, RESULTS.links), load_no=3)
-    assert_same_rows(jobs.season_append(spark, awkward_dir, str(tmp_path)), expected_table(awkward_dir, "season_append"))
+    rerun = jobs.season_append(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(rerun, expected_table(awkward_dir, "season_append"))
     all_at_once = expected_table(awkward_dir, "fact_race_results").drop_columns("result_key")
     assert_same_rows(facts.read().drop("result_key", "load_no"), all_at_once)
 
@@ -31,15 +32,20 @@ def test_revisions_merge_in_any_order_and_more_than_once(spark, awkward_dir, tmp
 
 
 def test_results_can_be_restated_as_of_any_moment(spark, tmp_path):
-    feed = [revision(1, 1, hour=1, points=8.0), revision(2, 1, hour=1, points=6.0), revision(3, 1, hour=2, deleted=True)]
-    folder = write_history(tmp_path, results=[result(1, points=10.0)], result_revisions=[*feed, revision(4, 1, hour=3, points=9.0)])
+    feed = [
+        revision(1, 1, hour=1, points=8.0),
+        revision(2, 1, hour=1, points=6.0),
+        revision(3, 1, hour=2, deleted=True),
+        revision(4, 1, hour=3, points=9.0),
+    ]
+    folder = write_history(tmp_path, results=[result(1, points=10.0)], result_revisions=feed)
     history = jobs.result_history(spark, folder)
-    standing = [[row.points for row in results_as_of(history, f"2023-06-01 0{hour}:00:00").collect()] for hour in range(4)]
-    assert standing == [[10], [6], [], [9]]
+    hourly = [results_as_of(history, f"2023-06-01 0{hour}:00:00").collect() for hour in range(4)]
+    assert [[row.points for row in rows] for rows in hourly] == [[10], [6], [], [9]]
 
 
 def test_a_refresh_rewrites_only_the_seasons_that_it_touches(spark, tmp_path):
-    results = [result(n, round_no=n, driverid=driver, points=float(n)) for n, driver in enumerate([1, 1, 2, 3, 4], start=1)]
+    results = [result(n, round_no=n, driverid=driver, points=float(n)) for n, driver in enumerate([1, 1, 2, 3, 4], 1)]
     feed = [revision(1, 1, hour=0, driverid=2, points=9.0), revision(2, 4, hour=0, deleted=True)]
     folder = write_history(tmp_path / "raw", results=results, result_revisions=feed)
     table = SeasonFeatureTable(RawStar(spark, folder), f"{tmp_path}/features")

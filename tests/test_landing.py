@@ -124,7 +124,9 @@ def kind_of(cells):
         return "empty"
     if all(number(cell, r"\d+", int, 64) is not None for cell in present):
         return "integer"
-    return "double" if all(number(cell, r"(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", float) is not None for cell in present) else "text"
+    if all(number(cell, r"(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", float) is not None for cell in present):
+        return "double"
+    return "text"
 
 
 def test_column_types_before_and_after_cleaning(spark, files, landing_dir):

@@ -15,7 +15,7 @@ from chicane.features.pre_race import dated_results, pre_race_features
 from chicane.models import jobs, prediction
 from chicane.models.clusters import MEASURES
 from chicane.warehouse.star import open_star
-from tests.compare import assert_same_rows, expected_rows
+from tests.compare import assert_same_rows, contents, expected_rows
 from tests.history import result, write_history
 
 
@@ -35,7 +35,7 @@ def test_podium_chances_beat_the_base_rate(spark, medium_dir, tmp_path):
     assert scored.probability.between(0, 1).all()
 
     base_rate = np.mean([on_podium(row) for row in results if row["year"] <= 2022])
-    error, baseline = ((scored.probability - scored.is_podium) ** 2).mean(), ((base_rate - scored.is_podium) ** 2).mean()
+    error, baseline = (((estimate - scored.is_podium) ** 2).mean() for estimate in (scored.probability, base_rate))
     assert error <= 0.85 * baseline
     reported = spark.read.parquet(f"{tmp_path}/podium/quality").first()
     assert (reported.squared_error, reported.baseline_error) == pytest.approx((error, baseline))
@@ -43,7 +43,8 @@ def test_podium_chances_beat_the_base_rate(spark, medium_dir, tmp_path):
 
 def test_retirement_risk_ranks_starters_and_is_calibrated(spark, medium_dir, tmp_path):
     scored = jobs.dnf_risk_prediction(spark, medium_dir, str(tmp_path)).toPandas()
-    held_out = [(row["result_id"], int(row["status_category"] != "Finished")) for row in dated(medium_dir) if row["year"] > 2022]
+    later = [row for row in dated(medium_dir) if row["year"] > 2022]
+    held_out = [(row["result_id"], int(row["status_category"] != "Finished")) for row in later]
     assert sorted(zip(scored.result_id, scored.is_dnf)) == sorted(held_out)
 
     retired = scored.is_dnf.sum()
@@ -53,12 +54,19 @@ def test_retirement_risk_ranks_starters_and_is_calibrated(spark, medium_dir, tmp
     assert spark.read.parquet(f"{tmp_path}/dnf_risk/quality").first().area_under_roc == pytest.approx(area, abs=0.005)
 
 
+def test_predictions_without_much_to_learn_from(spark, tmp_path):
+    no_past = write_history(tmp_path / "none", results=[result(1)])
+    assert contents(jobs.podium_prediction(spark, no_past)) == [(1, 2023, 1, prediction.PODIUM.typical_rate)]
+    no_retirements = write_history(tmp_path / "one", results=[result(1, year=2022), result(2, grid=None)])
+    assert contents(jobs.dnf_risk_prediction(spark, no_retirements)) == [(2, 2023, 0, 0.0)]
+
+
 def test_nothing_from_race_day_or_later_reaches_the_inputs(spark, awkward_dir):
     results = dated_results(open_star(spark, awkward_dir))
     day = F.unix_date(F.lit(date(2023, 5, 3)))
     later = F.col("race_day") >= day
-    other_outcomes = {"finished": 1 - F.col("finished"), "failed": F.lit(1), "position_order": F.lit(1), "points": F.lit(99.0)}
-    changed = results.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in other_outcomes.items()})
+    altered = {"finished": 1 - F.col("finished"), "failed": 1, "position_order": 1, "points": 99.0}
+    changed = results.withColumns({name: F.when(later, new).otherwise(F.col(name)) for name, new in altered.items()})
     up_to_the_day = results.where(F.col("race_day") <= day).select("result_id")
     assert not results.where(F.col("race_day") == day).isEmpty()
 
@@ -86,8 +94,9 @@ def test_effects_are_close_to_the_exact_ridge_solution(spark, medium_dir):
         target[both] += row["position_order"] - mean
     exact = np.linalg.solve(matrix, target)
 
-    found = sorted(map(tuple, jobs.driver_car_effects(spark, medium_dir).collect()))
-    assert found == [(*member, finishes[member], pytest.approx(exact[index[member]], abs=0.01)) for member in sorted(index)]
+    found = contents(jobs.driver_car_effects(spark, medium_dir))
+    assert [row[:3] for row in found] == [(*member, finishes[member]) for member in sorted(index)]
+    assert [row[3] for row in found] == pytest.approx([exact[index[member]] for member in sorted(index)], abs=0.01)
 
 
 def test_clusters_are_tight_and_their_centres_are_written(spark, medium_dir, tmp_path):
@@ -128,17 +137,20 @@ def test_distinct_drivers_are_estimated_from_the_stored_sketches(spark, medium_d
         drivers = {driver for year in range(first, last + 1) for driver in entrants.get((country, year), [])}
         return pytest.approx(len(drivers), rel=0.05, abs=2)
 
-    found = {tuple(row[:2]): tuple(row[2:]) for row in analysis.approx_distinct_drivers(spark, medium_dir, str(tmp_path)).collect()}
+    estimates = analysis.approx_distinct_drivers(spark, medium_dir, str(tmp_path)).collect()
+    found = {tuple(row[:2]): tuple(row[2:]) for row in estimates}
     assert found == {
         (country, year): (len(entries), about(country, year, year), about(country, 2000, year))
         for (country, year), entries in entrants.items()
     }
-    for country, estimate in distinct_drivers_between(spark.read.parquet(f"{tmp_path}/driver_sketches"), 2015, 2018).collect():
+    sketches = spark.read.parquet(f"{tmp_path}/driver_sketches")
+    for country, estimate in distinct_drivers_between(sketches, 2015, 2018).collect():
         assert estimate == about(country, 2015, 2018)
 
 
 def test_lap_time_quantiles_are_within_half_a_percent_in_rank(spark, medium_dir):
-    races = {race["raceid"]: (race["circuitid"], race["year"]) for race in pq.read_table(f"{medium_dir}/races.parquet").to_pylist()}
+    calendar = pq.read_table(f"{medium_dir}/races.parquet").to_pylist()
+    races = {race["raceid"]: (race["circuitid"], race["year"]) for race in calendar}
     seasons = defaultdict(list)
     for lap in expected_rows(medium_dir, "distinct_laps"):
         if lap["ms"] and lap["race_id"] in races:

@@ -8,7 +8,7 @@ import pytest
 
 from chicane.analysis import jobs
 from chicane.operators.graph import connected_components, nearest_sources, neighbour_counts
-from tests.compare import expected_rows
+from tests.compare import contents, expected_rows
 from tests.history import result, write_history
 
 
@@ -32,17 +32,19 @@ def search(links, sources):
     found, level = {}, {source: (0, source) for source in sources}
     while level:
         found |= level
-        steps = sorted(((hops + 1, source), to) for node, (hops, source) in level.items() for to in links[node] - found.keys())
-        level = {to: route for route, to in reversed(steps)}
+        steps = [((hops + 1, source), to) for node, (hops, source) in level.items() for to in links[node]]
+        level = {to: route for route, to in sorted(steps, reverse=True) if to not in found}
     return found
 
 
 def teammate_links(results):
-    return links_of([row["driver_id"] for row in team] for team in grouped(results, "race_id", "constructor_id").values())
+    teams = grouped(results, "race_id", "constructor_id").values()
+    return links_of([row["driver_id"] for row in team] for team in teams)
 
 
 def memberships(spark, cliques):
-    return spark.createDataFrame([(n, node) for n, clique in enumerate(cliques) for node in clique], "clique bigint, node bigint")
+    rows = [(n, node) for n, clique in enumerate(cliques) for node in clique]
+    return spark.createDataFrame(rows, "clique bigint, node bigint")
 
 
 def test_components_of_a_long_chain_a_large_clique_and_a_loner(spark):
@@ -51,20 +53,21 @@ def test_components_of_a_long_chain_a_large_clique_and_a_loner(spark):
     network = memberships(spark, cliques)
     expected = {node: (min(group), len(group)) for group in (chain, [*range(-5, 300), 400], [700]) for node in group}
     assert {row.node: (row.component, row.size) for row in connected_components(network).collect()} == expected
-    assert dict(neighbour_counts(network).collect()) == {node: len(others) for node, others in links_of(cliques).items()}
+    neighbours = {node: len(others) for node, others in links_of(cliques).items()}
+    assert dict(neighbour_counts(network).collect()) == neighbours
 
 
 def test_the_least_of_equally_near_sources_wins(spark):
     cliques = [(9, 1), (1, 2), (2, 3), (3, 4), (2, 5, 6), (6, 7), (7, 8), (20, 21)]
     found = nearest_sources(memberships(spark, cliques), spark.createDataFrame([(9,), (4,), (4,)], "node bigint"))
-    assert sorted((row.node, (row.hops, row.source)) for row in found.collect()) == sorted(search(links_of(cliques), [9, 4]).items())
+    assert contents(found) == sorted((node, *route) for node, route in search(links_of(cliques), [9, 4]).items())
 
 
 def test_teammate_components(spark, small_dir):
     links = teammate_links(expected_rows(small_dir, "described_results"))
     reach = {driver: search(links, [driver]) for driver in links}
     expected = sorted((driver, len(links[driver]), min(reach[driver]), len(reach[driver])) for driver in links)
-    assert sorted(map(tuple, jobs.teammate_network_components(spark, small_dir).collect())) == expected
+    assert contents(jobs.teammate_network_components(spark, small_dir)) == expected
 
 
 def test_teammate_separation_with_crowded_lineups(spark, awkward_dir, tight_limits):
@@ -75,14 +78,14 @@ def test_teammate_separation_with_crowded_lineups(spark, awkward_dir, tight_limi
     links = teammate_links(results)
     found = search(links, [min(season, key=lambda driver: (-season[driver], driver)) for season in totals.values()])
     expected = sorted((driver, *found.get(driver, (None, None))) for driver in links)
-    assert sorted(map(tuple, jobs.teammate_separation(spark, awkward_dir).collect())) == expected
+    assert contents(jobs.teammate_separation(spark, awkward_dir)) == expected
 
 
 def test_drivers_without_teammates_or_rivals(spark, tmp_path):
     folder = write_history(tmp_path, results=[result(1, points=5.0), result(2), result(3, round_no=2, driverid=2)])
-    assert sorted(map(tuple, jobs.teammate_separation(spark, folder).collect())) == [(1, 0, 1), (2, None, None)]
-    assert sorted(map(tuple, jobs.teammate_network_components(spark, folder).collect())) == [(1, 0, 1, 1), (2, 0, 2, 1)]
-    assert sorted(map(tuple, jobs.teammate_strength_rating(spark, folder).collect())) == [(1, 0, 0, 1.0), (2, 0, 0, 1.0)]
+    assert contents(jobs.teammate_separation(spark, folder)) == [(1, 0, 1), (2, None, None)]
+    assert contents(jobs.teammate_network_components(spark, folder)) == [(1, 0, 1, 1), (2, 0, 2, 1)]
+    assert contents(jobs.teammate_strength_rating(spark, folder)) == [(1, 0, 0, 1.0), (2, 0, 0, 1.0)]
     assert jobs.driver_elo_ratings(spark, folder).isEmpty()
 
 
@@ -105,8 +108,8 @@ def test_teammate_strength(spark, awkward_dir):
                 shares[driver] += times / (strength[duel[0]] + strength[duel[1]])
         strength = {driver: (wins[driver] + 1) / share for driver, share in shares.items()}
 
-    expected = [(driver, fought[driver], wins[driver], pytest.approx(strength[driver], rel=1e-10)) for driver in sorted(strength)]
-    assert sorted(map(tuple, jobs.teammate_strength_rating(spark, awkward_dir).collect())) == expected
+    expected = [(n, fought[n], wins[n], pytest.approx(strength[n], rel=1e-10)) for n in sorted(strength)]
+    assert contents(jobs.teammate_strength_rating(spark, awkward_dir)) == expected
 
 
 def plain_elo(results):
@@ -131,5 +134,6 @@ def plain_elo(results):
 def test_elo_ratings(spark, awkward_dir, request, split):
     if split:
         request.getfixturevalue("tight_limits")
-    expected = [pytest.approx(row, rel=0, abs=1e-9) for row in plain_elo(expected_rows(awkward_dir, "described_results"))]
-    assert sorted(map(tuple, jobs.driver_elo_ratings(spark, awkward_dir).collect())) == expected
+    results = expected_rows(awkward_dir, "described_results")
+    expected = [pytest.approx(row, rel=0, abs=1e-9) for row in plain_elo(results)]
+    assert contents(jobs.driver_elo_ratings(spark, awkward_dir)) == expected

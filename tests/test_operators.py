@@ -43,7 +43,12 @@ def test_running_measures_carry_over_blocks(spark, tight_limits, spacing):
         "name string, day int, position int, tie int, value int",
     )
     value = F.col("value")
-    measures = {"total": Total(value), "mean": TrailingMean(value, 4), "own": TrailingMean(value, 1), "last": Previous(value)}
+    measures = {
+        "total": Total(value),
+        "mean": TrailingMean(value, 4),
+        "own": TrailingMean(value, 1),
+        "last": Previous(value),
+    }
     whole = Window.partitionBy("name").orderBy(F.asc_nulls_last("day"), "position", F.asc_nulls_last("tie"))
     plain = {
         "total": F.sum(value).over(whole),
@@ -51,7 +56,8 @@ def test_running_measures_carry_over_blocks(spark, tight_limits, spacing):
         "own": value.cast("double"),
         "last": F.lag(value).over(whole),
     }
-    assert_same_rows(with_running(rows, Ordering(["name"], ["day"], "position", ["tie"]), measures), rows.withColumns(plain))
+    ordering = Ordering(["name"], ["day"], "position", ["tie"])
+    assert_same_rows(with_running(rows, ordering, measures), rows.withColumns(plain))
 
 
 @pytest.mark.parametrize("include_own", [False, True])
@@ -83,7 +89,10 @@ def test_only_groups_over_the_limit_are_split_off(spark):
 
 def test_partners_in_small_and_crowded_groups(spark, tight_limits):
     rng = random.Random(3)
-    rows = [(rng.choice([0, rng.randint(1, 30)]), rng.choice([0, rng.randint(1, 25)]), rng.choice([None, 1, 2])) for _ in range(160)]
+    rows = [
+        (rng.choice([0, rng.randint(1, 30)]), rng.choice([0, rng.randint(1, 25)]), rng.choice([None, 1, 2]))
+        for _ in range(160)
+    ]
     frame = spark.createDataFrame(rows, "team int, member int, value int")
     pairs = with_partners(frame, ["team"], "member", {"member": "partner", "value": "partner_value"})
     expected = Counter(own + other[1:] for own in rows for other in rows if own[0] == other[0] and own[1] != other[1])
@@ -102,13 +111,14 @@ def test_ranks(spark, options, ranks):
     scores = [25, 18, 18, 10, None]
     rows = spark.createDataFrame([(None, score) for score in scores], "year int, score int")
     ranked = with_ranks(rows, ["year"], {"place": "score"}, **options)
-    assert Counter((row.score, row.place) for row in ranked.collect()) == Counter((score, ranks[score]) for score in scores)
+    assert Counter(ranked.select("score", "place").collect()) == Counter((score, ranks[score]) for score in scores)
 
 
 def test_quantiles_are_exact(spark):
     rng = random.Random(4)
     groups = {size: [rng.randint(-5, 5) for _ in range(size)] for size in (1, 2, 3, 4, 7, 500)}
-    rows = spark.createDataFrame([(size, n) for size, values in groups.items() for n in [*values, None]], "size int, n int")
+    with_nulls = [(size, n) for size, values in groups.items() for n in [*values, None]]
+    rows = spark.createDataFrame(with_nulls, "size int, n int")
     shares = [0.0, 0.25, 0.5, 0.75, 1.0]
     found = histogram(rows, ["size"], "n").groupBy("size").agg(F.array(*(quantile("n", share) for share in shares)))
     assert dict(found.collect()) == {size: list(np.quantile(values, shares)) for size, values in groups.items()}

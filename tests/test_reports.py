@@ -29,11 +29,13 @@ def form(spark, scores, window):
 
 
 def test_form_never_looks_ahead(spark):
-    assert form(spark, [(date(2023, month, 1), month * 10) for month in range(1, 6)], window=3) == [10, 15, 20, 30, 40]
+    scores = [(date(2023, month, 1), month * 10) for month in range(1, 6)]
+    assert form(spark, scores, window=3) == [10, 15, 20, 30, 40]
 
 
 def test_form_starts_afresh_each_season(spark):
-    assert form(spark, [(date(2022, 11, 1), 100), (date(2023, 1, 1), 10), (date(2023, 2, 1), 20)], window=5) == [100, 10, 15]
+    scores = [(date(2022, 11, 1), 100), (date(2023, 1, 1), 10), (date(2023, 2, 1), 20)]
+    assert form(spark, scores, window=5) == [100, 10, 15]
 
 
 def test_reports_and_dashboards_count_failures_differently(spark, tmp_path):
@@ -46,16 +48,16 @@ def test_reports_and_dashboards_count_failures_differently(spark, tmp_path):
 
 
 def test_reports_and_features_round_differently(spark, tmp_path):
-    folder = write_history(tmp_path, results=[result(n, round_no=n, statusid=ENGINE if n > 1 else FINISHED) for n in range(1, 17)])
+    failures = [result(n, round_no=n, statusid=ENGINE) for n in range(2, 17)]
+    folder = write_history(tmp_path, results=[result(1), *failures])
     assert reports.constructor_reliability(spark, folder).first().finish_rate_pct == 6.3
     assert values(features.reliability_to_date(spark, folder), "reliability_rate")[-1] == 6.2
 
 
 def test_each_metric_treats_a_pit_lane_start_in_its_own_way(spark, tmp_path):
     starts = [(5, 3), (0, 10), (2, 6), (3, 4), (3, 4)]
-    folder = write_history(
-        tmp_path, results=[result(n, round_no=n, grid=grid, positionorder=finish) for n, (grid, finish) in enumerate(starts, 1)]
-    )
+    results = [result(n, round_no=n, grid=grid, positionorder=finish) for n, (grid, finish) in enumerate(starts, 1)]
+    folder = write_history(tmp_path, results=results)
     running = features.grid_delta_running_avg(spark, folder)
     assert values(running, "grid_delta") == [2, -10, -4, -1, -1]
     assert values(running, "grid_delta_running_avg") == [2, None, -1, -1, -1]
@@ -65,7 +67,8 @@ def test_each_metric_treats_a_pit_lane_start_in_its_own_way(spark, tmp_path):
 
 
 def test_two_results_in_one_race_share_a_total_but_not_a_form(spark, tmp_path):
-    folder = write_history(tmp_path, results=[result(1, points=4.0), result(2, points=3.0), result(3, round_no=2, points=8.0)])
+    results = [result(1, points=4.0), result(2, points=3.0), result(3, round_no=2, points=8.0)]
+    folder = write_history(tmp_path, results=results)
     assert values(reports.championship_progression(spark, folder), "cumulative_points") == [7, 7, 15]
     assert values(features.rolling_form_index(spark, folder), "rolling_form_index") == [4, 3.5, 5]
 
@@ -74,7 +77,8 @@ def test_a_three_car_team_multiplies_feature_rows(spark, tmp_path):
     team = [result(n, driverid=n, positionorder=n * n) for n in (1, 2, 3)]
     folder = write_history(tmp_path, results=[*team, result(4, driverid=4, constructorid=2)])
     assert reports.teammate_pairs(spark, folder).count() == 3
-    deltas = values(features.feature_store(spark, folder), "teammate_finish_delta", ["result_id", "teammate_finish_delta"])
+    delta = "teammate_finish_delta"
+    deltas = values(features.feature_store(spark, folder), delta, order=["result_id", delta])
     assert deltas == [3, 8, -3, 5, -8, -5, None]
 
 
@@ -98,7 +102,8 @@ def test_charts_run_on_a_stored_extract_and_come_sorted(spark, awkward_dir):
     ]:
         column = [row[measure] for row in chart.collect()]
         assert column == sorted(column, reverse=True)
-    assert values(charts.leader_flag(recent, "Guest Entrant").where("is_leader > 0"), "driver_name", "points") == ["Guest Entrant"]
+    highlighted = charts.leader_flag(recent, "Guest Entrant").where("is_leader > 0")
+    assert [row.driver_name for row in highlighted.collect()] == ["Guest Entrant"]
 
 
 @pytest.fixture(scope="module")
@@ -120,16 +125,22 @@ def test_a_surname_is_only_ever_data(spark, views):
 def test_published_reports_are_written_in_order(spark, warehouse_dir, tmp_path):
     publish_reports(published_star(spark, warehouse_dir), str(tmp_path), 2023, "Nobody")
     files = sorted(tmp_path.glob("championship_progression/*.parquet"))
-    order = [(row["round"], row["championship_rank_after_race"]) for path in files for row in pq.read_table(path).to_pylist()]
+    rows = [row for path in files for row in pq.read_table(path).to_pylist()]
+    order = [(row["round"], row["championship_rank_after_race"]) for row in rows]
     assert order and order == sorted(order)
     assert spark.read.parquet(f"{tmp_path}/rolling_form_report").isEmpty()
 
 
 def test_career_summaries_are_matched_only_where_the_driver_is_certain(spark):
-    people = [("Andr\u00e9  Alone", "A"), ("Sam Twin", "A"), ("Sam Twin", "B"), ("Kim Same", "A"), ("Kim Same", "A"), ("No Summary", None)]
-    drivers = spark.createDataFrame(
-        [(n, *person) for n, person in enumerate(people)], "driver_id bigint, driver_name string, driver_nationality string"
-    )
+    people = [
+        (1, "André  Alone", "A"),
+        (2, "Sam Twin", "A"),
+        (3, "Sam Twin", "B"),
+        (4, "Kim Same", "A"),
+        (5, "Kim Same", "A"),
+        (6, "No Summary", None),
+    ]
+    drivers = spark.createDataFrame(people, "driver_id bigint, driver_name string, driver_nationality string")
     summaries = spark.createDataFrame(
         [(" ANDRE ALONE", "Other", 1), ("Sam Twin", "b", 2), ("Kim Same", "A", 3), ("No Driver", "A", 4)],
         "driver_name string, driver_nationality string, wins int",

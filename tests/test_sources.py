@@ -1,27 +1,23 @@
 """Scratch space, published tables and CSV files."""
 
 import csv
+import io
 from pathlib import Path
 
 import pytest
 
 from chicane.ingest import jobs
-from chicane.ingest.landing import describe_files
 from chicane.operators.profiling import clean_nulls
 from chicane.session import overridden
 from chicane.sources import jdbc, storage
-from chicane.sources.csv_files import read_csv, scan_dataset, scan_landing_folder, write_csv
+from chicane.sources.csv_files import read_csv, scan_dataset, write_csv
 from chicane.sources.publishing import AppendTable, Releases, UpsertTable
 from chicane.sources.raw import read_raw
-from tests.compare import assert_same_rows, expected_table
+from tests.compare import assert_same_rows, contents, expected_table
 
 SCHEMA = "id int, name string"
 
 
-def contents(frame):
-    return sorted(map(tuple, frame.collect()))
-
-
 def test_scratch_space_follows_the_checkpoint_setting(spark, tmp_path):
     with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}), storage.Workspace(spark, "test") as work:
@@ -75,7 +71,8 @@ def test_upserts_and_removals_across_compactions(spark, tmp_path):
 
 def test_csv_keeps_every_character(spark, tmp_path):
     names = [
-        None, "NA", "\\N", " padded\t", 'say "hi"', '"', '""', "a,b", "back\\", '\\"', "one\ntwo", "one\r\ntwo", "one\rtwo",
+        None, "NA", "\\N", " padded\t", 'say "hi"', '"', '""', "a,b", "back\\", '\\"',
+        "one\ntwo", "one\r\ntwo", "one\rtwo",
         "end\r", "#hash", "nul\x00l", "\ufeffmark", "\U0001d4b5\u2028", "x" * 100_000,
     ]
     rows = spark.createDataFrame(list(enumerate(names)), SCHEMA)
@@ -83,7 +80,8 @@ def test_csv_keeps_every_character(spark, tmp_path):
     write_csv(rows, f"{tmp_path}/out")
     assert_same_rows(read_csv(spark, SCHEMA, f"{tmp_path}/out"), rows)
 
-    records = [row for path in tmp_path.glob("out/*.csv") for row in csv.DictReader(path.open(newline="", encoding="utf-8"))]
+    texts = [io.StringIO(path.read_bytes().decode(), newline="") for path in tmp_path.glob("out/*.csv")]
+    records = [row for text in texts for row in csv.DictReader(text)]
     assert sorted((int(row["id"]), row["name"] or None) for row in records) == list(enumerate(names))
 
 
@@ -114,9 +112,10 @@ def test_a_csv_export_becomes_processed_tables(spark, download, tmp_path):
     assert contents(read_raw(spark, f"{tmp_path}/processed", "statuses")) == [(1, 'Spun, "off"\n')]
 
 
-def test_a_folder_of_downloads_reads_as_landed_files(spark, download):
-    files = describe_files(scan_landing_folder(spark, str(download.parent)))
-    assert contents(files.drop("file_id", "size_kb")) == [("history", "results.csv", 2, 5), ("history", "status.csv", 1, 2)]
+def test_a_folder_of_downloads_becomes_landed_files(spark, download, tmp_path):
+    jobs.land_downloads(spark, str(download.parent), f"{tmp_path}/raw")
+    files = jobs.ingest_manifest(spark, f"{tmp_path}/raw").drop("file_id", "size_kb")
+    assert contents(files) == [("history", "results.csv", 2, 5), ("history", "status.csv", 1, 2)]
 
 
 def test_the_processed_layer_is_clean_and_stays_so(spark, awkward_dir, tmp_path):

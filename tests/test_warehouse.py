@@ -96,7 +96,8 @@ def test_a_refresh_stops_at_a_failed_stage_and_resumes_there(spark, awkward_dir,
     monkeypatch.setattr(refresh, "clean_tables", fail)
     counts = jobs.end_to_end_refresh(spark, awkward_dir, str(tmp_path), run_id="monday")
     assert_same_rows(counts, expected_table(awkward_dir, "end_to_end_refresh"))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/features/feature_store"), expected_table(awkward_dir, "feature_store"))
+    features = spark.read.parquet(f"{tmp_path}/features/feature_store")
+    assert_same_rows(features, expected_table(awkward_dir, "feature_store"))
 
 
 def test_the_database_copy_changes_no_value_and_can_be_repeated(spark, warehouse_dir):
