@@ -17,10 +17,19 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
+def _body(content: Column) -> Column:
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    return F.coalesce(unmarked, F.lit(""))
+
+
 def csv_records(content: Column) -> Column:
     """The text of each record, header first, without empty lines or a leading byte-order mark."""
-    body = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(_body(content), F.lit(_RECORD), 0)
+
+
+def csv_first_record(content: Column) -> Column:
+    """The first of `csv_records`, or null, without cutting up the rest."""
+    return F.regexp_substr(_body(content), F.lit(_RECORD))
 
 
 def _unquoted(field: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chicane.features.base import classified_results
 from chicane.features.season import DRIVER_SEASON, grid_gain, reliability, rolling_form, with_features
 from chicane.incremental.revisions import revised_versions, winning_versions
+from chicane.operators.combine import join_groups
 from chicane.operators.skew import largest_group_size
 from chicane.sources.publishing import UpsertTable
 from chicane.sources.storage import Workspace
@@ -51,7 +52,7 @@ class SeasonFeatureTable:
             after = work.save(described.withColumn("points", to_points(F.col("points")).cast("double")).select(_INPUTS))
             before = work.save(stored.join(revised_ids, "result_id", "left_semi"))
             touched = before.unionByName(after).select(season).distinct()
-            unrevised = stored.join(touched, season, "left_semi").join(revised_ids, "result_id", "left_anti")
+            unrevised = join_groups(stored, touched, season, "left_semi").join(revised_ids, "result_id", "left_anti")
             rows = work.save(unrevised.unionByName(after))
             self._table.upsert(
                 _featured(rows, largest_group_size(rows, *season), recomputed=True),

@@ -6,12 +6,10 @@ go through one plan, so the number of Spark jobs doesn't depend on the number of
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chicane.functions.csv_text import csv_fields, csv_records
+from chicane.functions.csv_text import csv_fields, csv_first_record, csv_records
 from chicane.functions.text import CSV_NULL_TOKENS, clean_text, is_missing, to_double, to_integer
 from chicane.operators.combine import join_groups
 from chicane.operators.profiling import TEXT_KINDS, text_kind
@@ -46,20 +44,22 @@ def csv_files(landing: DataFrame) -> DataFrame:
         "dataset",
         "filename",
         F.coalesce(F.octet_length("content"), F.lit(0)).alias("size_bytes"),
+        csv_first_record(F.col("content")).alias("header"),
         csv_records(F.col("content")).alias("records"),
     )
-    return files.withColumn("header", F.coalesce(csv_fields(F.get("records", 0)), F.array().cast("array<string>")))
+    return files.withColumn("header", F.coalesce(csv_fields(F.col("header")), F.array()))
 
 
-def _records(files: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
-    """One row per record with its `cells`, and `too_long` if it has more of them than the header.
+def _records(files: DataFrame, **carried: Column) -> DataFrame:
+    """One row per record after the header, with its `cells`, and `too_long` if the header has fewer.
 
-    The header is `record_no` 0, and `carried` columns are worked out once per file. Records are
-    dealt out in slices before they are split into cells, so a huge file keeps many tasks busy.
+    `carried` columns are worked out once per file. Records are dealt out in slices before they are
+    split into cells, so a huge file keeps many tasks busy.
     """
     kept = [*FILE_COLUMNS, "column_count", *carried]
     per_file = files.withColumns({"column_count": F.size("header"), **carried})
-    records = per_file.select(*kept, F.posexplode_outer("records").alias("record_no", "record"))
+    numbered = per_file.select(*kept, F.posexplode_outer("records").alias("record_no", "record"))
+    records = numbered.where(F.col("record_no") > 0)
     spread = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_SLICE))
     cells = spread.withColumn("cells", csv_fields(F.col("record")))
     return cells.withColumn("too_long", F.size("cells") > F.col("column_count"))
@@ -103,7 +103,7 @@ def clean_files(landing: DataFrame, folder: str) -> DataFrame:
     summary and the headers. `read_cleaned_file` turns one file back into a table.
     """
     files = csv_files(landing)
-    records = _records(files, {}).where(F.col("record_no") > 0)
+    records = _records(files)
     kept = ~F.col("too_long")
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("column_count") - F.size("cells"))
     as_read = records.withColumn("cells", F.when(kept, F.concat(F.transform("cells", _as_read), padding)))
@@ -130,8 +130,8 @@ def clean_files(landing: DataFrame, folder: str) -> DataFrame:
     }
     per_file = stored.groupBy("file_id").agg(*(total.alias(name) for name, total in counts.items()))
     summary = files.select(*FILE_COLUMNS, "header").join(per_file, "file_id", "left").fillna(0, list(counts))
-    files = write_table(summary, f"{folder}/files").withColumn("column_count", F.size("header"))
-    return files.select(*FILE_COLUMNS, "row_count", "rejected_rows", "column_count", "nulls_before", "nulls_after")
+    listed = write_table(summary, f"{folder}/files").withColumn("column_count", F.size("header"))
+    return listed.select(*FILE_COLUMNS, "row_count", "rejected_rows", "column_count", "nulls_before", "nulls_after")
 
 
 def read_cleaned_file(spark: SparkSession, folder: str, dataset: str, filename: str) -> DataFrame:
@@ -149,19 +149,17 @@ def profile_columns(landing: DataFrame) -> DataFrame:
 
     A column that is `text` before and a number after is one in which missing markers hide numbers.
     """
-    is_header = F.col("record_no") == 0
+    files = csv_files(landing)
     kept_cells = F.when(~F.col("too_long"), F.col("cells"))
-    records = _records(csv_files(landing), {})
-    cells = records.select("file_id", "record_no", F.posexplode(kept_cells).alias("index", "cell"))
-    kind = F.when(is_header, 0).otherwise(text_kind(_as_read(F.col("cell"))))
-    columns = cells.withColumn("kind", kind).groupBy("file_id", "index").agg(
-        F.max(F.when(is_header, F.col("cell"))).alias("column_name"),
+    cells = _records(files).select("file_id", F.posexplode(kept_cells).alias("index", "cell"))
+    found = cells.withColumn("kind", text_kind(_as_read(F.col("cell")))).groupBy("file_id", "index").agg(
         F.max("kind").alias("raw_kind"),
-        F.max(F.when(is_missing(F.col("cell")), 0).otherwise(F.col("kind"))).alias("cleaned_kind"),
-        F.count_if(~is_header).alias("cell_count"),
+        F.max(F.when(~is_missing(F.col("cell")), F.col("kind"))).alias("cleaned_kind"),
+        F.count("*").alias("cell_count"),
     )
+    headings = files.select("file_id", F.posexplode("header").alias("index", "column_name"))
     kinds = F.lit(list(TEXT_KINDS))
-    return columns.select(
+    return headings.join(found, ["file_id", "index"], "left").fillna(0).select(
         "file_id",
         (F.col("index") + 1).alias("ordinal"),
         "column_name",
@@ -180,7 +178,7 @@ def scan_results_files(landing: DataFrame) -> DataFrame:
     """
     files = csv_files(landing.where(F.col("filename") == "results.csv"))
     places = F.array(*((F.array_position("header", field) - 1).cast("int") for field, _, _ in RESULTS_FILE_FIELDS))
-    records = _records(files, {"places": places}).where(F.col("record_no") > 0)
+    records = _records(files, places=places)
     wanted = F.transform("places", lambda place: clean_text(_as_read(F.get("cells", place))))
     texts = records.withColumn("texts", F.when(~F.col("too_long"), wanted))
 

@@ -88,7 +88,8 @@ def _followed(first: DataFrame, later: list[DataFrame]) -> DataFrame:
     if not later:
         return first
     onward = _followed(later[0], later[1:]).toDF("target", "final")
-    return first.join(onward, "target", "left").select("node", F.coalesce("final", "target").alias("target"))
+    followed = join_groups(first, onward, ["target"], "left")
+    return followed.select("node", F.coalesce("final", "target").alias("target"))
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:

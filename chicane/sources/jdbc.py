@@ -12,11 +12,10 @@ from chicane.sources.storage import empty_table
 
 SETTINGS_PREFIX = "spark.chicane.jdbc."
 
-_DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "10000"}
+_DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 
-# Spark ships Derby, which runs inside the JVM and opens no port. It writes fastest with one
-# connection per table.
-_EMBEDDED_OPTIONS = {"url": "jdbc:derby:memory:chicane;create=true", "numPartitions": "1"}
+# Spark ships Derby, which runs inside the JVM and opens no port.
+_EMBEDDED_URL = "jdbc:derby:memory:chicane;create=true"
 
 
 @dataclass(frozen=True)
@@ -43,7 +42,7 @@ class Database:
         if not is_local(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, {**_EMBEDDED_OPTIONS, **options})
+        return cls(spark, {"url": _EMBEDDED_URL, **options})
 
     def _options(self, **more: object) -> dict[str, object]:
         return {**_DEFAULT_OPTIONS, **self.options, **more}

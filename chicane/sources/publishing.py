@@ -138,7 +138,9 @@ class UpsertTable:
             return empty_table(self._spark, self._schema)
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching.select(self.keys), self.keys, "left_semi")
+            if matching is None:
+                return rows
+            return rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
 
         full_copy = wanted(read_table(self._spark, self._schema, release))
         changes = self._changes(release)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import atexit
+import logging
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chicane.session import is_local
 
+logger = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path in that system's terms."""
@@ -84,28 +89,35 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, for use in several places.
+    """Compute a frame once into the shared folder, where it stays until the process ends.
 
     The copy survives the loss of any executor, and later steps see its true size and read only
     the columns they need.
     """
-    return write_table(frame, scratch_path(frame.sparkSession, "step"))
+    work = Workspace(frame.sparkSession, "step")
+    atexit.register(work.remove)
+    return work.save(frame)
 
 
 class Workspace:
-    """A scratch folder for tables that only a `with` block needs. It is removed when the block ends."""
+    """A new scratch folder for intermediate tables. As a context manager, it is removed when the block ends."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
-        self._spark = spark
         self.folder = scratch_path(spark, label)
         self.paths: list[str] = []
+        self._files, self._location = _locate(spark, self.folder)
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *error: object) -> None:
-        files, location = _locate(self._spark, self.folder)
-        files.delete(location, True)
+        self.remove()
+
+    def remove(self) -> None:
+        try:
+            self._files.delete(self._location, True)
+        except (Py4JError, OSError) as error:
+            logger.warning("Could not remove the scratch folder %s: %s", self.folder, error)
 
     def save(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a frame, cutting its lineage, and return the stored copy."""

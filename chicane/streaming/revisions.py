@@ -56,7 +56,7 @@ def revised_standings(feed: DataFrame, results: DataFrame, star: Star, folder: s
             taken_back = changes.select("old.*", F.lit(-1).alias("sign"))
             added = changes.select("new.*", F.lit(1).alias("sign"))
             moves = work.save(_contributions(taken_back.unionByName(added), star))
-            current = standings.read(matching=moves.select(_TEAM_SEASON).distinct())
+            current = standings.read(matching=moves)
             # The standings go first. If the job stops between the two, the replay finds the results
             # unchanged, works out the same changes, and skips the standings.
             standings.upsert(_summed(current.unionByName(moves, allowMissingColumns=True)), batch=batch)

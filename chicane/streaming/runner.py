@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 def first_arrivals(feed: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Each row of a stream once, however late a copy comes.
@@ -47,8 +50,8 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     if is_local(spark):
         # Each partition opens its own state stores, and Spark's default of 200 is meant for a cluster.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    # A query copies the session's settings when it starts.
-    with overridden(spark, left_unset(spark, defaults)):
+    # A query copies the session's settings when it starts, so they need to hold only until then.
+    with _STARTING, overridden(spark, left_unset(spark, defaults)):
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()

@@ -42,10 +42,9 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same columns, types and rows, in any order."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert {field.name: field.type for field in got.schema} == {field.name: field.type for field in wanted.schema}
     assert got.num_rows == wanted.num_rows
     for left, right in zip(_sorted_rows(got), _sorted_rows(wanted)):

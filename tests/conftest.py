@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from chicane.operators.skew import GROUP_LIMIT_SETTING, PAIRING_LIMIT_SETTING
 from chicane.plans.load import load_warehouse
 from chicane.session import build_session, overridden
-from tests.history import awkward_history, write_history
+from tests.history import TIGHT_LIMITS, awkward_history, write_history
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -53,6 +52,5 @@ def warehouse_dir(spark: SparkSession, awkward_dir: str, tmp_path_factory: pytes
 
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that the hot keys of a small table count as crowded."""
-    with overridden(spark, {GROUP_LIMIT_SETTING: "32", PAIRING_LIMIT_SETTING: "8"}):
+    with overridden(spark, TIGHT_LIMITS):
         yield

@@ -10,8 +10,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from chicane.operators.skew import GROUP_LIMIT_SETTING, PAIRING_LIMIT_SETTING
 from chicane.sources.raw import SCHEMAS
 
+# Limits so low that the hot keys of a small table count as crowded.
+TIGHT_LIMITS = {GROUP_LIMIT_SETTING: "32", PAIRING_LIMIT_SETTING: "8"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

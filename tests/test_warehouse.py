@@ -109,3 +109,16 @@ def test_the_database_copy_changes_no_value_and_can_be_repeated(spark, warehouse
     copy_to_database(star, database)
     for table in (DRIVER, RESULTS):
         assert_same_rows(database.query(f"SELECT * FROM {table.name}", split_on=(table.key, 1, 20)), star.table(table))
+
+
+def test_rows_that_a_retried_task_inserted_twice_are_repaired(spark, warehouse_dir, monkeypatch):
+    append, retried = Database.append, {RESULTS.name}
+
+    def append_with_one_retry(database, name, rows):
+        append(database, name, rows.union(rows) if name in retried else rows)
+        retried.discard(name)
+
+    monkeypatch.setattr(Database, "append", append_with_one_retry)
+    star, database = published_star(spark, warehouse_dir), Database.from_session(spark)
+    copy_to_database(star, database)
+    assert not retried and database.count(RESULTS.name) == star.table(RESULTS).count()
