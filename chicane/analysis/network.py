@@ -25,7 +25,8 @@ def lineups(star: Star) -> DataFrame:
     entries = star.results(RACE, DRIVER, CONSTRUCTOR).select(*lineup, "result_id", F.col("driver_id").alias("node"))
     ordinary, crowded = split_crowded(entries, lineup, pairing_limit(star.spark), star.most_results_per(RACE))
 
-    listed = ordinary.groupBy(lineup).agg(name, F.sort_array(F.collect_set("node")).alias("nodes"))
+    drivers = F.sort_array(F.collect_set("node")).alias("nodes")
+    listed = ordinary.repartition(*lineup).groupBy(lineup).agg(name, drivers)
     distinct = listed.groupBy("nodes").agg(F.min("clique").alias("clique"))
     memberships = distinct.select("clique", F.explode("nodes").alias("node"))
     if crowded is not None:

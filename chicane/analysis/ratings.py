@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.operators.combine import join_groups
-from chicane.operators.ranking import histogram
+from chicane.operators.ranking import with_standing
 from chicane.operators.skew import pairing_limit
 from chicane.reports.teammates import teammate_pairs, wins_over
 from chicane.sources.storage import Workspace, empty_table, materialize, read_table
@@ -96,9 +96,9 @@ def _starters(star: Star) -> DataFrame:
     A car scores 1 for each car behind it and 0.5 for each level with it. The driver's own cars are
     counted both here and in the expected score, where they add the same amount and cancel out.
     """
-    placed = star.results(RACE, DRIVER).dropna(subset="position_order")
+    placed = star.results(RACE, DRIVER).select("year", "race_id", "driver_id", "position_order").dropna()
+    scored = with_standing(placed, ["race_id"], "position_order", star.most_results_per(RACE))
     beaten = F.col("group_rows") - F.col("rows_below") - F.col("rows") / 2
-    scored = placed.join(histogram(placed, ["race_id"], "position_order"), ["race_id", "position_order"])
     return scored.groupBy("year", "race_id", "driver_id", F.col("group_rows").alias("field")).agg(
         F.count("*").alias("cars"), F.sum(beaten).alias("score")
     )
@@ -115,7 +115,8 @@ def _expected_score(power: Column, rivals: str) -> Column:
 
 def _against_listed_field(rated: DataFrame) -> DataFrame:
     """Add one car's `expected` score, for fields that are small enough to be listed in one row."""
-    fields = _with_power(rated).groupBy("race_id").agg(F.collect_list(F.struct("*")).alias("starters"))
+    by_race = _with_power(rated.repartition("race_id"))
+    fields = by_race.groupBy("race_id").agg(F.collect_list(F.struct("*")).alias("starters"))
     judged = F.transform("starters", lambda own: own.withField("expected", _expected_score(own.power, "starters")))
     return fields.select(F.inline(judged))
 

@@ -5,10 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chicane.operators.numbering import number_rows
+from chicane.session import concurrently
 from chicane.sources.publishing import AppendTable
 from chicane.sources.storage import Workspace
-from chicane.warehouse.schema import RESULTS
-from chicane.warehouse.tables import KeyMaps, build_facts, match_facts
+from chicane.warehouse.schema import RESULTS, Table
+from chicane.warehouse.tables import KeyMaps, build_facts, dimension_ids, match_facts
+
+
+def lasting_key_maps(spark: SparkSession, data_dir: str, folder: str) -> KeyMaps:
+    """The keys of the results' dimensions, kept in `folder` so that stored facts can rely on them.
+
+    The first call numbers as a full load does. A member that appears later gets the next free key,
+    even if its id sorts before others.
+    """
+
+    def extended(table: Table) -> DataFrame:
+        stored = AppendTable(spark, f"{folder}/{table.name}", f"{table.key} bigint, {table.id} bigint")
+        new, keys_taken = dimension_ids(spark, data_dir, table), 0
+        if stored.batches():
+            known = stored.read()
+            new, keys_taken = new.join(known, table.id, "left_anti"), known.count()
+            if new.isEmpty():
+                return known
+        stored.append(number_rows(new, table.id, table.key, keys_taken + 1), stored.last_batch() + 1)
+        return stored.read()
+
+    return concurrently(spark, extended, RESULTS.links)
 
 
 class GrowingFacts:

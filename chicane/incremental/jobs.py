@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.incremental import revisions
-from chicane.incremental.append import GrowingFacts
+from chicane.incremental.append import GrowingFacts, lasting_key_maps
 from chicane.incremental.features import SeasonFeatureTable
 from chicane.operators.selection import where_between
 from chicane.sources.raw import read_raw
 from chicane.sources.storage import output_path, write_table
-from chicane.warehouse.schema import RACE, RESULTS
+from chicane.warehouse.schema import RACE
 from chicane.warehouse.star import RawStar
-from chicane.warehouse.tables import stored_key_maps
 
 
 def season_append(
@@ -24,8 +23,9 @@ def season_append(
     The overlap is skipped, so the first load's rows and keys stay as they are.
     """
     results, races = read_raw(spark, data_dir, "results"), read_raw(spark, data_dir, "races")
-    keys = stored_key_maps(spark, data_dir, RESULTS.links)
-    facts = GrowingFacts(spark, output_path(spark, output_dir, "appended_results"))
+    folder = output_path(spark, output_dir, "appended_results")
+    keys = lasting_key_maps(spark, data_dir, f"{folder}/keys")
+    facts = GrowingFacts(spark, f"{folder}/table")
     deliveries = {1: (None, last_loaded_season), 2: (last_loaded_season, None)}
     for load_no, years in deliveries.items():
         facts.append(results.join(where_between(races, "year", *years), "raceid", "left_semi"), keys, load_no)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chicane.operators.combine import join_groups
+from chicane.operators.running import Ordering, Total, with_running
+from chicane.operators.skew import group_limit, split_crowded
 
 
 def with_ranks(
@@ -43,13 +45,35 @@ def histogram(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
     Group it again by `group` and aggregate with `quantile`.
     """
+    # Nulls go by their count of zero. A filter on the value would make Spark compute a parsed value twice.
     counts = frame.groupBy(*group, value).agg(F.count(value).alias("rows")).where(F.col("rows") > 0)
-    ascending = Window.partitionBy(*group).orderBy(value)
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, 0)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns(
-        {"rows_below": F.sum("rows").over(so_far) - F.col("rows"), "group_rows": F.sum("rows").over(whole)}
-    )
+    counted = counts.withColumns(_running_and_total(group, value, F.col("rows")))
+    return counted.withColumn("rows_below", F.col("_up_to") - F.col("rows")).drop("_up_to")
+
+
+def with_standing(frame: DataFrame, group: Sequence[str], value: str, largest_group: int | None = None) -> DataFrame:
+    """Give each row the `histogram` columns of its value, a non-null integer.
+
+    This suits groups that are mostly small, and in which every row may have a value of its own.
+    """
+    ordinary, crowded = split_crowded(frame, group, group_limit(frame.sparkSession), largest_group)
+    below = F.rank().over(Window.partitionBy(*group).orderBy(value)) - 1
+    counted = ordinary.withColumns({**_running_and_total(group, value, F.lit(1)), "rows_below": below})
+    rows = counted.withColumn("rows", F.col("_up_to") - F.col("rows_below")).drop("_up_to")
+    if crowded is None:
+        return rows
+
+    counts = crowded.groupBy(*group, value).agg(F.count("*").alias("rows"))
+    running = with_running(counts, Ordering(group, [], value), {"_up_to": Total(F.col("rows"))})
+    levels = running.withColumn("rows_below", F.col("_up_to") - F.col("rows")).drop("_up_to")
+    sizes = crowded.groupBy(*group).agg(F.count("*").alias("group_rows"))
+    return rows.unionByName(join_groups(join_groups(crowded, levels, [*group, value]), sizes, group))
+
+
+def _running_and_total(group: Sequence[str], value: str, rows: Column) -> dict[str, Column]:
+    up_to = Window.partitionBy(*group).orderBy(value)
+    whole = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {"_up_to": F.sum(rows).over(up_to), "group_rows": F.sum(rows).over(whole)}
 
 
 def quantile(value: str, share: float) -> Column:

@@ -1,20 +1,20 @@
 """Updates give the same tables however they are ordered, batched or repeated."""
 
 from chicane.incremental import jobs
-from chicane.incremental.append import GrowingFacts
+from chicane.incremental.append import GrowingFacts, lasting_key_maps
 from chicane.incremental.features import SeasonFeatureTable
 from chicane.incremental.revisions import RevisedResults, results_as_of
 from chicane.sources.raw import read_raw
-from chicane.warehouse.schema import RESULTS
+from chicane.warehouse.schema import DRIVER, RESULTS
 from chicane.warehouse.star import RawStar
 from chicane.warehouse.tables import key_maps
 from tests.compare import assert_same_rows, expected_table
-from tests.history import result, revision, write_history
+from tests.history import deliver, result, revision, write_history
 
 
 def test_delivering_again_appends_nothing(spark, awkward_dir, tmp_path):
     jobs.season_append(spark, awkward_dir, str(tmp_path))
-    facts = GrowingFacts(spark, f"{tmp_path}/appended_results")
+    facts = GrowingFacts(spark, f"{tmp_path}/appended_results/table")
     facts.append(read_raw(spark, awkward_dir, "results"), key_maps(spark, awkward_dir, RESULTS.links), load_no=3)
     rerun = jobs.season_append(spark, awkward_dir, str(tmp_path))
     assert_same_rows(rerun, expected_table(awkward_dir, "season_append"))
@@ -22,6 +22,14 @@ def test_delivering_again_appends_nothing(spark, awkward_dir, tmp_path):
     assert_same_rows(facts.read().drop("result_key", "load_no"), all_at_once)
 
 
+def test_a_new_driver_with_a_low_id_moves_no_key(spark, tmp_path):
+    folder = write_history(tmp_path / "raw")
+    lasting_key_maps(spark, folder, f"{tmp_path}/keys")
+    deliver(folder, "drivers", [{"driverid": 0, "forename": "New", "surname": "Comer"}])
+    keys = lasting_key_maps(spark, folder, f"{tmp_path}/keys")[DRIVER]
+    assert {row.driver_id: row.driver_key for row in keys.collect()} == {n: n for n in range(1, 10)} | {0: 10}
+
+
 def test_revisions_merge_in_any_order_and_more_than_once(spark, awkward_dir, tmp_path):
     revisions = read_raw(spark, awkward_dir, "result_revisions")
     table = RevisedResults(spark, str(tmp_path))

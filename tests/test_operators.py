@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from chicane.operators import selection
 from chicane.operators.numbering import number_rows
 from chicane.operators.pairs import with_partners
-from chicane.operators.ranking import histogram, quantile, with_ranks
+from chicane.operators.ranking import histogram, quantile, with_ranks, with_standing
 from chicane.operators.running import Ordering, Previous, Total, TrailingMean, with_running
 from chicane.operators.skew import split_crowded
 from chicane.operators.steps import Steps
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, contents
 
 ID_SETS = {
     "none": [],
@@ -114,6 +114,17 @@ def test_ranks(spark, options, ranks):
     assert Counter(ranked.select("score", "place").collect()) == Counter((score, ranks[score]) for score in scores)
 
 
+def test_standing_in_a_crowded_group_of_mostly_distinct_values(spark, tight_limits):
+    groups = {"crowded": [*range(-5, 100), 7, 7, 40], "small": [3, 1, 3]}
+    frame = spark.createDataFrame([(name, n) for name in groups for n in groups[name]], "name string, n int")
+    found = with_standing(frame, ["name"], "n").select("name", "n", "rows", "rows_below", "group_rows")
+    assert contents(found) == sorted(
+        (name, n, values.count(n), sum(other < n for other in values), len(values))
+        for name, values in groups.items()
+        for n in values
+    )
+
+
 def test_quantiles_are_exact(spark):
     rng = random.Random(4)
     groups = {size: [rng.randint(-5, 5) for _ in range(size)] for size in (1, 2, 3, 4, 7, 500)}
