@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_LONE_RETURN = r"\r(?!\n)"
+
 # A quote opens quoting only at the start of a field, so a stray one can't swallow later records.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|{_LONE_RETURN})++'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
 
 
 def _body(content: Column) -> Column:

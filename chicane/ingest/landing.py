@@ -65,9 +65,13 @@ def _records(files: DataFrame, **carried: Column) -> DataFrame:
     return cells.withColumn("too_long", F.size("cells") > F.col("column_count"))
 
 
-def _as_read(cell: Column) -> Column:
-    """A cell before cleaning: null if it is empty or a common null token."""
-    return F.when(~cell.isin(*CSV_NULL_TOKENS), cell)
+def _has_value(cell: Column) -> Column:
+    """Before cleaning: whether a cell is neither empty nor a common null token."""
+    return ~cell.isin(*CSV_NULL_TOKENS)
+
+
+def _cleaned(cell: Column) -> Column:
+    return F.when(_has_value(cell), clean_text(cell))
 
 
 def describe_files(landing: DataFrame) -> DataFrame:
@@ -103,22 +107,18 @@ def clean_files(landing: DataFrame, folder: str) -> DataFrame:
     summary and the headers. `read_cleaned_file` turns one file back into a table.
     """
     files = csv_files(landing)
-    records = _records(files)
     kept = ~F.col("too_long")
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("column_count") - F.size("cells"))
-    as_read = records.withColumn("cells", F.when(kept, F.concat(F.transform("cells", _as_read), padding)))
-
-    def nulls(cells: str) -> Column:
-        return F.array_size(F.filter(cells, lambda cell: cell.isNull()))
-
-    cleaned = as_read.select(
+    values_before = F.array_size(F.filter("cells", _has_value))
+    cleaned = _records(files).select(
         *FILE_COLUMNS,
         "record_no",
-        F.transform("cells", clean_text).alias("cells"),
-        nulls("cells").alias("nulls_before"),
+        F.when(kept, F.concat(F.transform("cells", _cleaned), padding)).alias("cells"),
+        F.when(kept, F.col("column_count") - values_before).alias("nulls_before"),
         F.when(~kept, F.col("record")).alias("record"),
         F.col("too_long").alias("rejected"),
-    ).withColumn("nulls_after", nulls("cells"))
+    )
+    cleaned = cleaned.withColumn("nulls_after", F.array_size(F.filter("cells", lambda cell: cell.isNull())))
     in_file_order = cleaned.sortWithinPartitions("rejected", "dataset", "filename", "record_no")
     stored = write_table(in_file_order, f"{folder}/records", partition_by=["rejected"])
 
@@ -152,12 +152,13 @@ def profile_columns(landing: DataFrame) -> DataFrame:
     files = csv_files(landing)
     kept_cells = F.when(~F.col("too_long"), F.col("cells"))
     cells = _records(files).select("file_id", F.posexplode(kept_cells).alias("index", "cell"))
-    found = cells.withColumn("kind", text_kind(_as_read(F.col("cell")))).groupBy("file_id", "index").agg(
+    cell = F.col("cell")
+    found = cells.withColumn("kind", F.when(_has_value(cell), text_kind(cell))).groupBy("file_id", "index").agg(
         F.max("kind").alias("raw_kind"),
-        F.max(F.when(~is_missing(F.col("cell")), F.col("kind"))).alias("cleaned_kind"),
+        F.max(F.when(~is_missing(cell), F.col("kind"))).alias("cleaned_kind"),
         F.count("*").alias("cell_count"),
     )
-    headings = files.select("file_id", F.posexplode("header").alias("index", "column_name"))
+    headings = files.select("file_id", F.posexplode_outer("header").alias("index", "column_name")).dropna()
     kinds = F.lit(list(TEXT_KINDS))
     return headings.join(found, ["file_id", "index"], "left").fillna(0).select(
         "file_id",
@@ -179,7 +180,7 @@ def scan_results_files(landing: DataFrame) -> DataFrame:
     files = csv_files(landing.where(F.col("filename") == "results.csv"))
     places = F.array(*((F.array_position("header", field) - 1).cast("int") for field, _, _ in RESULTS_FILE_FIELDS))
     records = _records(files, places=places)
-    wanted = F.transform("places", lambda place: clean_text(_as_read(F.get("cells", place))))
+    wanted = F.transform("places", lambda place: _cleaned(F.get("cells", place)))
     texts = records.withColumn("texts", F.when(~F.col("too_long"), wanted))
 
     def converted(text: Column, dtype: str) -> Column:

@@ -117,23 +117,22 @@ def predict(results: DataFrame, outcome: Outcome, last_training_year: int, folde
     Leaves `model`, `predictions` and their `quality` in `folder`, and returns the predictions.
     """
     is_scored = F.col("year") > last_training_year
-    with Workspace(results.sparkSession, "examples") as work:
-        rows, measured = work.save_and_measure(
-            examples(results, outcome),
-            training_rate=F.coalesce(F.avg(F.when(~is_scored, F.col(outcome.label))), F.lit(outcome.typical_rate)),
-            first_scored_day=F.min(F.when(is_scored, F.col("race_day"))),
-        )
-        training, held_out = rows.where(~is_scored), rows.where(is_scored)
-        if measured["first_scored_day"] is not None:
-            # A race that was postponed into the scored seasons would teach the model about their future.
-            training = training.where(F.col("race_day") < measured["first_scored_day"])
+    # Dates may stray from their season. The model learns from no day after its last year, and isn't
+    # asked about a day within it, so no estimate rests on its own future.
+    in_the_past = F.year(F.date_from_unix_date("race_day")) <= last_training_year
+    typical = F.lit(outcome.typical_rate)
+    training_rate = F.coalesce(F.avg(F.when(~is_scored, F.col(outcome.label))), typical)
 
+    with Workspace(results.sparkSession, "examples") as work:
+        rows, measured = work.save_and_measure(examples(results, outcome), training_rate=training_rate)
+        training, held_out = rows.where(~is_scored & in_the_past), rows.where(is_scored)
         if training.isEmpty():
             logger.warning("There is nothing to learn from, so every %s is the typical one", outcome.estimate)
-            scored = held_out.withColumn(outcome.estimate, F.lit(outcome.typical_rate))
+            scored = held_out.withColumn(outcome.estimate, typical)
         else:
             train(training, outcome, f"{folder}/model")
-            scored = score(held_out, outcome, f"{folder}/model")
+            fair_estimate = F.when(in_the_past, typical).otherwise(F.col(outcome.estimate))
+            scored = score(held_out, outcome, f"{folder}/model").withColumn(outcome.estimate, fair_estimate)
         predictions = write_table(scored.drop("race_day", "inputs"), f"{folder}/predictions")
 
     report = write_table(quality(predictions, outcome, measured["training_rate"]), f"{folder}/quality")

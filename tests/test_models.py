@@ -16,7 +16,7 @@ from chicane.models import jobs, prediction
 from chicane.models.clusters import MEASURES
 from chicane.warehouse.star import open_star
 from tests.compare import assert_same_rows, contents, expected_rows
-from tests.history import result, write_history
+from tests.history import ENGINE, plain_dimensions, race_id, result, write_history
 
 
 def dated(folder):
@@ -54,11 +54,17 @@ def test_retirement_risk_ranks_starters_and_is_calibrated(spark, medium_dir, tmp
     assert spark.read.parquet(f"{tmp_path}/dnf_risk/quality").first().area_under_roc == pytest.approx(area, abs=0.005)
 
 
-def test_predictions_without_much_to_learn_from(spark, tmp_path):
-    no_past = write_history(tmp_path / "none", results=[result(1)])
+def test_predictions_without_anything_to_learn_from(spark, tmp_path):
+    no_past = write_history(tmp_path, results=[result(1)])
     assert contents(jobs.podium_prediction(spark, no_past)) == [(1, 2023, 1, prediction.PODIUM.typical_rate)]
-    no_retirements = write_history(tmp_path / "one", results=[result(1, year=2022), result(2, grid=None)])
-    assert contents(jobs.dnf_risk_prediction(spark, no_retirements)) == [(2, 2023, 0, 0.0)]
+
+
+def test_dates_that_stray_from_their_season_leak_nothing(spark, tmp_path):
+    dates = {race_id(2022, 2): "2023-12-01", race_id(2023, 2): "2022-01-01"}
+    races = [race | {"date": dates.get(race["raceid"], race["date"])} for race in plain_dimensions()["races"]]
+    results = [result(1, year=2022), result(2, 2, year=2022, statusid=ENGINE), result(3), result(4, round_no=2)]
+    scored = jobs.dnf_risk_prediction(spark, write_history(tmp_path, races=races, results=results))
+    assert contents(scored.select("result_id", "risk")) == [(3, 0.0), (4, prediction.DNF.typical_rate)]
 
 
 def test_nothing_from_race_day_or_later_reaches_the_inputs(spark, awkward_dir):
