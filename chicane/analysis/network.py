@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chicane.operators.combine import join_groups
@@ -25,9 +25,8 @@ def lineups(star: Star) -> DataFrame:
     entries = star.results(RACE, DRIVER, CONSTRUCTOR).select(*lineup, "result_id", F.col("driver_id").alias("node"))
     ordinary, crowded = split_crowded(entries, lineup, pairing_limit(star.spark), star.most_results_per(RACE))
 
-    drivers = F.sort_array(F.collect_set("node")).alias("nodes")
-    listed = ordinary.repartition(*lineup).groupBy(lineup).agg(name, drivers)
-    distinct = listed.groupBy("nodes").agg(F.min("clique").alias("clique"))
+    drivers = F.sort_array(F.collect_set("node").over(Window.partitionBy(lineup)))
+    distinct = ordinary.withColumn("nodes", drivers).groupBy("nodes").agg(name)
     memberships = distinct.select("clique", F.explode("nodes").alias("node"))
     if crowded is not None:
         named = join_groups(crowded, crowded.groupBy(lineup).agg(name), lineup)

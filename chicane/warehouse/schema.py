@@ -205,6 +205,3 @@ FACTS = (RESULTS, QUALIFYING)
 
 # Every table comes after the ones it links to.
 TABLES = DIMENSIONS + FACTS
-
-# The tables of one stage link only to earlier stages, so they can be loaded side by side.
-LOAD_STAGES = ((DRIVER, CONSTRUCTOR, CIRCUIT, STATUS), (RACE,), FACTS)
