@@ -7,6 +7,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from typing import Any
 
 from py4j.protocol import Py4JError
@@ -44,6 +45,13 @@ def touch(spark: SparkSession, path: str) -> None:
     files.create(location).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location)) as stream:
+        stream.write(content)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
@@ -94,9 +102,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     The copy survives the loss of any executor, and later steps see its true size and read only
     the columns they need.
     """
-    work = Workspace(frame.sparkSession, "step")
+    return lasting_workspace(frame.sparkSession, "step").save(frame)
+
+
+def lasting_workspace(spark: SparkSession, label: str) -> Workspace:
+    """Scratch space behind a lazy result. It is removed when the process ends."""
+    work = Workspace(spark, label)
     atexit.register(work.remove)
-    return work.save(frame)
+    return work
 
 
 class Workspace:
