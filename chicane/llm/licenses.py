@@ -76,7 +76,7 @@ _GRANT = "(?:under|subject to|governed by|covered by|license|or) (?:the terms of
 
 # Known sentences by identifier, as patterns over normalised text. Of two that start at one place, the first counts.
 SENTENCES = {
-    "Denial": "(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available)(?= under)",
+    "Denial": "(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available)",
     **{
         f"Grant:{license}": f"{_GRANT}(?:{name})|spdx license identifier {license.lower().replace('-', ' ')}"
         for license, _, name in _NAMED

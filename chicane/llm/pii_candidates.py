@@ -93,7 +93,13 @@ _CANDIDATES = "array<struct<kind: string, start: int, end: int, value: string, b
 
 def propose(text: Column, generators: tuple[Generator, ...]) -> Column:
     """The valid matches of all generators: `kind`, `start`, `end`, `value`, and the text `before` and `after`."""
-    return F.concat(*(_matches(text, generator) for generator in generators))
+    # Everything but an e-mail address has a digit, so one quick scan can spare most of the others.
+    hints = {True: text.rlike(r"[@\[(]| at "), False: text.rlike("[0-9]")}
+    groups = (
+        F.when(hint, F.concat(*(_matches(text, one) for one in generators if (one.kind == "email") == is_email)))
+        for is_email, hint in hints.items()
+    )
+    return F.concat(*(group.otherwise(F.array().cast(_CANDIDATES)) for group in groups))
 
 
 def features(candidate: Column) -> Column:
