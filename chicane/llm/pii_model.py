@@ -40,16 +40,17 @@ def fit_pii_model(
 ) -> PiiModel:
     """Fit on rows of `text` and its true `spans`, an array of `kind`, `start` and `end`.
 
-    A candidate is right if a true span of its kind overlaps it. At most `max_examples` candidates are
-    used, chosen by hash: two thirds for the trees, and the others to set each kind's threshold to the
-    lowest positive margin at which `precision` of the accepted ones are right.
+    A candidate is right if a true span of its kind overlaps it, and wrong if none of any kind does. At
+    most `max_examples` of those are used, chosen by hash: two thirds for the trees, and the others to set
+    each kind's threshold to the lowest positive margin at which `precision` of the accepted ones are right.
     """
     candidates = F.explode(propose(whole_text(), POSSIBLE)).alias("found")
     found = labelled.select(F.xxhash64("text").alias("lot"), "spans", candidates)
     own = F.col("found")
-    right = F.exists("spans", lambda span: (span.kind == own.kind) & (span.start < own.end) & (own.start < span.end))
+    overlapped = F.coalesce(F.filter("spans", lambda span: (span.start < own.end) & (own.start < span.end)), F.array())
+    right = F.array_contains(overlapped["kind"], own.kind)
     described = F.struct(own.kind.alias("kind"), features(own).alias("features")).alias("candidate")
-    examples = found.select("lot", described, F.coalesce(right, F.lit(False)).cast("double").alias("label"))
+    examples = found.where(right | (F.size(overlapped) == 0)).select("lot", described, right.cast("int").alias("label"))
 
     with Workspace(labelled.sparkSession, "pii-model") as work:
         sample = work.save(examples.orderBy("lot", "candidate").limit(max_examples))

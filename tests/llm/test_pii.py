@@ -60,8 +60,12 @@ def test_the_sample_corpus_in_one_native_pass(spark, medium_dir):
     assert not re.search("Python|Arrow|Exchange|UDF", plan_of(found))
     for row in found.join(read_documents(spark, medium_dir), "doc_id").collect():
         spans = certain_spans(row.text)
-        assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+        written = [f"{kind}:{start}:{end}" for kind, start, end in spans]
+        # A card number next to other digits fails the certain rule, and only the model can add it.
+        cards = {f"card:{card.start()}:{card.end()}" for card in re.finditer(r"\b\d{16}\b", row.text) if luhn(card[0])}
+        assert [span for span in row.spans.split(",") if span in written] == written
+        assert set(row.spans.split(",")) - {""} == {*written, *cards}
+        assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in RULES] == [sum(span[0] == kind for span in spans) for kind in RULES]
 
 
