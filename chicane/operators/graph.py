@@ -13,30 +13,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.operators.combine import join_groups, union_all
+from chicane.operators.skew import pairing_limit
 from chicane.sources.storage import Workspace, materialize, read_table
 
 
 def neighbour_counts(memberships: DataFrame) -> DataFrame:
     """(`node`, `neighbours`): how many other nodes share a clique with each node.
 
-    A node's largest clique is counted by its size. Only its other cliques are searched, for
-    neighbours outside the largest.
+    Nodes that are in exactly the same cliques are twins, and only one of them is counted. Its largest
+    clique counts by its size. Only its other cliques are searched, for neighbours outside the largest,
+    and a large one is searched slice by slice in many tasks.
     """
     sizes = memberships.groupBy("clique").agg(F.count("*").alias("size"))
-    largest = F.max(F.struct("size", F.col("clique").alias("home")))
-    per_node = join_groups(memberships, sizes, ["clique"]).groupBy("node").agg(largest.alias("largest"))
-    homes = materialize(per_node.select("node", "largest.*"))
-    fellows = memberships.withColumnRenamed("node", "neighbour")
+    sized = join_groups(memberships, sizes, ["clique"])
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "clique")) for seed in range(2))).alias("cliques")
+    largest = F.max(F.struct("size", F.col("clique").alias("home"))).alias("largest")
+    nodes = materialize(sized.groupBy("node").agg(fingerprint, largest))
+    searchers = nodes.groupBy("cliques", "largest.home").agg(F.min("node").alias("node"))
+
+    slices = F.ceil(F.col("size") / pairing_limit(memberships.sparkSession))
+    visits = sized.join(searchers, "node").where(F.col("clique") != F.col("home"))
+    tiles = visits.select("cliques", "home", "clique", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
+    fellows = sized.select("clique", F.pmod(F.xxhash64("node"), slices).alias("slice"), "node")
     met_elsewhere = (
-        memberships.join(homes, "node")
-        .where(F.col("clique") != F.col("home"))
-        .join(fellows, "clique")
-        .join(fellows.withColumnRenamed("clique", "home"), ["home", "neighbour"], "left_anti")
-        .groupBy("node")
-        .agg(F.count_distinct("neighbour").alias("elsewhere"))
+        tiles.join(fellows, ["clique", "slice"])
+        .join(memberships.withColumnRenamed("clique", "home"), ["home", "node"], "left_anti")
+        .groupBy("cliques")
+        .agg(F.count_distinct("node").alias("elsewhere"))
     )
-    total = F.col("size") - 1 + F.coalesce("elsewhere", F.lit(0))
-    return homes.join(met_elsewhere, "node", "left").select("node", total.alias("neighbours"))
+    total = F.col("largest.size") - 1 + F.coalesce("elsewhere", F.lit(0))
+    return join_groups(nodes, met_elsewhere, ["cliques"], "left").select("node", total.alias("neighbours"))
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:

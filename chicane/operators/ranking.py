@@ -24,15 +24,16 @@ def with_ranks(
     *,
     highest_first: bool = True,
     dense: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add each row's ranks in its group. `ranks` maps a new column to the column that it ranks by.
 
     Null counts as the highest value. Ties share a rank and leave gaps (1, 2, 2, 4), or none if
-    `dense`. The frame is read once more for each rank.
+    `dense`. A row stands for as many as its column `weight` says. The frame is read once more for each rank.
     """
     ranked = frame
     for name, value in ranks.items():
-        counts = frame.groupBy(*group, value).agg(F.count("*").alias("_rows"))
+        counts = frame.groupBy(*group, value).agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
         order = F.desc_nulls_first(value) if highest_first else F.asc_nulls_last(value)
         so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         rank = F.count("*").over(so_far) if dense else F.sum("_rows").over(so_far) - F.col("_rows") + 1

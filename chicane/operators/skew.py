@@ -41,15 +41,16 @@ class SplitGroups(NamedTuple):
 
 
 def split_crowded(frame: DataFrame, group: Sequence[str], limit: int, largest_group: int | None = None) -> SplitGroups:
-    """Separate the rows of groups with more than `limit` rows, if there are any, from the rest."""
-    if largest_group is not None and largest_group <= limit:
+    """Separate the rows of groups with more than `limit` rows, if there are any, from the rest.
+
+    The count reads only the columns of `group`. Nothing is stored but the crowded groups' keys and rows.
+    """
+    if (largest_group is not None and largest_group <= limit) or largest_group_size(frame, *group) <= limit:
         return SplitGroups(frame, None)
-    rows = materialize(frame)
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
-    crowded = materialize(sizes.where(F.col("_rows") > limit).drop("_rows"))
-    if crowded.isEmpty():
-        return SplitGroups(rows, None)
-    return SplitGroups(join_groups(rows, crowded, group, "left_anti"), join_groups(rows, crowded, group, "left_semi"))
+    sizes = frame.groupBy(*group).agg(F.count("*").alias("_rows"))
+    keys = materialize(sizes.where(F.col("_rows") > limit).drop("_rows"))
+    crowded = materialize(join_groups(frame, keys, group, "left_semi"))
+    return SplitGroups(join_groups(frame, keys, group, "left_anti"), crowded)
 
 
 def apply_by_size(

@@ -5,7 +5,7 @@ A result with an unknown status scores points, and is left out only where status
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chicane.functions.outcomes import ACCIDENT, FINISHED, MECHANICAL, status_class
@@ -36,9 +36,18 @@ def cumulative_points(star: Star) -> DataFrame:
 
 
 def championship_progression(star: Star) -> DataFrame:
-    """`cumulative_points`, ranked among all entrants of that round."""
+    """`cumulative_points`, ranked among all entrants of that round.
+
+    Sums and ranks run over one narrow row per driver and round, and the results are joined to those once.
+    """
+    entry = ["driver_id", "year", "round"]
+    entries = star.results(RACE, DRIVER).select(*_ENTRY_COLUMNS, "points")
+    rounds = entries.groupBy(entry).agg(F.count("*").alias("results"), F.sum("points").alias("cumulative_points"))
+    so_far = F.sum("cumulative_points").over(Window.partitionBy("driver_id", "year").orderBy("round"))
+    totals = materialize(rounds.withColumn("cumulative_points", so_far.cast("double")))
     rank = {"championship_rank_after_race": "cumulative_points"}
-    return with_ranks(materialize(cumulative_points(star)), ["year", "round"], rank)
+    ranked = entries.join(with_ranks(totals, ["year", "round"], rank, weight="results"), entry)
+    return ranked.select(*_ENTRY_COLUMNS, *_as_double("points"), "cumulative_points", *rank)
 
 
 def _outcomes_per_team(star: Star) -> DataFrame:

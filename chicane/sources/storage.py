@@ -92,6 +92,9 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """Replace the Parquet table at `path`, and return it as read back."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
+    if partition_by and not any("=" in name for name in list_names(frame.sparkSession, path)):
+        # No rows make no partition folders, which would leave other readers without a schema.
+        return write_table(frame.limit(0), path)
     stored = read_table(frame.sparkSession, frame.schema, path)
     return stored.select(frame.columns) if partition_by else stored
 

@@ -10,7 +10,18 @@ from chicane.operators.combine import union_all
 from chicane.sources.raw import HISTORY_TABLES, read_raw
 from chicane.sources.storage import Workspace, output_path, write_table
 from chicane.warehouse import integrity
-from chicane.warehouse.schema import CIRCUIT, CONSTRUCTOR, DRIVER, FACTS, QUALIFYING, RACE, RESULTS, STATUS, Table
+from chicane.warehouse.schema import (
+    CIRCUIT,
+    CONSTRUCTOR,
+    DRIVER,
+    FACTS,
+    QUALIFYING,
+    RACE,
+    RESULTS,
+    STATUS,
+    TABLES,
+    Table,
+)
 from chicane.warehouse.star import open_star
 from chicane.warehouse.tables import build_dimension, build_facts, key_ledger, key_maps, match_facts
 
@@ -81,7 +92,9 @@ def unmatched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each warehouse table; for raw tables, the rows that a load would give."""
-    return profiling.row_counts(open_star(spark, data_dir).tables())
+    star = open_star(spark, data_dir)
+    tables = {table.name: star.facts(table) if table.requires else star.table(table) for table in TABLES}
+    return profiling.row_counts(tables)
 
 
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:

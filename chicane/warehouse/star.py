@@ -7,8 +7,9 @@ broadcasts a dimension while its measured size allows, and otherwise shuffles an
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ class Star(ABC):
     spark: SparkSession
     folder: str
     filters: tuple[tuple[Table, Column], ...] = ()
+    years: tuple[Column, ...] = ()
 
     def __post_init__(self) -> None:
         enable_skew_splitting(self.spark)
@@ -44,10 +46,6 @@ class Star(ABC):
     def table(self, table: Table, keyed: bool = False) -> DataFrame:
         """A table's own rows. Its surrogate key is sure to be there only if `keyed`."""
 
-    @abstractmethod
-    def tables(self) -> dict[str, DataFrame]:
-        """All seven tables by name, with their declared columns."""
-
     @abstractmethod
     def most_results_per(self, dimension: Table) -> int:
         """An upper bound on the results of any one member, from a scan of a single column."""
@@ -56,6 +54,10 @@ class Star(ABC):
     def link_column(self, dimension: Table) -> str:
         """The column by which other tables point to a dimension."""
 
+    @abstractmethod
+    def _narrowed(self, table: Table, members: Mapping[Table, DataFrame]) -> DataFrame:
+        """Each fact once, joined to the chosen members of the filtered dimensions."""
+
     @abstractmethod
     def _where_known(self, facts: DataFrame, dimension: Table) -> DataFrame:
         """The facts that have a row in a dimension whose columns aren't wanted."""
@@ -65,7 +67,8 @@ class Star(ABC):
         return replace(self, filters=(*self.filters, (dimension, condition)))
 
     def seasons(self, first: int, last: int) -> Star:
-        return self.where(RACE, F.col("year").between(first, last))
+        chosen = F.col("year").between(first, last)
+        return replace(self.where(RACE, chosen), years=(*self.years, chosen))
 
     def season(self, year: int | None) -> Star:
         """One season, or all of them for None."""
@@ -93,8 +96,11 @@ class Star(ABC):
         """
         joined = {*dimensions, *dict(self.filters)}
         members = concurrently(self.spark, lambda dimension: self.dimension(dimension, dimension in keys), joined)
-        rows = self.table(table)
+        filtered = {dimension: members[dimension] for dimension in table.links if dimension in dict(self.filters)}
+        rows = self._narrowed(table, filtered)
         for dimension in _JOIN_ORDER:
+            if dimension in filtered:
+                continue
             if dimension in members:
                 rows = rows.join(members[dimension], self.link_column(dimension))
             elif dimension in table.requires:
@@ -113,23 +119,38 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """One release of a loaded warehouse. Its facts were checked on load, so unused dimensions aren't read."""
+    """One release of a loaded warehouse. Its facts were checked on load, so unused dimensions aren't read.
+
+    Facts lie in one folder per season, and only the folders of the chosen seasons are opened.
+    """
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}"
 
     def table(self, table: Table, keyed: bool = True) -> DataFrame:
-        return read_table(self.spark, table.schema, self.path(table))
+        return read_table(self.spark, table.schema, self.path(table)).select(table.columns)
 
     def tables(self) -> dict[str, DataFrame]:
+        """All seven tables by name, whole, with their declared columns."""
         return {table.name: self.table(table) for table in TABLES}
 
+    def by_season(self, table: Table) -> DataFrame:
+        """The facts of the chosen seasons, with their `year`."""
+        facts = read_table(self.spark, f"{table.schema}, year int", self.path(table))
+        return reduce(DataFrame.where, self.years, facts)
+
     def most_results_per(self, dimension: Table) -> int:
-        return largest_group_size(self.table(RESULTS), dimension.key)
+        return largest_group_size(self.by_season(RESULTS), dimension.key)
 
     def link_column(self, dimension: Table) -> str:
         return dimension.key
 
+    def _narrowed(self, table: Table, members: Mapping[Table, DataFrame]) -> DataFrame:
+        rows = self.by_season(table).drop("year")
+        for dimension, chosen in members.items():
+            rows = rows.join(chosen, dimension.key)
+        return rows
+
     def _where_known(self, facts: DataFrame, dimension: Table) -> DataFrame:
         return facts
 
@@ -138,28 +159,9 @@ class RawStar(Star):
     """The warehouse as a view over raw tables. It joins on natural ids and needs no load."""
 
     def table(self, table: Table, keyed: bool = False) -> DataFrame:
-        rows = table.conform(read_raw(self.spark, self.folder, table.source))
-        if table.requires:
-            # Copies agree in their links too. Naming those lets Spark narrow the facts ahead of
-            # the shuffle, which it does when the chosen members are few enough to broadcast.
-            rows = rows.dropDuplicates([table.id, *(link.id for link in table.requires)])
-            for dimension in table.requires:
-                if dimension in dict(self.filters):
-                    rows = rows.join(self._ids(dimension), dimension.id, "left_semi")
+        rows = self._narrowed(table, {}) if table.requires else self._conformed(table)
         return number_rows(rows, table.id, table.key) if keyed else rows
 
-    def tables(self) -> dict[str, DataFrame]:
-        """Natural ids stand in for the keys here. They join and sort alike, and need no numbering."""
-
-        def view(table: Table) -> DataFrame:
-            rows = self.facts(table) if table.requires else self.table(table)
-            rows = rows.withColumns({known.key: F.col(known.id) for known in (table, *table.requires)})
-            for link in table.optional:
-                rows = rows.join(self._ids(link).withColumn(link.key, F.col(link.id)), link.id, "left")
-            return rows.select(table.columns)
-
-        return {table.name: rows for table, rows in concurrently(self.spark, view, TABLES).items()}
-
     def most_results_per(self, dimension: Table) -> int:
         results = read_raw(self.spark, self.folder, RESULTS.source)
         return largest_group_size(results.dropna(subset=dimension.source_id), dimension.source_id)
@@ -168,10 +170,20 @@ class RawStar(Star):
         return dimension.id
 
     def _where_known(self, facts: DataFrame, dimension: Table) -> DataFrame:
-        return facts.join(self._ids(dimension), dimension.id)
+        return facts.join(self.dimension(dimension).select(dimension.id), dimension.id)
+
+    def _narrowed(self, table: Table, members: Mapping[Table, DataFrame]) -> DataFrame:
+        """Filters come first, so the unfiltered facts are shuffled once at most, by a join that can split hot keys.
+
+        Copies agree in their links too. Naming those lets them be dropped on the partitions of that join.
+        """
+        rows = self._conformed(table)
+        for dimension, chosen in members.items():
+            rows = rows.join(chosen, dimension.id)
+        return rows.dropDuplicates([table.id, *(link.id for link in table.requires)])
 
-    def _ids(self, dimension: Table) -> DataFrame:
-        return self.dimension(dimension).select(dimension.id)
+    def _conformed(self, table: Table) -> DataFrame:
+        return table.conform(read_raw(self.spark, self.folder, table.source))
 
 
 def published_star(spark: SparkSession, warehouse_dir: str) -> StoredStar | None:

@@ -26,8 +26,8 @@ def stored_result_ids(spark, warehouse):
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
 def test_a_full_load_writes_every_table(spark, awkward_dir, warehouse_dir, table):
     stored = spark.read.parquet(published_star(spark, warehouse_dir).path(table))
-    assert stored.dtypes == list(table.types.items())
-    assert_same_rows(stored, expected_table(awkward_dir, table.name))
+    assert stored.dtypes == [*table.types.items(), *[("year", "int")] * bool(table.requires)]
+    assert_same_rows(stored.select(table.columns), expected_table(awkward_dir, table.name))
 
 
 def test_a_reload_in_another_order_gives_the_same_tables_and_keys(spark, warehouse_dir, tmp_path):
