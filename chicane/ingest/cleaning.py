@@ -7,15 +7,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from chicane.functions.text import SCIENTIFIC, to_double, to_integer
+from chicane.functions.text import SCIENTIFIC, clean_text, to_double, to_integer
 from chicane.operators.combine import union_all
-from chicane.operators.profiling import clean_nulls, column, null_cells
+from chicane.operators.profiling import TEXT_KINDS, clean_nulls, column, null_cells, text_kind
 from chicane.session import concurrently
-from chicane.sources.csv_files import dataset_files, read_csv_text
+from chicane.sources.csv_files import CsvText, dataset_files, read_csv_text
 from chicane.sources.raw import HISTORY_TABLES, SCHEMAS, raw_path
-from chicane.sources.storage import write_table
+from chicane.sources.storage import Workspace, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -48,28 +48,68 @@ def clean_tables(tables: Mapping[str, DataFrame], processed_dir: str) -> DataFra
     return union_all(concurrently(spark, clean, tables).values())
 
 
-def read_export(spark: SparkSession, csv_dir: str, line_breaks: bool = True) -> dict[str, DataFrame]:
-    """The history tables found as CSV files in `csv_dir`, under the raw layer's schemas.
+def clean_export(spark: SparkSession, csv_dir: str, processed_dir: str, line_breaks: bool = True) -> DataFrame:
+    """Write every CSV file in `csv_dir`, with all its columns, as a cleaned table, and summarise each.
 
-    Headers match in any case and order. An absent column and an unreadable number are null.
+    Cells are counted and cleaned as text, and only then converted: to the raw layer's type where it
+    declares one, and else to the narrowest that fits. Column names become lower case. Overlong records
+    and values that can't be converted are counted, and kept in `_quarantine/<table>`.
     """
+    paths = dataset_files(spark, csv_dir)
+    for file, table in _TABLE_OF_FILE.items():
+        if file in paths and table not in paths:
+            paths[table] = paths.pop(file)
 
-    def typed(field: StructField, headers: Mapping[str, str]) -> Column:
-        dtype = field.dataType.simpleString()
-        if field.name not in headers:
-            return F.lit(None).cast(dtype)
-        text = column(headers[field.name])
-        if dtype == "double":
-            return to_double(text, SCIENTIFIC)
-        return text if dtype == "string" else to_integer(text, dtype)
-
-    def read(name: str) -> DataFrame:
-        text = read_csv_text(spark, paths[name], line_breaks=line_breaks)
-        headers = {header.lower(): header for header in text.columns}
-        return text.select(*(typed(field, headers).alias(field.name) for field in StructType.fromDDL(SCHEMAS[name])))
-
-    paths = {_TABLE_OF_FILE.get(name, name): path for name, path in dataset_files(spark, csv_dir).items()}
-    found = [name for name in HISTORY_TABLES if name in paths]
-    if not found:
-        raise FileNotFoundError(f"{csv_dir} holds no CSV file of the race history")
-    return concurrently(spark, read, found)
+    def clean(name: str) -> DataFrame:
+        # The file is parsed once. The later passes read a columnar copy, which any number of tasks can share.
+        with Workspace(spark, "text") as work:
+            text = CsvText(work.save(read_csv_text(spark, paths[name], line_breaks=line_breaks).records))
+            counts = _clean_text_table(text, name, processed_dir)
+        types = dict.fromkeys(counts, "bigint") | {"column_count": "int"}
+        figures = (F.lit(count).cast(types[label]).alias(label) for label, count in counts.items())
+        return spark.range(1, numPartitions=1).select(F.lit(name).alias("table_name"), *figures)
+
+    return union_all(concurrently(spark, clean, paths).values())
+
+
+def _clean_text_table(text: CsvText, name: str, processed_dir: str) -> dict[str, int]:
+    rows = text.rows()
+    declared = StructType.fromDDL(SCHEMAS[name]) if name in HISTORY_TABLES else []
+    types = {field.name: field.dataType.simpleString() for field in declared}
+    cells = {header.lower(): clean_text(column(header)) for header in rows.columns}
+    undeclared = [label for label in cells if label not in types]
+    row_count, nulls_before, nulls_after, *kinds = rows.agg(
+        F.count("*"),
+        null_cells(rows),
+        sum((F.count_if(cell.isNull()) for cell in cells.values()), F.lit(0)),
+        *(F.max(text_kind(cells[label])) for label in undeclared),
+    ).first()
+    types |= {label: list(TEXT_KINDS.values())[kind or 0] for label, kind in zip(undeclared, kinds)}
+
+    values = {label: _converted(cell, types[label]) for label, cell in cells.items()}
+    if values:
+        typed = rows.select(*(value.alias(label) for label, value in values.items()))
+        write_table(typed, raw_path(processed_dir, name))
+
+    quarantine = text.rejected().select(F.lit(None).cast("string").alias("column_name"), F.col("record").alias("text"))
+    if numeric := [label for label in cells if types[label] != "string"]:
+        lost = (F.struct(F.lit(label), F.when(values[label].isNull(), cells[label])) for label in numeric)
+        quarantine = quarantine.union(rows.select(F.inline(F.array(*lost))).dropna())
+    stored = write_table(quarantine, f"{processed_dir}/_quarantine/{name}")
+    set_aside, bad_values = stored.agg(F.count("*"), F.count("column_name")).first()
+    if set_aside:
+        logger.warning("%s: set aside %d records and %d values", name, set_aside - bad_values, bad_values)
+    return {
+        "row_count": row_count,
+        "column_count": len(cells),
+        "nulls_before": nulls_before,
+        "nulls_after": nulls_after,
+        "rejected_rows": set_aside - bad_values,
+        "bad_values": bad_values,
+    }
+
+
+def _converted(text: Column, dtype: str) -> Column:
+    if dtype == "double":
+        return to_double(text, SCIENTIFIC)
+    return text if dtype == "string" else to_integer(text, dtype)

@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.functions.lap_time import lap_time_ms, to_minutes
-from chicane.ingest import cleaning, landing
+from chicane.ingest import cleaning, landing, merging
 from chicane.operators import profiling
-from chicane.sources.csv_files import scan_dataset, scan_landing_folder
-from chicane.sources.raw import HISTORY_TABLES, raw_path, read_distinct, read_raw
-from chicane.sources.storage import output_path, write_table
+from chicane.operators.combine import union_all
+from chicane.operators.selection import Members
+from chicane.session import concurrently
+from chicane.sources.csv_files import ScannedCsv, scan_dataset, scan_landing_folder
+from chicane.sources.raw import HISTORY_TABLES, SCHEMAS, raw_path, read_as_stored, read_distinct, read_raw
+from chicane.sources.storage import empty_table, output_path, write_table
 from chicane.warehouse.schema import TABLES
 
+INSPECTED_TABLES = (*HISTORY_TABLES, "career_stats")
+
 
 def _tables(spark: SparkSession, data_dir: str, names: Iterable[str] = HISTORY_TABLES) -> dict[str, DataFrame]:
     return {name: read_raw(spark, data_dir, name) for name in names}
 
 
+def _as_stored(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    return concurrently(spark, lambda name: read_as_stored(spark, data_dir, name), names)
+
+
 def land_downloads(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Gather the files `<data_dir>/<dataset>/<filename>` into the raw table `landing_files` in `output_dir`."""
     return write_table(scan_landing_folder(spark, data_dir), raw_path(output_dir, "landing_files")).drop("content")
@@ -38,6 +48,12 @@ def clean_landed_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return landing.clean_files(read_raw(spark, data_dir, "landing_files"), output_path(spark, output_dir, "landed"))
 
 
+def merge_landed_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge all landed files of one name into a typed table, and report column drift and failed conversions."""
+    folder = output_path(spark, output_dir, "merged")
+    return merging.merge_tables(read_raw(spark, data_dir, "landing_files"), folder)
+
+
 def csv_results_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the records of all landed results files, and store them in one folder per verdict.
 
@@ -61,9 +77,8 @@ def clean_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def clean_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, line_breaks: bool = True
 ) -> DataFrame:
-    """Do as `clean_dataset` for a `data_dir` that holds the history as CSV files."""
-    tables = cleaning.read_export(spark, data_dir, line_breaks)
-    return cleaning.clean_tables(tables, output_path(spark, output_dir, "processed"))
+    """Write every CSV file in `data_dir` to the processed layer, and count its nulls and what was set aside."""
+    return cleaning.clean_export(spark, data_dir, output_path(spark, output_dir, "processed"), line_breaks)
 
 
 def clean_nulls(spark: SparkSession, data_dir: str, table: str = "results") -> DataFrame:
@@ -77,13 +92,36 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns, types and row count of each history table."""
-    return profiling.schema_profile(_tables(spark, data_dir))
+    """List the columns, types and row count of each stored history table, and how they differ from the declared."""
+    declared = {name: empty_table(spark, SCHEMAS[name]) for name in HISTORY_TABLES}
+    return profiling.schema_drift(_as_stored(spark, data_dir, HISTORY_TABLES), declared)
+
 
+def column_statistics(spark: SparkSession, data_dir: str, tables: Members = INSPECTED_TABLES) -> DataFrame:
+    """Show what each stored column holds: its type, distinct values, skew, range and longest text."""
+    return profiling.column_statistics(_as_stored(spark, data_dir, tables))
 
-def dataset_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every CSV file in `data_dir` as a table, and list its columns, inferred types and row count."""
-    return profiling.schema_profile(scan_dataset(spark, data_dir))
+
+def dataset_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Read every CSV file in `data_dir` as a table, and list its columns, inferred types and row count.
+
+    Records that are longer than their header are counted in `rejected_rows`, and stored as `rejected_records`.
+    """
+    scans = scan_dataset(spark, data_dir, line_breaks)
+
+    def rejected(name: str, scan: ScannedCsv) -> DataFrame:
+        return scan.rejected.where(F.lit(scan.rejected_rows > 0)).select(F.lit(name).alias("table_name"), "record")
+
+    write_table(union_all(starmap(rejected, scans.items())), output_path(spark, output_dir, "rejected_records"))
+    columns = [
+        (name, ordinal, *field, scan.row_count, scan.rejected_rows)
+        for name, scan in scans.items()
+        for ordinal, field in enumerate(scan.rows.dtypes, start=1)
+    ]
+    shape = "table_name string, ordinal int, column_name string, data_type string"
+    return spark.createDataFrame(columns, f"{shape}, row_count bigint, rejected_rows bigint")
 
 
 def sentinel_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from chicane.functions.text import CSV_NULL_TOKENS, clean_text, is_missing, to_d
 from chicane.operators.combine import join_groups
 from chicane.operators.profiling import TEXT_KINDS, text_kind
 from chicane.operators.selection import where_equal
-from chicane.operators.skew import group_limit
 from chicane.sources.storage import write_table
 
 FILE_COLUMNS = ("file_id", "dataset", "filename")
@@ -50,7 +49,7 @@ def csv_files(landing: DataFrame) -> DataFrame:
     return files.withColumn("header", F.coalesce(csv_fields(F.col("header")), F.array()))
 
 
-def _records(files: DataFrame, **carried: Column) -> DataFrame:
+def split_records(files: DataFrame, **carried: Column) -> DataFrame:
     """One row per record after the header, with its `cells`, and `too_long` if the header has fewer.
 
     `carried` columns are worked out once per file. Records are dealt out in slices before they are
@@ -65,13 +64,13 @@ def _records(files: DataFrame, **carried: Column) -> DataFrame:
     return cells.withColumn("too_long", F.size("cells") > F.col("column_count"))
 
 
-def _has_value(cell: Column) -> Column:
+def has_value(cell: Column) -> Column:
     """Before cleaning: whether a cell is neither empty nor a common null token."""
     return ~cell.isin(*CSV_NULL_TOKENS)
 
 
-def _cleaned(cell: Column) -> Column:
-    return F.when(_has_value(cell), clean_text(cell))
+def cleaned_cell(cell: Column) -> Column:
+    return F.when(has_value(cell), clean_text(cell))
 
 
 def describe_files(landing: DataFrame) -> DataFrame:
@@ -85,18 +84,22 @@ def describe_files(landing: DataFrame) -> DataFrame:
 
 
 def write_manifests(files: DataFrame, path: str) -> None:
-    """Replace the JSON manifests at `path`: one document per dataset, listing `describe_files` rows.
+    """Replace the manifests at `path`: JSON Lines with one document per dataset, listing `describe_files` rows.
 
-    A dataset with more files than one task may hold is spread over documents numbered by `part`.
+    No document is ever held in memory. Each file's entry is rendered as a row of text, the first and the last
+    with the document's opening and closing, and the rows are sorted and streamed out one after another.
     """
-    parts = files.groupBy("dataset").agg(F.ceil(F.count("*") / group_limit(files.sparkSession)).alias("parts"))
+    ends = files.groupBy("dataset").agg(F.min("filename").alias("first"), F.max("filename").alias("last"))
+    heading = F.to_json(F.struct("dataset", F.current_timestamp().alias("download_timestamp")))
     entry = F.struct("filename", F.col("row_count").alias("rows"), F.col("column_count").alias("columns"), "size_kb")
-    manifests = (
-        join_groups(files, parts, ["dataset"])
-        .groupBy("dataset", (F.pmod(F.xxhash64("filename"), F.col("parts")) + 1).alias("part"), "parts")
-        .agg(F.current_timestamp().alias("download_timestamp"), F.sort_array(F.collect_list(entry)).alias("files"))
+    text = F.concat(
+        F.when(F.col("filename") == F.col("first"), F.regexp_replace(heading, r"\}\z", ',"files":[')).otherwise(""),
+        F.to_json(entry),
+        F.when(F.col("filename") == F.col("last"), "]}\n").otherwise(","),
     )
-    manifests.write.mode("overwrite").json(path)
+    rendered = join_groups(files, ends, ["dataset"]).select("dataset", "filename", text.alias("text"))
+    in_order = rendered.repartition("dataset").sortWithinPartitions("dataset", "filename")
+    in_order.select("text").write.mode("overwrite").text(path, lineSep=" ")
 
 
 def clean_files(landing: DataFrame, folder: str) -> DataFrame:
@@ -109,11 +112,11 @@ def clean_files(landing: DataFrame, folder: str) -> DataFrame:
     files = csv_files(landing)
     kept = ~F.col("too_long")
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("column_count") - F.size("cells"))
-    values_before = F.array_size(F.filter("cells", _has_value))
-    cleaned = _records(files).select(
+    values_before = F.array_size(F.filter("cells", has_value))
+    cleaned = split_records(files).select(
         *FILE_COLUMNS,
         "record_no",
-        F.when(kept, F.concat(F.transform("cells", _cleaned), padding)).alias("cells"),
+        F.when(kept, F.concat(F.transform("cells", cleaned_cell), padding)).alias("cells"),
         F.when(kept, F.col("column_count") - values_before).alias("nulls_before"),
         F.when(~kept, F.col("record")).alias("record"),
         F.col("too_long").alias("rejected"),
@@ -151,9 +154,9 @@ def profile_columns(landing: DataFrame) -> DataFrame:
     """
     files = csv_files(landing)
     kept_cells = F.when(~F.col("too_long"), F.col("cells"))
-    cells = _records(files).select("file_id", F.posexplode(kept_cells).alias("index", "cell"))
+    cells = split_records(files).select("file_id", F.posexplode(kept_cells).alias("index", "cell"))
     cell = F.col("cell")
-    found = cells.withColumn("kind", F.when(_has_value(cell), text_kind(cell))).groupBy("file_id", "index").agg(
+    found = cells.withColumn("kind", F.when(has_value(cell), text_kind(cell))).groupBy("file_id", "index").agg(
         F.max("kind").alias("raw_kind"),
         F.max(F.when(~is_missing(cell), F.col("kind"))).alias("cleaned_kind"),
         F.count("*").alias("cell_count"),
@@ -179,8 +182,8 @@ def scan_results_files(landing: DataFrame) -> DataFrame:
     """
     files = csv_files(landing.where(F.col("filename") == "results.csv"))
     places = F.array(*((F.array_position("header", field) - 1).cast("int") for field, _, _ in RESULTS_FILE_FIELDS))
-    records = _records(files, places=places)
-    wanted = F.transform("places", lambda place: _cleaned(F.get("cells", place)))
+    records = split_records(files, places=places)
+    wanted = F.transform("places", lambda place: cleaned_cell(F.get("cells", place)))
     texts = records.withColumn("texts", F.when(~F.col("too_long"), wanted))
 
     def converted(text: Column, dtype: str) -> Column:

@@ -34,6 +34,8 @@ SCHEMAS = {
         resultid bigint, raceid bigint, driverid bigint, constructorid bigint, grid int, positionorder int,
         points double, laps int, statusid bigint, note string""",
     "landing_files": "fileid bigint, dataset string, filename string, content string",
+    "career_stats": """summaryid bigint, driver string, nationality string, race_entries int, race_wins int,
+        podiums int, points double, win_rate double, podium_rate double""",
 }
 
 HISTORY_TABLES = (
@@ -49,6 +51,7 @@ ROW_IDENTITY = {
     "lap_times": ["raceid", "driverid", "lap"],
     "pit_stops": ["raceid", "driverid", "stop"],
     "result_revisions": ["revisionid"],
+    "career_stats": ["summaryid"],
 }
 
 BATCH_SIZE_SETTING = "spark.chicane.stream.maxBytesPerTrigger"
@@ -65,6 +68,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, SCHEMAS[name], raw_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table with the columns and types that its files have, whatever is declared."""
+    return spark.read.option("mergeSchema", True).parquet(raw_path(data_dir, name))
+
+
 def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with each row once. Copies are combined before the shuffle, however many there are."""
     return drop_copies(read_raw(spark, data_dir, name), ROW_IDENTITY[name])

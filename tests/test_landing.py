@@ -4,7 +4,7 @@ import csv
 import io
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ import pytest
 from chicane.functions.text import CSV_NULL_TOKENS
 from chicane.ingest import jobs
 from chicane.ingest.landing import RESULTS_FILE_FIELDS, read_cleaned_file
+from chicane.ingest.merging import merged_table_path
 from tests.history import write_history
 
 ODD_CONTENTS = [
@@ -65,7 +66,8 @@ def rows_of(frame):
 
 
 def manifests(folder):
-    return [json.loads(line) for path in Path(folder, "manifests/datasets").glob("*.json") for line in path.open()]
+    paths = Path(folder, "manifests/datasets").glob("part-*")
+    return [json.loads(line) for path in paths for line in path.open() if line.strip()]
 
 
 def test_manifests_describe_every_file_and_are_replaced(spark, files, landing_dir, tmp_path):
@@ -83,12 +85,48 @@ def test_manifests_describe_every_file_and_are_replaced(spark, files, landing_di
     assert sorted(listed) == sorted(row[1:] for row in expected)
 
 
-def test_the_manifest_of_a_huge_dataset_comes_in_parts(spark, tmp_path, tight_limits):
-    many = [{"fileid": n, "dataset": "big", "filename": f"{n}.csv", "content": "a"} for n in range(100)]
+def test_a_huge_dataset_has_one_manifest(spark, tmp_path, tight_limits):
+    many = [{"fileid": n, "dataset": 'big "}', "filename": f"{n}.csv", "content": "a"} for n in range(66_000)]
     jobs.ingest_manifest(spark, write_history(tmp_path / "raw", landing_files=many), str(tmp_path))
-    documents = manifests(tmp_path)
-    assert sorted((document["part"], document["parts"]) for document in documents) == [(1, 4), (2, 4), (3, 4), (4, 4)]
-    assert sum(len(document["files"]) for document in documents) == 100
+    (document,) = manifests(tmp_path)
+    assert document["dataset"] == 'big "}'
+    assert [entry["filename"] for entry in document["files"]] == sorted(file["filename"] for file in many)
+    assert spark.read.json(f"{tmp_path}/manifests/datasets").count() == 1
+
+
+def test_merged_tables_hold_every_record_and_field(spark, files, landing_dir, tmp_path):
+    headers, records = defaultdict(Counter), defaultdict(list)
+    for file, header, kept, _ in read_all(files):
+        headers[file["filename"][:-4]].update(set(header))
+        records[file["filename"][:-4]] += [dict(zip(header[::-1], record[::-1])) for record in kept]
+
+    def described(table, name):
+        raw = [record.get(name) for record in records[table]]
+        values = [cell for cell in cleaned(raw) if cell is not None]
+        numbers = [cell for cell in values if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", cell, re.A)]
+        whole = all(re.fullmatch(r" *[+-]?\d+ *", cell) and -(2**63) <= int(cell) < 2**63 for cell in numbers)
+        kind = "text" if 20 * len(numbers) < 19 * len(values) else "integer" if whole else "double"
+        counts = headers[table][name], len(raw), raw.count(None), len(raw) - len(values)
+        return table, name, *counts, kind if values else "empty", (len(values) - len(numbers)) * (kind != "text")
+
+    expected = Counter(described(table, name) for table, names in headers.items() for name in names)
+    assert rows_of(jobs.merge_landed_tables(spark, landing_dir, str(tmp_path))) == expected
+
+
+def test_merging_types_and_quarantines_and_replaces_earlier_output(spark, tmp_path):
+    def merge(run, *contents):
+        landed = [{"fileid": n, "dataset": str(n), "filename": f"{run}.csv", "content": text} for n, text in contents]
+        jobs.merge_landed_tables(spark, write_history(tmp_path / run, landing_files=landed), str(tmp_path))
+        return merged_table_path(f"{tmp_path}/merged", run)
+
+    earlier = merge("earlier", (0, "a\n1"))
+    laps = merge("laps*", (1, "lap,a.b\n" + "1, x\n" * 18 + "pit,\\N\n1,2,3"), (2, "Lap,lap\n0.5,2"))
+    table = spark.read.parquet(laps)
+    assert table.dtypes == [("Lap", "double"), ("lap_", "bigint"), ("a.b", "string")] and not Path(earlier).exists()
+    assert rows_of(table) == {(None, 1, " x"): 18, (None, None, None): 1, (0.5, 2, None): 1}
+    quarantine = f"{tmp_path}/merged/_quarantine"
+    assert spark.read.parquet(f"{quarantine}/values").select("file_id", "value").collect() == [(1, "pit")]
+    assert spark.read.parquet(f"{quarantine}/records").select("file_id", "record").collect() == [(1, "1,2,3")]
 
 
 def test_cleaned_files_keep_every_record(spark, files, landing_dir, tmp_path):

@@ -10,10 +10,11 @@ from chicane.ingest import jobs
 from chicane.operators.profiling import clean_nulls
 from chicane.session import overridden
 from chicane.sources import jdbc, storage
-from chicane.sources.csv_files import read_csv, scan_dataset, write_csv
+from chicane.sources.csv_files import read_csv, scan_csv, scan_dataset, write_csv
 from chicane.sources.publishing import AppendTable, Releases, UpsertTable
 from chicane.sources.raw import read_raw
 from tests.compare import assert_same_rows, contents, expected_table
+from tests.history import write_history
 
 SCHEMA = "id int, name string"
 
@@ -97,21 +98,56 @@ def download(tmp_path):
 
 
 def test_a_dataset_is_scanned_with_inferred_types(spark, download):
-    tables = scan_dataset(spark, str(download))
+    tables = {name: scan.rows for name, scan in scan_dataset(spark, str(download)).items()}
     assert list(tables) == ["results", "status"]
     assert [dtype for _, dtype in tables["results"].dtypes] == ["bigint", "double", "string", "bigint", "string"]
     assert contents(tables["results"]) == [(2, 0.5, "3", 4, None), (5_000_000_000, 1.0, "\\N", None, "x")]
-    assert ("status", 2, "statusId", "bigint", 1) in contents(jobs.dataset_scan(spark, str(download)))
+    assert ("status", 2, "statusId", "bigint", 1, 0) in contents(jobs.dataset_scan(spark, str(download)))
 
 
 def test_a_csv_export_becomes_processed_tables(spark, download, tmp_path):
     summary = jobs.clean_csv_export(spark, str(download), str(tmp_path))
-    assert contents(summary) == [("results", 2, 18, 29, 30), ("statuses", 1, 2, 0, 0)]
+    assert contents(summary) == [("results", 2, 5, 2, 3, 0, 0), ("statuses", 1, 2, 0, 0, 0, 0)]
     results = read_raw(spark, f"{tmp_path}/processed", "results").select("resultid", "points", "position", "grid")
     assert contents(results) == [(2, 0.5, "3", 4), (5_000_000_000, 1.0, None, None)]
     assert contents(read_raw(spark, f"{tmp_path}/processed", "statuses")) == [(1, 'Spun, "off"\n')]
 
 
+def test_cleaning_an_export_loses_no_file_column_or_record(spark, tmp_path):
+    (folder := tmp_path / "export").mkdir()
+    for n in range(12):
+        (folder / f"other{n}.csv").write_text("Year,url\n2020,\\N\n")
+    (folder / "blank.csv").write_text("")
+    # Deliberately damaged records, made up for this test.
+    (folder / "results.csv").write_text('resultId,grid,tyre\n1,\\N,soft\n2,pit,hard\n3,4,"a\nb",extra\n4,5\n')
+    summary = contents(jobs.clean_csv_export(spark, str(folder), str(tmp_path)))
+    assert len(summary) == 14 and summary[0] == ("blank", 0, 0, 0, 0, 0, 0)
+    assert summary[-2:] == [("other9", 1, 2, 0, 1, 0, 0), ("results", 3, 3, 1, 2, 1, 1)]
+    processed = f"{tmp_path}/processed"
+    assert contents(spark.read.parquet(f"{processed}/other9.parquet")) == [(2020, None)]
+    results = contents(spark.read.parquet(f"{processed}/results.parquet"))
+    assert results == [(1, None, "soft"), (2, None, "hard"), (4, 5, None)]
+    quarantined = spark.read.parquet(f"{processed}/_quarantine/results").collect()
+    assert set(quarantined) == {(None, '3,4,"a\nb",extra'), ("grid", "pit")}
+
+
+def test_line_ends_inside_quotes_survive_and_long_records_are_set_aside(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b'id,"text"\r\n1,"a\r\nb"\r\n\r\n2,c\r\n3\r\n4,d,\r\n')
+    scan = scan_csv(spark, f"{tmp_path}/t.csv")
+    assert contents(scan.rows) == [(1, "a\r\nb"), (2, "c"), (3, None)] and scan.rows.columns == ["id", "text"]
+    assert scan.rows.select("id").count() == scan.row_count == 3
+    assert {row.rejected_rows for row in jobs.dataset_scan(spark, str(tmp_path), str(tmp_path)).collect()} == {1}
+    assert contents(spark.read.parquet(f"{tmp_path}/rejected_records")) == [("t", "4,d,")]
+
+
+def test_a_large_file_without_line_breaks_is_split_between_tasks(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id,text\n" + "1,abc\n" * 5000 + "2,too,long\n")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        scan = scan_dataset(spark, str(tmp_path), line_breaks=False)["t"]
+        assert scan.rows.selectExpr("spark_partition_id()").distinct().count() == 4
+    assert (scan.row_count, scan.rejected_rows) == (5000, 1)
+
+
 def test_a_folder_of_downloads_becomes_landed_files(spark, download, tmp_path):
     jobs.land_downloads(spark, str(download.parent), f"{tmp_path}/raw")
     files = jobs.ingest_manifest(spark, f"{tmp_path}/raw").drop("file_id", "size_kb")
@@ -129,4 +165,25 @@ def test_the_processed_layer_is_clean_and_stays_so(spark, awkward_dir, tmp_path)
 def test_the_schema_profile_lists_every_column(spark, small_dir):
     profile = contents(jobs.schema_profile(spark, small_dir).where("table_name = 'statuses'"))
     rows = read_raw(spark, small_dir, "statuses").count()
-    assert profile == [("statuses", 1, "statusid", "bigint", rows), ("statuses", 2, "status", "string", rows)]
+    assert profile == [
+        ("statuses", 1, "statusid", "bigint", rows, "bigint", None),
+        ("statuses", 2, "status", "string", rows, "string", None),
+    ]
+
+
+def test_profiles_show_added_missing_and_retyped_columns(spark, tmp_path):
+    folder = write_history(tmp_path)
+    rows = [("1", 0.0, 2**60, True), (" 1 ", -0.0, 2**60 + 1, True), ("\\N", float("nan"), None, None)]
+    stored = spark.createDataFrame([*rows, ("1", 2.5, None, False)], "statusid string, x double, y bigint, z boolean")
+    stored.write.mode("overwrite").parquet(f"{folder}/statuses.parquet")
+    drift = jobs.schema_profile(spark, folder).dropna(subset="difference").select("column_name", "difference")
+    assert dict(drift.collect()) == {"statusid": "retyped", "status": "missing", **dict.fromkeys("xyz", "added")}
+
+    statistics = contents(jobs.column_statistics(spark, folder, ["statuses", "lap_times"]))
+    assert statistics[0] == ("lap_times", "driverid", 2, "bigint", 0, 0, 0, None, None, None)
+    assert [row[1:] for row in statistics[5:]] == [
+        ("statusid", 1, "string", 3, 2, 2, None, None, 3),
+        ("x", 2, "double", 3, 2, 2, 0.0, 2.5, None),
+        ("y", 3, "bigint", 2, 2, 1, 2.0**60, 2.0**60, None),
+        ("z", 4, "boolean", 3, 2, 2, None, None, None),
+    ]
