@@ -79,34 +79,3 @@ def team_spells(star: Star) -> DataFrame:
         F.count("*").alias("entries"),
         _total("points").alias("points"),
     )
-
-
-def _comparable(text: str) -> Column:
-    """Text that compares equal whatever its case, accents, Unicode form and spacing."""
-    return F.collate(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")), "UNICODE_CI_AI")
-
-
-def enrich_drivers(drivers: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add the fields of per-driver career summaries from another source, which has no driver ids.
-
-    Both frames have `driver_name` and `driver_nationality`, and `drivers` has `driver_id`. A summary
-    is used if its name belongs to one driver and one summary alone, or else if its name and
-    nationality together do. `matched_on` says which, and is null where a match would be a guess.
-    """
-    identity = ["driver_name", "driver_nationality"]
-    fields = [name for name in summaries.columns if name not in identity]
-
-    def unambiguous(rows: DataFrame, on: list[str], payload: Column) -> DataFrame:
-        groups = rows.groupBy(*(_comparable(name).alias(name) for name in on))
-        counted = groups.agg(F.count("*").alias("rows"), F.any_value(payload).alias("payload"))
-        return counted.where(F.col("rows") == 1).drop("rows")
-
-    def matches(label: str, on: list[str]) -> DataFrame:
-        ids = unambiguous(drivers, on, F.col("driver_id")).withColumnRenamed("payload", "driver_id")
-        found = unambiguous(summaries, on, F.struct(F.lit(label).alias("matched_on"), *fields))
-        return ids.join(found, on).select("driver_id", F.col("payload").alias(f"_{label}"))
-
-    joined = drivers.join(matches("name", identity[:1]), "driver_id", "left")
-    joined = joined.join(matches("name_and_nationality", identity), "driver_id", "left")
-    best = joined.withColumn("_match", F.coalesce("_name", "_name_and_nationality"))
-    return best.select(*drivers.columns, "_match.*")

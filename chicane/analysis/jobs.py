@@ -1,19 +1,23 @@
 """Analysis jobs.
 
-`data_dir` holds raw tables. A loaded warehouse will do for the jobs that need no laps, pit stops or
-sprints, since it doesn't store those.
+`data_dir` holds raw tables. A loaded warehouse will do for the jobs that need no laps, pit stops,
+sprints or career summaries, since it doesn't store those.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chicane.analysis import careers, circuits, network, pace, ratings
+from chicane.analysis import careers, circuits, matching, network, pace, ratings
 from chicane.sources.csv_files import scan_csv
 from chicane.sources.raw import read_distinct, read_raw
 from chicane.sources.storage import output_path, write_table
 from chicane.warehouse.schema import DRIVER, RACE
-from chicane.warehouse.star import RawStar, open_star
+from chicane.warehouse.star import RawStar, Star, open_star
+
+logger = logging.getLogger(__name__)
 
 
 def _laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +28,19 @@ def _stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.timed_stops(read_distinct(spark, data_dir, "pit_stops"))
 
 
+def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = {"summaryid": "summary_id", "driver": "driver_name", "nationality": "driver_nationality"}
+    return read_distinct(spark, data_dir, "career_stats").withColumnsRenamed(names)
+
+
+def _enriched(star: Star, summaries: DataFrame, output_dir: str | None) -> DataFrame:
+    drivers, path = star.dimension(DRIVER), output_path(star.spark, output_dir, "career_matches")
+    matches = write_table(matching.match_summaries(drivers, summaries), path)
+    if problems := dict(matches.dropna(subset="problem").groupBy("problem").count().collect()):
+        logger.warning("Career summaries without a driver, listed in %s: %s", path, problems)
+    return matching.enrich_drivers(drivers, matches)
+
+
 def championship_with_sprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add sprint points to the season standings, and show how they change the ranks."""
     return careers.championship_with_sprints(RawStar(spark, data_dir))
@@ -34,9 +51,24 @@ def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.career_summary(open_star(spark, data_dir))
 
 
-def enrich_drivers(spark: SparkSession, data_dir: str, summaries_csv: str) -> DataFrame:
-    """Add the fields of a CSV of career summaries to the drivers, by `driver_name` and `driver_nationality`."""
-    return careers.enrich_drivers(open_star(spark, data_dir).dimension(DRIVER), scan_csv(spark, summaries_csv))
+def career_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each of the second publisher's career summaries its driver, or the reason why it has none."""
+    return matching.match_summaries(RawStar(spark, data_dir).dimension(DRIVER), _summaries(spark, data_dir))
+
+
+def career_stats_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the second publisher's career figures to the drivers, and store what became of each summary."""
+    return _enriched(RawStar(spark, data_dir), _summaries(spark, data_dir), output_dir)
+
+
+def enrich_drivers(spark: SparkSession, data_dir: str, summaries_csv: str, output_dir: str | None = None) -> DataFrame:
+    """Do as `career_stats_enrichment` for a CSV file with `driver_name`, `driver_nationality` and any fields."""
+    return _enriched(open_star(spark, data_dir), scan_csv(spark, summaries_csv).rows, output_dir)
+
+
+def career_match_review(spark: SparkSession, data_dir: str, max_edits: int = matching.MAX_EDITS) -> DataFrame:
+    """Suggest drivers with nearly the same name for the career summaries that name nobody."""
+    return matching.suggest_drivers(RawStar(spark, data_dir).dimension(DRIVER), _summaries(spark, data_dir), max_edits)
 
 
 def driver_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,20 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from chicane.analysis.careers import enrich_drivers
+from chicane.analysis import jobs as analysis
 from chicane.dashboards import charts
 from chicane.dashboards import jobs as dashboards
 from chicane.dashboards.extract import VIEW_NAME
 from chicane.features import jobs as features
 from chicane.features.season import rolling_form, with_features
+from chicane.ingest import jobs as ingest
 from chicane.reports import jobs as reports
 from chicane.reports.stored import REPORT_MEASURES, publish_reports, register_views, run_report
+from chicane.warehouse import jobs as warehouse
+from chicane.warehouse.schema import TABLES
 from chicane.warehouse.star import published_star
-from tests.compare import assert_same_rows, expected_table
-from tests.history import COLLISION, DISQUALIFIED, ENGINE, FINISHED, result, write_history
+from tests.compare import assert_same_rows, contents, expected_table
+from tests.history import COLLISION, DISQUALIFIED, ENGINE, FINISHED, UNKNOWN_ID, result, write_history
 
 
 def values(frame, name, order="result_id"):
@@ -131,19 +134,64 @@ def test_published_reports_are_written_in_order(spark, warehouse_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/rolling_form_report").isEmpty()
 
 
-def test_career_summaries_are_matched_only_where_the_driver_is_certain(spark):
-    people = [
-        (1, "André  Alone", "A"),
-        (2, "Sam Twin", "A"),
-        (3, "Sam Twin", "B"),
-        (4, "Kim Same", "A"),
-        (5, "Kim Same", "A"),
-        (6, "No Summary", None),
+def test_sql_on_raw_tables_sees_the_whole_warehouse_with_its_keys(spark, awkward_dir):
+    reports.stored_sql_reports(spark, awkward_dir)
+    for table in TABLES:
+        assert_same_rows(spark.table(table.name), expected_table(awkward_dir, table.name))
+
+
+def test_the_headline_gap_is_zero_on_a_tie_and_null_without_a_rival(spark, tmp_path):
+    scores = [(2022, 1, 7.0), (2023, 2, 5.0), (2023, 1, 5.0), (2024, 1, 1.0), (2024, 3, 9.5)]
+    results = [result(n, year=year, driverid=who, points=points) for n, (year, who, points) in enumerate(scores)]
+    assert contents(dashboards.season_headline(spark, write_history(tmp_path, results=results))) == [
+        (2022, "Ada Number1", 7, None, 20), (2023, "Ada Number1", 5, 0, 20), (2024, "Ada Number3", 9.5, 8.5, 20),
+    ]
+
+
+def test_reliability_at_the_end_of_a_spell_covers_the_season_across_teams(spark, tmp_path):
+    starts = [(1, FINISHED), (1, ENGINE), (2, FINISHED)]
+    results = [result(n, round_no=n, constructorid=team, statusid=how) for n, (team, how) in enumerate(starts, 1)]
+    rows = features.season_end_reliability(spark, write_history(tmp_path, results=results))
+    assert contents(rows.select("constructor_name", "round", "reliability_rate")) == [
+        ("Team 1", 2, 50), ("Team 2", 3, 66.7),
     ]
-    drivers = spark.createDataFrame(people, "driver_id bigint, driver_name string, driver_nationality string")
-    summaries = spark.createDataFrame(
-        [(" ANDRE ALONE", "Other", 1), ("Sam Twin", "b", 2), ("Kim Same", "A", 3), ("No Driver", "A", 4)],
-        "driver_name string, driver_nationality string, wins int",
-    )
-    enriched = enrich_drivers(drivers, summaries).orderBy("driver_id").select("matched_on", "wins").collect()
-    assert enriched == [("name", 1), (None, None), ("name_and_nationality", 2), *[(None, None)] * 3]
+
+
+def test_a_sprint_can_turn_the_title(spark, tmp_path):
+    results = [result(1, points=25.0), result(2, driverid=2, points=18.0)]
+    sprints = [result(0, driverid=2, points=8.0, sprintid=1)] * 2 + [result(0, driverid=3, points=None, sprintid=2)]
+    folder = write_history(tmp_path, results=results, sprint_results=sprints)
+    shown = "driver_id", "total_points", "championship_rank", "rank_without_sprints"
+    standings = analysis.championship_with_sprints(spark, folder).select(*shown)
+    assert contents(standings) == [(1, 25, 2, 1), (2, 26, 1, 2), (3, 0, 3, 3)]
+
+
+def test_the_faster_qualifier_can_be_the_slower_racer(spark, tmp_path):
+    qualifying = [
+        {"qualifyid": 1, "raceid": 1, "driverid": 1, "q1": "1:21.000", "q2": "1:20.000", "q3": "0"},
+        {"qualifyid": 2, "raceid": 1, "driverid": 2, "q1": "1:30.000"},
+    ]
+    times = [(1, "1:39"), (1, "1:41"), (1, "\\N"), (2, "90"), (3, "85")]
+    laps = [{"raceid": 1, "driverid": who, "lap": lap, "time": time} for lap, (who, time) in enumerate(times)]
+    rows = analysis.qualifying_vs_race_pace(spark, write_history(tmp_path, qualifying=qualifying, lap_times=laps))
+    shown = "driver_id", "qualifying_ms", "median_lap_ms", "pace_ratio", "qualifying_rank", "race_pace_rank"
+    assert contents(rows.select(*shown)) == [(1, 80_000, 100_000, 1.25, 1, 2), (2, 90_000, 90_000, 1, 2, 1)]
+
+
+def test_the_grain_audit_ignores_copies(spark, tmp_path):
+    results = [result(1, points=2.0), result(2, points=3.0), result(3, driverid=2), *[result(4, round_no=2)] * 3]
+    assert contents(warehouse.grain_audit(spark, write_history(tmp_path, results=results))) == [
+        ("large_team", 202301, 1, 3, 1, 5), ("repeated_driver", 202301, 1, 2, 1, 5),
+    ]
+
+
+def test_orphans_are_told_from_null_references(spark, tmp_path):
+    results = [result(1), result(2, driverid=None), *[result(3, driverid=UNKNOWN_ID)] * 2]
+    rows = contents(warehouse.orphan_check(spark, write_history(tmp_path, results=results)))
+    assert len(rows) == 16 and [row for row in rows if any(row[3:])] == [("results", "driverid", 4, 1, 2, 1)]
+
+
+def test_the_marker_is_found_inside_words_and_only_in_capitals(spark, tmp_path):
+    results = [result(1, position="\\N", time="a\\Nb"), result(2, time="\\n", rank=""), result(3, rank=" \\N")]
+    rows = ingest.sentinel_rows(spark, write_history(tmp_path, results=results))
+    assert contents(rows) == [("results", 1, "position,time", 2), ("results", 3, "rank", 2)]
