@@ -79,16 +79,31 @@ def retirements(view: DataFrame, by: str, members: Members | None = None) -> Dat
     return best_first(with_totals, "total_dnfs", by, "status_category")
 
 
-def driver_standings(view: DataFrame, count: int, candidates: Members | None = None) -> DataFrame:
-    """The drivers with the most points."""
-    totals = where_member(view, "driver_name", candidates).groupBy("driver_name").agg(_points())
-    return best_first(totals, "points", "driver_name").limit(count)
+def _top_drivers(
+    view: DataFrame, measures: dict[str, Column], count: int, candidates: Members | None, ranked_on: DataFrame | None
+) -> DataFrame:
+    """The totals in `view` of the drivers who lead in the last of `measures`."""
+    *_, deciding = measures
+
+    def league(rows: DataFrame, members: Members | None) -> DataFrame:
+        totals = where_member(rows, "driver_name", members).groupBy("driver_name").agg(*measures.values())
+        return best_first(totals, deciding, "driver_name").limit(count)
+
+    return league(view, candidates if ranked_on is None else league(ranked_on, candidates).select("driver_name"))
 
 
-def driver_wins_podiums(view: DataFrame, count: int, candidates: Members | None = None) -> DataFrame:
-    """Wins and podiums of the drivers with the most podiums."""
-    totals = where_member(view, "driver_name", candidates).groupBy("driver_name").agg(_wins(), _podiums())
-    return best_first(totals, "podiums", "driver_name").limit(count)
+def driver_standings(
+    view: DataFrame, count: int, candidates: Members | None = None, ranked_on: DataFrame | None = None
+) -> DataFrame:
+    """The points of the drivers with the most of them in `view`, or in `ranked_on`."""
+    return _top_drivers(view, {"points": _points()}, count, candidates, ranked_on)
+
+
+def driver_wins_podiums(
+    view: DataFrame, count: int, candidates: Members | None = None, ranked_on: DataFrame | None = None
+) -> DataFrame:
+    """Wins and podiums of the drivers with the most podiums in `view`, or in `ranked_on`."""
+    return _top_drivers(view, {"wins": _wins(), "podiums": _podiums()}, count, candidates, ranked_on)
 
 
 def points_by_season(view: DataFrame, excluded: Members | None = None) -> DataFrame:
@@ -108,6 +123,8 @@ def top_driver_progression(
 ) -> DataFrame:
     """Running points by round for the best drivers of the one season in `view`, or of `ranked_on`."""
     rounds = view.groupBy("driver_name", "round").agg(F.sum(_exact_points()).alias("points"))
+    if ranked_on is not None:
+        ranked_on = ranked_on.withColumn("points", _exact_points())
     best = where_top_member(rounds, "driver_name", "points", count, candidates=candidates, ranked_on=ranked_on)
     running = F.sum("points").over(Window.partitionBy("driver_name").orderBy("round"))
     return best.select("driver_name", "round", running.cast("double").alias("running_points"))

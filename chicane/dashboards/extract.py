@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.outcomes import dashboard_status_class, places_gained_from_grid
 from chicane.sources.csv_files import read_csv, write_csv
-from chicane.sources.storage import read_table, schema_of, write_table
+from chicane.sources.storage import is_file, read_table, schema_of, touch, write_table
 from chicane.warehouse.integrity import IntegrityError
 from chicane.warehouse.schema import DIMENSIONS
 from chicane.warehouse.star import Star
@@ -17,6 +17,7 @@ from chicane.warehouse.star import Star
 logger = logging.getLogger(__name__)
 
 VIEW_NAME = "dashboard_results"
+_MARKER = "_EXTRACT"
 
 EXTRACT_TYPES = {
     "result_id": "bigint",
@@ -60,24 +61,27 @@ def as_extract(view: DataFrame) -> DataFrame:
 
 
 def write_typed_extract(star: Star, path: str) -> DataFrame:
-    """Expose the flat view to SQL as `VIEW_NAME`, and replace its Parquet copy.
-
-    Each file is in season order, so a reader of some seasons skips the rest by Parquet's statistics.
-    """
+    """Expose the flat view to SQL as `VIEW_NAME`, and replace its Parquet copy, which has a folder per season."""
     view = flat_view(star)
     view.createOrReplaceTempView(VIEW_NAME)
     seen = Observation()
     rows = as_extract(view).observe(seen, F.count("*").alias("rows"))
-    stored = write_table(rows.sortWithinPartitions("year"), path)
+    stored = write_table(rows, path, partition_by=["year"])
     in_view, in_extract = seen.get["rows"], stored.count()
     if in_view != in_extract:
         raise IntegrityError(f"The extract in {path} has {in_extract} rows, but the view has {in_view}")
+    touch(star.spark, f"{path}/{_MARKER}")
     logger.info("Wrote %d rows to the extract in %s", in_extract, path)
     return stored
 
 
+def is_typed_extract(spark: SparkSession, path: str) -> bool:
+    """Whether `write_typed_extract` has written and checked this folder."""
+    return is_file(spark, f"{path}/{_MARKER}")
+
+
 def read_typed_extract(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, EXTRACT_SCHEMA, path)
+    return read_table(spark, EXTRACT_SCHEMA, path).select(*EXTRACT_TYPES)
 
 
 def write_csv_extract(view: DataFrame, path: str) -> int:
