@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from chicane.operators.numbering import number_rows
 from chicane.session import concurrently
 from chicane.sources.publishing import AppendTable
 from chicane.sources.storage import Workspace
-from chicane.warehouse.schema import RESULTS, Table
+from chicane.warehouse.schema import RACE, RESULTS, Table
 from chicane.warehouse.tables import KeyMaps, build_facts, dimension_ids, match_facts
 
+logger = logging.getLogger(__name__)
+
 
 def lasting_key_maps(spark: SparkSession, data_dir: str, folder: str) -> KeyMaps:
     """The keys of the results' dimensions, kept in `folder` so that stored facts can rely on them.
@@ -44,18 +48,24 @@ class GrowingFacts:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def append(self, delivery: DataFrame, keys: KeyMaps, load_no: int) -> None:
-        """Store the raw results in `delivery` that are new, with keys after the largest stored one.
+    def loads(self) -> int:
+        """How many loads are stored."""
+        return len(self._table.batches())
+
+    def append(self, delivery: DataFrame, keys: KeyMaps, races: DataFrame | None = None) -> None:
+        """Store the raw results in `delivery` that are new as the next load, with keys after the largest stored one.
 
-        A load is stored whole or not at all, and one that is already stored is skipped.
+        With `races`, only the results with a `race_key` in it are taken. A load is stored whole or not at
+        all, and after the first, a delivery with nothing new makes none.
         """
-        if load_no in self._table.batches():
-            return
-        stored = self.read()
+        stored, load_no = self.read(), self.loads() + 1
         last_key = stored.agg(F.max(RESULTS.key)).first()[0] or 0
         with Workspace(self._spark, "ledger") as work:
             matched, _ = match_facts(delivery, RESULTS, keys, work)
-            if last_key:
-                matched = work.save(matched.join(stored, RESULTS.id, "left_anti"))
-            facts = build_facts(delivery, RESULTS, matched, first_key=last_key + 1)
-            self._table.append(facts.withColumn("load_no", F.lit(load_no)), load_no)
+            if races is not None:
+                matched = matched.join(races, RACE.key, "left_semi")
+            new, found = work.save_and_count(matched.join(stored, RESULTS.id, "left_anti"))
+            logger.info("The delivery holds %d new results", found)
+            if found or load_no == 1:
+                facts = build_facts(delivery, RESULTS, new, first_key=last_key + 1)
+                self._table.append(facts.withColumn("load_no", F.lit(load_no)), load_no)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from chicane.features.base import classified_results
 from chicane.features.season import DRIVER_SEASON, grid_gain, reliability, rolling_form, with_features
-from chicane.incremental.revisions import revised_versions, winning_versions
+from chicane.incremental.revisions import VERSION_SCHEMA, RevisedResults
 from chicane.operators.combine import join_groups
 from chicane.operators.skew import largest_group_size
 from chicane.sources.publishing import UpsertTable
-from chicane.sources.storage import Workspace
+from chicane.sources.storage import Workspace, empty_table
 from chicane.warehouse.schema import CONSTRUCTOR, DRIVER, RACE, STATUS, to_points
 from chicane.warehouse.star import Star
 
@@ -28,27 +28,36 @@ class SeasonFeatureTable:
     def __init__(self, star: Star, folder: str) -> None:
         self._star = star
         self._table = UpsertTable(star.spark, folder, _SCHEMA, keys=["result_id"])
+        self._applied = RevisedResults(star.spark, f"{folder}/applied_revisions")
+
+    def exists(self) -> bool:
+        return self._table.last_batch() >= 0
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def build(self) -> None:
         """Replace the table with the features of the unrevised results."""
+        if self._applied.versions.last_batch() >= 0:
+            self._applied.versions.replace(empty_table(self._star.spark, VERSION_SCHEMA))
         rows = classified_results(self._star, keys=[DRIVER]).select(_INPUTS)
         self._table.replace(_featured(rows, self._star.most_results_per(DRIVER), recomputed=False))
 
     def refresh(self, revisions: DataFrame) -> None:
-        """Apply raw revisions, which must include the winning one of each result that they mention.
+        """Apply raw revisions, in any order and batching. One that an applied revision outranks is ignored.
 
-        A driver's season is recomputed if it held a revised result before or holds one now.
+        A driver's season is recomputed if it held a revised result before or holds one now. Revisions are
+        noted as applied last, so a refresh that stopped half way is simply done again.
         """
         season = list(DRIVER_SEASON.group)
         stored = self.read().select(_INPUTS)
-        revised_ids = revised_versions(revisions).select("result_id").distinct()
-        standing = winning_versions(revisions).where(~F.col("deleted"))
-        described = self._star.attach(standing, RACE, DRIVER, CONSTRUCTOR, STATUS, keys=[DRIVER])
 
         with Workspace(self._star.spark, "refresh") as work:
+            changed, found = work.save_and_count(self._applied.changes(revisions).select("new.*"))
+            if not found:
+                return
+            revised_ids, standing = changed.select("result_id"), changed.where(~F.col("deleted"))
+            described = self._star.attach(standing, RACE, DRIVER, CONSTRUCTOR, STATUS, keys=[DRIVER])
             after = work.save(described.withColumn("points", to_points(F.col("points")).cast("double")).select(_INPUTS))
             before = work.save(stored.join(revised_ids, "result_id", "left_semi"))
             touched = before.unionByName(after).select(season).distinct()
@@ -58,6 +67,7 @@ class SeasonFeatureTable:
                 _featured(rows, largest_group_size(rows, *season), recomputed=True),
                 removed=before.join(after, "result_id", "left_anti"),
             )
+            self._applied.versions.upsert(changed)
 
 
 def _featured(rows: DataFrame, largest_group: int, recomputed: bool) -> DataFrame:

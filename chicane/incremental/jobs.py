@@ -5,32 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chicane.incremental import revisions
+from chicane.incremental import restating, revisions
 from chicane.incremental.append import GrowingFacts, lasting_key_maps
 from chicane.incremental.features import SeasonFeatureTable
-from chicane.operators.selection import where_between
+from chicane.operators.selection import Members, where_between
 from chicane.sources.raw import read_raw
 from chicane.sources.storage import output_path, write_table
 from chicane.warehouse.schema import RACE
 from chicane.warehouse.star import RawStar
 
+REPORTING_MOMENTS = ("2017-08-27 23:00:00", "2023-04-23 23:00:00", "2024-12-31 23:00:00")
+
 
 def season_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, last_loaded_season: int = 2023
 ) -> DataFrame:
     """Load the results up to one season, then append a delivery that starts with that same season.
 
-    The overlap is skipped, so the first load's rows and keys stay as they are.
+    The overlap is skipped, so the first load's rows and keys stay as they are. Each later run into the
+    same folder appends whatever has arrived since as a further load.
     """
     results, races = read_raw(spark, data_dir, "results"), read_raw(spark, data_dir, "races")
     folder = output_path(spark, output_dir, "appended_results")
     keys = lasting_key_maps(spark, data_dir, f"{folder}/keys")
     facts = GrowingFacts(spark, f"{folder}/table")
-    deliveries = {1: (None, last_loaded_season), 2: (last_loaded_season, None)}
-    for load_no, years in deliveries.items():
-        facts.append(results.join(where_between(races, "year", *years), "raceid", "left_semi"), keys, load_no)
-
     seasons = keys[RACE].join(races.select(F.col("raceid").alias("race_id"), "year"), "race_id")
+    if not facts.loads():
+        facts.append(results, keys, where_between(seasons, "year", high=last_loaded_season))
+    facts.append(results, keys)
+
     stored = facts.read().join(seasons, "race_key")
     return stored.select("result_key", "result_id", "year", F.col("points").cast("double"), "load_no")
 
@@ -51,8 +54,15 @@ def result_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def feature_store_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the season features, then recompute those of the driver seasons that revisions touch."""
+    """Store the season features if there are none, then recompute those of the driver seasons that revisions touch."""
     table = SeasonFeatureTable(RawStar(spark, data_dir), output_path(spark, output_dir, "season_features"))
-    table.build()
+    if not table.exists():
+        table.build()
     table.refresh(read_raw(spark, data_dir, "result_revisions"))
     return table.read().drop("race_date", "grid", "position_order", "points", "status")
+
+
+def standings_as_of(spark: SparkSession, data_dir: str, moments: Members = REPORTING_MOMENTS) -> DataFrame:
+    """Restate every season's driver standings as they stood at each moment, given as `YYYY-MM-DD HH:MM:SS`."""
+    results, feed = read_raw(spark, data_dir, "results"), read_raw(spark, data_dir, "result_revisions")
+    return restating.standings(restating.versions_as_of(results, feed, moments), RawStar(spark, data_dir))

@@ -31,7 +31,7 @@ VERSION_SCHEMA = """result_id bigint, race_id bigint, driver_id bigint, construc
     position_order int, points double, laps int, status_id bigint,
     revision_id bigint, issued_at timestamp_ntz, deleted boolean"""
 
-_PRECEDENCE = ["issued_at", "revision_id"]
+PRECEDENCE = ["issued_at", "revision_id"]
 
 
 def original_versions(results: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def revised_versions(revisions: DataFrame) -> DataFrame:
 
 def winning_versions(revisions: DataFrame) -> DataFrame:
     """The revision that stands for each revised result."""
-    return last_per_group(revised_versions(revisions), ["result_id"], _PRECEDENCE)
+    return last_per_group(revised_versions(revisions), ["result_id"], PRECEDENCE)
 
 
 class RevisedResults:
@@ -75,7 +75,7 @@ class RevisedResults:
         pairs = winners.select("result_id", F.struct("*").alias("new")).join(
             stored.select("result_id", F.struct("*").alias("old")), "result_id", "left"
         )
-        old, new = (F.struct(*(f"{side}.{name}" for name in _PRECEDENCE)) for side in ("old", "new"))
+        old, new = (F.struct(*(f"{side}.{name}" for name in PRECEDENCE)) for side in ("old", "new"))
         return pairs.where(F.col("old.revision_id").isNull() | (new > old)).select("old", "new")
 
     def merge(self, revisions: DataFrame) -> None:

@@ -15,7 +15,8 @@ from tests.history import deliver, result, revision, write_history
 def test_delivering_again_appends_nothing(spark, awkward_dir, tmp_path):
     jobs.season_append(spark, awkward_dir, str(tmp_path))
     facts = GrowingFacts(spark, f"{tmp_path}/appended_results/table")
-    facts.append(read_raw(spark, awkward_dir, "results"), key_maps(spark, awkward_dir, RESULTS.links), load_no=3)
+    facts.append(read_raw(spark, awkward_dir, "results"), key_maps(spark, awkward_dir, RESULTS.links))
+    assert facts.loads() == 2
     rerun = jobs.season_append(spark, awkward_dir, str(tmp_path))
     assert_same_rows(rerun, expected_table(awkward_dir, "season_append"))
     all_at_once = expected_table(awkward_dir, "fact_race_results").drop_columns("result_key")
@@ -62,3 +63,31 @@ def test_a_refresh_rewrites_only_the_seasons_that_it_touches(spark, tmp_path):
         table.refresh(read_raw(spark, folder, "result_revisions"))
         rows = table.read().select("result_id", "driver_key", "rolling_form_index", "recomputed")
         assert sorted(rows.collect()) == [(1, 2, 9, True), (2, 1, 2, True), (3, 2, 6, True), (5, 4, 5, False)]
+
+
+def test_a_third_delivery_is_appended_with_continuing_keys(spark, tmp_path):
+    folder = write_history(tmp_path / "raw", results=[result(50), result(40, year=2024)])
+    jobs.season_append(spark, folder, str(tmp_path))
+    deliver(folder, "races", [{"raceid": 202501, "year": 2025, "round": 1}])
+    deliver(folder, "results", [result(30, year=2025), result(20, year=2024), result(40, year=2024)])
+    stored = jobs.season_append(spark, folder, str(tmp_path)).select("result_key", "result_id", "load_no")
+    assert sorted(stored.collect()) == [(1, 50, 1), (2, 40, 2), (3, 20, 3), (4, 30, 3)]
+
+
+def test_late_older_revisions_leave_the_features_alone(spark, tmp_path):
+    newer = [revision(1, 1, hour=2, points=9.0), revision(2, 2, hour=2, deleted=True)]
+    older = [revision(3, 1, hour=1, points=3.0), revision(4, 2, hour=1), revision(5, 3, hour=1, points=1.0)]
+    folder = write_history(tmp_path / "raw", results=[result(1), result(2)], result_revisions=newer + older)
+    table = SeasonFeatureTable(RawStar(spark, folder), f"{tmp_path}/features")
+    table.build()
+    for batch in ("revisionid <= 2", "revisionid > 2"):
+        table.refresh(read_raw(spark, folder, "result_revisions").where(batch))
+    assert sorted(table.read().select("result_id", "rolling_form_index").collect()) == [(1, 9), (3, 5)]
+
+
+def test_standings_count_the_races_run_and_the_revisions_issued(spark, tmp_path):
+    results = [result(1, points=10.0), result(2, round_no=2, driverid=2, points=8.0, positionorder=2)]
+    folder = write_history(tmp_path, results=results, result_revisions=[revision(1, 1, hour=0, points=5.0)])
+    moments = ["2023-03-01 12:00:00", "2023-05-31 23:59:59", "2023-06-01 00:00:00"]
+    rows = jobs.standings_as_of(spark, folder, moments).orderBy("as_of", "championship_rank").collect()
+    assert [(row.driver_id, row.points) for row in rows] == [(1, 10), (1, 10), (2, 8), (2, 8), (1, 5)]
