@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chicane.features.base import classified_results
 from chicane.functions.outcomes import FINISHED, flag, status_class
+from chicane.models.fitting import MAX_ITERATIONS, require_convergence
 from chicane.warehouse.star import Star
 
 MEASURES = ("avg_grid", "avg_finish", "avg_points", "finish_rate")
@@ -29,7 +30,9 @@ def season_measures(star: Star) -> DataFrame:
     return seasons.where(F.col("starts") >= MIN_STARTS).drop("starts")
 
 
-def with_clusters(seasons: DataFrame, profiles: int = PROFILES, seed: int = 1) -> DataFrame:
+def with_clusters(
+    seasons: DataFrame, profiles: int = PROFILES, seed: int = 1, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Add `cluster` to stored `season_measures`. The measures are standardised, so each weighs the same."""
     spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_spread") for name in MEASURES)
     scale = seasons.agg(*(F.avg(name).alias(name) for name in MEASURES), *spreads).first()
@@ -39,7 +42,8 @@ def with_clusters(seasons: DataFrame, profiles: int = PROFILES, seed: int = 1) -
 
     standardised = [(F.col(name) - scale[name]) / scale[f"{name}_spread"] for name in varying]
     points = seasons.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=profiles, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+    model = KMeans(k=profiles, seed=seed, maxIter=max_iterations, tol=0.01, predictionCol="cluster").fit(points)
+    require_convergence("K-means", model.summary.numIter, max_iterations)
     return model.transform(points).drop("features")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.outcomes import flag, is_podium
+from chicane.models.fitting import MAX_ITERATIONS, require_convergence
 from chicane.operators.skew import largest_group_size
 from chicane.operators.steps import Steps
 from chicane.sources.storage import Workspace, write_table
@@ -85,10 +86,12 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("inputs")))
 
 
-def train(rows: DataFrame, outcome: Outcome, model_path: str) -> None:
-    """Fit a model to `examples` and save it, replacing an earlier one."""
-    learner = LogisticRegression(labelCol=outcome.label, family="binomial", regParam=1e-4, maxIter=50, tol=1e-4)
-    learner.fit(_with_vector(rows)).write().overwrite().save(model_path)
+def train(rows: DataFrame, outcome: Outcome, model_path: str, max_iterations: int = MAX_ITERATIONS) -> None:
+    """Fit a model to `examples` until it converges, and save it, replacing an earlier one."""
+    learner = LogisticRegression(labelCol=outcome.label, family="binomial", regParam=1e-4, tol=1e-4)
+    model = learner.setMaxIter(max_iterations).fit(_with_vector(rows))
+    require_convergence(f"The model of {outcome.label}", model.summary.totalIterations, max_iterations)
+    model.write().overwrite().save(model_path)
 
 
 def score(rows: DataFrame, outcome: Outcome, model_path: str) -> DataFrame:
@@ -100,7 +103,8 @@ def score(rows: DataFrame, outcome: Outcome, model_path: str) -> DataFrame:
 def quality(scored: DataFrame, outcome: Outcome, training_rate: float) -> DataFrame:
     """One row of measures. `baseline_error` is the squared error of always predicting the training rate."""
     label, estimate = F.col(outcome.label), F.col(outcome.estimate)
-    area = BinaryClassificationEvaluator(rawPredictionCol=outcome.estimate, labelCol=outcome.label).evaluate(scored)
+    whole_curve = BinaryClassificationEvaluator(rawPredictionCol=outcome.estimate, labelCol=outcome.label, numBins=0)
+    area = whole_curve.evaluate(scored)
     return scored.agg(
         F.count("*").alias("rows"),
         F.avg(label).alias("actual_rate"),

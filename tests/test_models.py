@@ -13,7 +13,8 @@ from chicane.analysis import jobs as analysis
 from chicane.analysis.circuits import distinct_drivers_between
 from chicane.features.pre_race import dated_results, pre_race_features
 from chicane.models import jobs, prediction
-from chicane.models.clusters import MEASURES
+from chicane.models.clusters import MEASURES, with_clusters
+from chicane.models.fitting import NotConverged
 from chicane.warehouse.star import open_star
 from tests.compare import assert_same_rows, contents, expected_rows
 from tests.history import ENGINE, plain_dimensions, race_id, result, write_history
@@ -170,3 +171,12 @@ def test_lap_time_quantiles_are_within_half_a_percent_in_rank(spark, medium_dir)
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates):
             low, high = max(math.floor((share - 0.005) * laps), 1), min(math.ceil((share + 0.005) * laps) + 1, laps)
             assert times[low - 1] <= estimate <= times[high - 1]
+
+
+def test_a_fit_that_runs_out_of_iterations_fails(spark, tmp_path):
+    rows = spark.range(200).withColumns({name: F.rand(seed) for seed, name in enumerate(MEASURES)})
+    with pytest.raises(NotConverged):
+        with_clusters(rows, max_iterations=1)
+    examples = rows.selectExpr("array(avg_grid, avg_finish) AS inputs", "int(avg_grid < avg_points) AS is_podium")
+    with pytest.raises(NotConverged):
+        prediction.train(examples, prediction.PODIUM, f"{tmp_path}/model", max_iterations=1)
