@@ -11,7 +11,7 @@ import base64
 import sys
 from collections import Counter
 from collections.abc import Mapping
-from functools import cache, lru_cache
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 
 from chicane.llm.arrays import slices, window_hashes
 from chicane.llm.corpus import document_id, ship_library, whole_text
-from chicane.llm.vocabulary import ID_TYPE, WordEncoder, read_vocabulary
+from chicane.llm.vocabulary import ID_TYPE, WordEncoder, read_vocabulary, resident
 
 
 class Bands(NamedTuple):
@@ -103,7 +103,7 @@ def _judged(documents: DataFrame, carried: Column, bands: Mapping[str, Bands], t
 
     @F.arrow_udf(from_arrow_type(_MEASURES))
     def measure(texts: pa.Array) -> pa.Array:
-        meter = _meter(pieces, ranks)
+        meter = resident(_Meter, pieces, ranks)
         parts = slices([pa.record_batch({"text": texts})], "text")
         return pa.array([meter.measure(text) for part in parts for text in part["text"].to_pylist()], _MEASURES)
 
@@ -173,11 +173,6 @@ class _Meter:
         }
 
 
-@lru_cache(maxsize=1)
-def _meter(model: bytes, ranks: bytes) -> _Meter:
-    return _Meter(model, ranks)
-
-
 @cache
 def _script_codes() -> np.ndarray:
     """For each code point 0, or for a letter 1 plus its place in `_SCRIPTS`."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from bisect import insort
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chicane.llm.arrays import GOLDEN_GAMMA, mix, ranges, slices
 from chicane.llm.corpus import Batches, document_id, map_batches, ship_library, whole_text
 from chicane.llm.lattice import END, Lattice, Pieces
-from chicane.llm.vocabulary import read_vocabulary
+from chicane.llm.vocabulary import read_vocabulary, resident
 
 MODEL = "piece_bpe_32k.model"
 
@@ -77,7 +77,7 @@ def decode(encoded: DataFrame, model: str = MODEL, tokenizer_dir: str | None = N
 
     @F.arrow_udf("binary")
     def spell(arrays: pa.Array) -> pa.Array:
-        pieces = _pieces(vocabulary)
+        pieces = resident(Pieces, vocabulary)
 
         def text(array: pa.ListScalar) -> bytes:
             ids = array.values.drop_null().to_numpy()
@@ -88,14 +88,10 @@ def decode(encoded: DataFrame, model: str = MODEL, tokenizer_dir: str | None = N
     return encoded.withColumn("text", F.make_valid_utf8(spell("ids").cast("string")))
 
 
-@lru_cache(maxsize=1)
-def _pieces(model: bytes) -> Pieces:
-    return Pieces(model)
-
-
 def _encode(batches: Batches, model: bytes, samples: int, smoothing: float) -> Batches:
+    pieces = resident(Pieces, model)
     for batch in slices(batches, "text"):
-        yield pa.record_batch(list(zip(*_sample_rows(batch, _pieces(model), samples, smoothing))), schema=_SAMPLES)
+        yield pa.record_batch(list(zip(*_sample_rows(batch, pieces, samples, smoothing))), schema=_SAMPLES)
 
 
 def _sample_rows(batch: pa.RecordBatch, pieces: Pieces, samples: int, smoothing: float) -> Iterator[tuple]:

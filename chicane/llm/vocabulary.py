@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from pathlib import Path
+from typing import TypeVar
+
+Loaded = TypeVar("Loaded")
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
@@ -19,6 +23,12 @@ def read_vocabulary(name: str, tokenizer_dir: str | None = None) -> bytes:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+@lru_cache(maxsize=1)
+def resident(load: Callable[..., Loaded], *files: bytes) -> Loaded:
+    """`load(*files)`, kept between the tasks of a Python worker. A worker holds one at a time, of whichever job."""
+    return load(*files)
+
+
 class WordEncoder(dict[bytes, bytes]):
     """Token ids by word, for tokenizers whose tokens never cross white space.
 
