@@ -7,6 +7,7 @@ a row is addressed by its id together with a hash of its text, and a null id ran
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,7 +15,6 @@ from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,23 +59,22 @@ def keep_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library, which the executors need not have installed."""
-    ship_library(frame.sparkSession.sparkContext)
+    ship_library(frame.sparkSession)
     return frame.mapInArrow(work, schema)
 
 
 @cache
-def ship_library(context: SparkContext) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks, by way of an archive in the shared folder."""
-    spark = SparkSession.builder.getOrCreate()
     package = Path(__file__).parents[1]
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as modules:
         for module in package.rglob("*.py"):
             modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
     if modules.namelist():
-        path = f"{lasting_workspace(spark, 'library').folder}/{package.name}-tasks.zip"
+        path = f"{lasting_workspace(spark, 'library').folder}/{package.name}-{uuid.uuid4().hex}.zip"
         write_bytes(spark, path, archive.getvalue())
-        context.addPyFile(path)
+        spark.sparkContext.addPyFile(path)
 
 
 @contextmanager

@@ -97,7 +97,7 @@ def drop_low_quality(
 
 
 def _judged(documents: DataFrame, carried: Column, bands: Mapping[str, Bands], tokenizer_dir: str | None) -> DataFrame:
-    ship_library(documents.sparkSession.sparkContext)
+    ship_library(documents.sparkSession)
     pieces = read_vocabulary("piece_bpe_32k.model", tokenizer_dir)
     ranks = read_vocabulary("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
 

@@ -72,7 +72,7 @@ def decode(encoded: DataFrame, model: str = MODEL, tokenizer_dir: str | None = N
     Control ids and nulls in the array spell nothing, and a null array gives null. Ids outside the
     vocabulary and bytes that aren't UTF-8 become U+FFFD.
     """
-    ship_library(encoded.sparkSession.sparkContext)
+    ship_library(encoded.sparkSession)
     vocabulary = read_vocabulary(model, tokenizer_dir)
 
     @F.arrow_udf("binary")

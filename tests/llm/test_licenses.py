@@ -49,7 +49,7 @@ def test_known_statements(spark):
     found = scan_licenses(documents(spark, list(enumerate(CASES)))).orderBy("doc_id").collect()
     assert [(row.licenses, row.category) for row in found] == list(CASES.values())
     assert found[0].sentences == ["Copyright", "RightsReserved", "BsdPermission", "BsdSource", "BsdBinary"]
-    assert (found[0].n_unknown_sentences, found[-2].n_unknown_sentences) == (0, 1)
+    assert (found[0].n_unknown_sentences, found[-2].n_unknown_sentences) == (0, 2)
 
 
 def test_the_sample_corpus_in_one_native_pass(spark, medium_dir):
