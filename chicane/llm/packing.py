@@ -63,8 +63,9 @@ def best_fit_decreasing(pieces: DataFrame, shards: int, window: int = WINDOW) ->
     but not dense: the upper 32 bits are the shard.
     """
     shard = F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)).cast("int")
-    dealt = pieces.withColumn("shard", shard).repartitionById(shards, "shard")
-    ordered = dealt.sortWithinPartitions(F.desc("length"), *pieces.columns)
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = pieces.withColumn("shard", shard).repartitionById(tasks, "shard")
+    ordered = dealt.sortWithinPartitions("shard", F.desc("length"), *pieces.columns)
     schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
     return map_batches(ordered, partial(_place, window=window), schema)
 
@@ -149,10 +150,14 @@ def _cut(batches: Batches, vocabulary: bytes, window: int) -> Batches:
 
 
 def _place(batches: Batches, window: int) -> Batches:
-    windows = OpenWindows(window)
+    current, windows = None, OpenWindows(window)
     for batch in batches:
-        numbers, offsets = np.array([windows.place(length) for length in batch["length"].to_pylist()], np.int64).T
-        sequence_ids = batch["shard"].to_numpy().astype(np.int64) << 32 | numbers
+        sequence_ids, offsets = np.empty((2, batch.num_rows), np.int64)
+        for row, (shard, length) in enumerate(zip(batch["shard"].to_pylist(), batch["length"].to_pylist())):
+            if shard != current:
+                current, windows = shard, OpenWindows(window)
+            number, offsets[row] = windows.place(length)
+            sequence_ids[row] = shard << 32 | number
         placed = batch.drop_columns("shard").append_column("sequence_id", pa.array(sequence_ids))
         yield placed.append_column("offset", pa.array(offsets))
 
