@@ -33,7 +33,7 @@ class Pieces:
 
         spellings = {piece: processor.id_to_piece(piece).replace("▁", " ").encode() for piece in normal}
         raw = {piece: bytes([min(byte, 0xFE)]) for byte, piece in enumerate(self.byte_ids.tolist())}
-        known = {**spellings, **raw, processor.unk_id(): "�".encode()}
+        known = {**spellings, **raw, processor.unk_id(): "\ufffd".encode()}
         self.unknown_id = processor.unk_id()
         width = max(map(len, known.values()))
         padded = b"".join(known.get(piece, b"").ljust(width, _PADDING) for piece in range(len(processor)))

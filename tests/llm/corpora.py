@@ -42,7 +42,8 @@ def odd_rows() -> Rows:
     long_text = " ".join(words(random.Random(7), 60_000))
     return [
         (1, PROSE), (1, PROSE), (1, "the same id with another text"), (None, PROSE), (None, "no id"), (None, None),
-        (2, None), (3, ""), (4, " \t\n\x0b\x0c\r"), (-5, "naïve 😀 é \x00 ▁ 漢字 x y"), (2**62, long_text),
+        (2, None), (3, ""), (4, " \t\n\x0b\x0c\r"), (-5, "naïve 😀 e\u0301 \x00 ▁ 漢字\u00a0x\u2028y"),
+        (2**62, long_text),
     ]
 
 

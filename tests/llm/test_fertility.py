@@ -61,7 +61,7 @@ def test_each_measure_rejects_its_kind_of_noise(spark):
     texts = {
         "chars_per_token": " ".join(source.choices(["insurance", "mortgage", "investment", "consultant"], k=40)),
         "chars_per_multilingual_token": " ".join(base64.b64encode(source.randbytes(9)).decode() for _ in range(40)),
-        "byte_fallback_share": PROSE.replace(" the ", "  "),
+        "byte_fallback_share": PROSE.replace(" the ", " \ue000\ue001 "),
         "token_entropy": " ".join(source.choices(["buy", "cheap", "watch", "now", "here"], k=60)),
         "script": " ".join(map(str, range(40))),
     }

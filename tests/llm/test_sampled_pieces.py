@@ -80,4 +80,4 @@ def test_decoding_unusual_ids(spark, processor):
     hello, bad_byte = processor.encode("hello"), processor.piece_to_id("<0xFF>")
     arrays = [None, [], [1, None, *hello, 2], [-1, 10**6], [bad_byte]]
     found = decode(spark.createDataFrame(list(enumerate(arrays)), "n int, ids array<int>")).orderBy("n").collect()
-    assert [row.text for row in found] == [None, "", "hello", "��", "�"]
+    assert [row.text for row in found] == [None, "", "hello", "\ufffd\ufffd", "\ufffd"]
