@@ -8,8 +8,9 @@ into shards of bounded size, and each shard is packed on its own as it streams t
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,13 @@ from tokenizers import Tokenizer
 
 from chicane.llm.arrays import slices
 from chicane.llm.corpus import Batches, document_id, map_batches, whole_text
-from chicane.llm.vocabulary import ID_BYTES, ID_TYPE, WordEncoder, read_vocabulary
+from chicane.llm.vocabulary import ID_BYTES, ID_TYPE, WordEncoder, read_vocabulary, resident
 
 WINDOW = 2048
 END_ID = 1
 SHARD_BYTES = 32 << 20
 
+_LATIN_END = 0x180
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -127,14 +129,29 @@ class OpenWindows:
             self._most_room[node] = max(self._most_room[2 * node], self._most_room[2 * node + 1])
 
 
-@lru_cache(maxsize=1)
 def _encoder(vocabulary: bytes) -> WordEncoder:
+    """The tokenizer, with a short cut for words of Latin letters and closing punctuation.
+
+    Most of its time goes into normalising and splitting. Such letters pass through both one by one,
+    so a table of what becomes of each does the same, and the word goes straight to the model.
+    """
     tokenizer = Tokenizer.from_buffer(vocabulary)
-    return WordEncoder(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+    model = tokenizer.model
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    parts = {code: split(normalize(chr(code))) for code in range(_LATIN_END) if chr(code).isalpha()}
+    spellings = {code: found[0][0] for code, found in parts.items() if len(found) == 1}
+    plain = re.compile(f"([{''.join(map(chr, spellings))}]+)([.,;:!?]*)").fullmatch
+
+    def encode(word: str) -> list[int]:
+        if match := plain(word):
+            return [token.id for token in model.tokenize(match[1].translate(spellings)) + model.tokenize(match[2])]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return WordEncoder(encode)
 
 
 def _cut(batches: Batches, vocabulary: bytes, window: int) -> Batches:
-    encoder, end = _encoder(vocabulary), END_ID.to_bytes(ID_BYTES, "little")
+    encoder, end = resident(_encoder, vocabulary), END_ID.to_bytes(ID_BYTES, "little")
     schema = pa.schema({**dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()), "ids": pa.binary()})
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from chicane.llm import jobs
 from chicane.llm.corpus import read_documents
-from chicane.llm.packing import OpenWindows, assemble_sequences, pack_documents
+from chicane.llm.packing import OpenWindows, assemble_sequences, cut_pieces, pack_documents
 from chicane.llm.vocabulary import read_vocabulary
 from tests.llm.corpora import documents, odd_rows, tally
 
@@ -40,7 +40,7 @@ def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, medium_dir
 
 
 def test_odd_rows_in_several_shards_whatever_the_partitioning(spark):
-    rows = [*odd_rows(), (6, "It's ΟΔΟΣ ́x <|endoftext|>y 12\x1c3\x85İ")]
+    rows = [*odd_rows(), (6, "It's ΟΔΟΣ \u0301x <|endoftext|>y 12\x1c3\x85İ")]
     pieces, again = (pack_documents(documents(spark, rows, parts), 100, shard_bytes=50_000) for parts in (1, 5))
     found = pieces.selectExpr("doc_id", "start", "length", "doc_tokens", "crc32(ids)")
     assert tally(found) == tally(expected_pieces(rows, 100))
@@ -48,6 +48,12 @@ def test_odd_rows_in_several_shards_whatever_the_partitioning(spark):
     assert pieces.selectExpr("shiftright(sequence_id, 32)").distinct().count() > 4
 
 
+def test_every_latin_letter_is_tokenised_as_in_the_whole_text(spark):
+    rows = [(code, f"{chr(code)}s, A{chr(code)}!? {chr(code) * 2} x{chr(code)}'s.") for code in range(1, 0x250)]
+    found = cut_pieces(documents(spark, rows)).selectExpr("doc_id", "start", "length", "doc_tokens", "crc32(ids)")
+    assert tally(found) == tally(expected_pieces(rows, 2048))
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     packed = pack_documents(documents(spark, [(1, "a " * 5), (2, "a " * 4), (3, "a " * 3), (4, "a")]), window=8)
     found = {tuple(row.doc_ids): row.input_ids for row in assemble_sequences(packed, window=8, pad_id=9).collect()}
