@@ -6,9 +6,10 @@ scored inside their document's row, and a model is plain data that can be stored
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from typing import Any
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -57,8 +58,8 @@ def fit_pii_model(
         held_out = F.pmod("lot", F.lit(3)) == 0
         training = sample.where(~held_out).select(array_to_vector(F.col("candidate.features")).alias("x"), "label")
         boosted = GBTClassifier(featuresCol="x", maxIter=trees, maxDepth=depth, stepSize=0.4, seed=0).fit(training)
-        roots = [tree._java_obj.rootNode() for tree in boosted.trees]
-        margin = " + ".join(map(_tree_sql, roots, boosted.treeWeights))
+        listings = (iter(tree.toDebugString.splitlines()[1:]) for tree in boosted.trees)
+        margin = " + ".join(map(_tree_sql, listings, boosted.treeWeights))
 
         scored = sample.where(held_out).select("candidate.kind", F.expr(margin).alias("margin"), "label")
         from_the_top = F.avg("label").over(Window.partitionBy("kind").orderBy(F.desc("margin")))
@@ -73,12 +74,15 @@ def fit_pii_model(
 @cache
 def default_pii_model(spark: SparkSession) -> PiiModel:
     """The model of the made-up examples, fitted once per session."""
-    return fit_pii_model(made_up_examples(spark))
-
-
-def _tree_sql(node: Any, weight: float) -> str:
-    if not node.numDescendants():
-        return f"{weight * node.prediction()!r}D"
-    split = node.split()
-    lower, higher = _tree_sql(node.leftChild(), weight), _tree_sql(node.rightChild(), weight)
-    return f"if(candidate.features[{split.featureIndex()}] <= {split.threshold()!r}D, {lower}, {higher})"
+    with Workspace(spark, "pii-examples") as work:
+        return fit_pii_model(work.save(made_up_examples(spark)))
+
+
+def _tree_sql(listing: Iterator[str], weight: float) -> str:
+    """The next subtree of a tree's listing, which has a line for each `If`, `Else` and `Predict`."""
+    line = next(listing).strip()
+    if line.startswith("Predict: "):
+        return f"{weight * float(line.removeprefix('Predict: '))!r}D"
+    feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
+    lower, _, higher = _tree_sql(listing, weight), next(listing), _tree_sql(listing, weight)
+    return f"if(candidate.features[{feature}] <= {threshold}D, {lower}, {higher})"
