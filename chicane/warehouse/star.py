@@ -37,7 +37,7 @@ class Star(ABC):
     spark: SparkSession
     folder: str
     filters: tuple[tuple[Table, Column], ...] = ()
-    years: tuple[Column, ...] = ()
+    year_filters: tuple[Column, ...] = ()
 
     def __post_init__(self) -> None:
         enable_skew_splitting(self.spark)
@@ -68,7 +68,7 @@ class Star(ABC):
 
     def seasons(self, first: int, last: int) -> Star:
         chosen = F.col("year").between(first, last)
-        return replace(self.where(RACE, chosen), years=(*self.years, chosen))
+        return replace(self.where(RACE, chosen), year_filters=(*self.year_filters, chosen))
 
     def season(self, year: int | None) -> Star:
         """One season, or all of them for None."""
@@ -137,7 +137,7 @@ class StoredStar(Star):
     def by_season(self, table: Table) -> DataFrame:
         """The facts of the chosen seasons, with their `year`."""
         facts = read_table(self.spark, f"{table.schema}, year int", self.path(table))
-        return reduce(DataFrame.where, self.years, facts)
+        return reduce(DataFrame.where, self.year_filters, facts)
 
     def most_results_per(self, dimension: Table) -> int:
         return largest_group_size(self.by_season(RESULTS), dimension.key)
