@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.outcomes import dashboard_status_class, places_gained_from_grid
 from chicane.sources.csv_files import read_csv, write_csv
-from chicane.sources.storage import is_file, read_table, schema_of, touch, write_table
+from chicane.sources.storage import gathered_by, is_file, read_table, schema_of, touch, write_table
 from chicane.warehouse.integrity import IntegrityError
 from chicane.warehouse.schema import DIMENSIONS
 from chicane.warehouse.star import Star
@@ -65,7 +65,7 @@ def write_typed_extract(star: Star, path: str) -> DataFrame:
     view = flat_view(star)
     view.createOrReplaceTempView(VIEW_NAME)
     seen = Observation()
-    rows = as_extract(view).observe(seen, F.count("*").alias("rows"))
+    rows = gathered_by(as_extract(view), "year").observe(seen, F.count("*").alias("rows"))
     stored = write_table(rows, path, partition_by=["year"])
     in_view, in_extract = seen.get["rows"], stored.count()
     if in_view != in_extract:

@@ -99,6 +99,11 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return stored.select(frame.columns) if partition_by else stored
 
 
+def gathered_by(frame: DataFrame, column: str) -> DataFrame:
+    """Bring each value's rows together, for few and well-sized files per partition. Spark splits the large values."""
+    return frame.hint("rebalance", column)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it stays until the process ends.
 
