@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chicane.llm.columns import let
 from chicane.llm.corpus import whole_text
+from chicane.operators.combine import union_all
 
 # What stands before and after a turn's text, by role. Any other role is spelled out between the named markers.
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
@@ -47,37 +48,12 @@ def expand_replies(turns: DataFrame, examples_per_block: int = EXAMPLES_PER_BLOC
     are ignored, and no rows give no rows. A conversation must fit in one string, as its last example
     is all of it; its examples, which are far larger together, are made in blocks by many tasks.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    rows = turns.select("conv_id", "turn", role.alias("role"), whole_text().alias("text")).repartition("conv_id")
-    named = F.array(F.concat(F.lit(NAMED_MARKERS[0]), escape("role"), F.lit(NAMED_MARKERS[1])), F.lit(NAMED_MARKERS[2]))
-    markers = F.coalesce(*(F.when(F.col("role") == name, F.lit(list(pair))) for name, pair in MARKERS.items()), named)
-    opener, closer = F.col("markers")[0], F.col("markers")[1]
-    rendered = rows.withColumn("markers", markers).withColumn("rendered", F.concat(opener, escape("text"), closer))
+    return union_all(_short_and_long_examples(turns, examples_per_block))
 
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    end = len(START) + F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    placed = rendered.withColumns({"n_turns": F.row_number().over(in_order).cast("long"), "end": end})
-    is_reply = F.col("role") == "assistant"
-    loss_start = F.col("end") - F.length("rendered") + F.length(opener)
-    reply = _target(F.col("n_turns"), F.col("end"), loss_start, F.col("end") - F.length(closer), trainable=True)
-    context = _target(F.max("n_turns"), F.max("end"), F.max("end"), F.max("end"), trainable=False)
-    all_turns = F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "rendered")))["rendered"], "")
-    unanswered = F.array_compact(F.array(F.when(~F.max_by(is_reply, "n_turns"), context)))
-    conversations = placed.groupBy("conv_id").agg(
-        F.count("*").alias("all_turns"),
-        F.concat(F.lit(START), all_turns).alias("transcript"),
-        F.concat(F.sort_array(F.collect_list(F.when(is_reply, reply))), unanswered).alias("targets"),
-    )
 
-    is_long = F.size("targets") > examples_per_block
-    first = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(examples_per_block))).alias("first")
-    blocks = conversations.where(is_long).select("*", first)
-    blocks = blocks.withColumn("targets", F.slice("targets", "first", examples_per_block))
-    spread = conversations.where(~is_long).union(blocks.repartition("conv_id", "first").drop("first"))
-    examples = spread.select("conv_id", "all_turns", "transcript", F.inline("targets"))
-    text = F.left("transcript", F.col("end").cast("int")).alias("text")
-    last = (F.col("n_turns") == F.col("all_turns")).alias("last")
-    return examples.select("conv_id", "n_turns", text, "loss_start", "loss_end", "trainable", last)
+def audit_expansion(turns: DataFrame, examples_per_block: int = EXAMPLES_PER_BLOCK) -> DataFrame:
+    """`audit_examples` of `expand_replies`. A short conversation's examples are read back where they were made."""
+    return union_all(map(audit_examples, _short_and_long_examples(turns, examples_per_block)))
 
 
 def read_turns(text: Column) -> Column:
@@ -119,6 +95,52 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     return conversations.select("conv_id", "whole.*", *loss, "formatted_chars", "n_examples")
 
 
+def _short_and_long_examples(turns: DataFrame, examples_per_block: int) -> tuple[DataFrame, DataFrame]:
+    """The examples of conversations that fill one block, still partitioned by `conv_id`, and those of the others."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    rows = turns.select("conv_id", "turn", role.alias("role"), whole_text().alias("text")).repartition("conv_id")
+    whole = _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumn("is_long", F.count_if(F.col("role") == "assistant").over(whole) > examples_per_block)
+
+    first = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(examples_per_block))).alias("first")
+    blocks = _transcripts(rows.where("is_long")).select("*", first)
+    blocks = blocks.withColumn("targets", F.slice("targets", "first", examples_per_block))
+    return _prefixes(_transcripts(rows.where("NOT is_long"))), _prefixes(blocks.repartition("conv_id", "first"))
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+
+
+def _transcripts(rows: DataFrame) -> DataFrame:
+    """Per conversation: its number of turns, its formatted `transcript`, and the `targets` of its examples."""
+    named = F.array(F.concat(F.lit(NAMED_MARKERS[0]), escape("role"), F.lit(NAMED_MARKERS[1])), F.lit(NAMED_MARKERS[2]))
+    markers = F.coalesce(*(F.when(F.col("role") == name, F.lit(list(pair))) for name, pair in MARKERS.items()), named)
+    opener, closer = F.col("markers")[0], F.col("markers")[1]
+    rendered = rows.withColumn("markers", markers).withColumn("rendered", F.concat(opener, escape("text"), closer))
+
+    end = len(START) + F.sum(F.length("rendered")).over(_in_order().rowsBetween(Window.unboundedPreceding, 0))
+    placed = rendered.withColumns({"n_turns": F.row_number().over(_in_order()).cast("long"), "end": end})
+    is_reply = F.col("role") == "assistant"
+    loss_start = F.col("end") - F.length("rendered") + F.length(opener)
+    reply = _target(F.col("n_turns"), F.col("end"), loss_start, F.col("end") - F.length(closer), trainable=True)
+    context = _target(F.max("n_turns"), F.max("end"), F.max("end"), F.max("end"), trainable=False)
+    all_turns = F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "rendered")))["rendered"], "")
+    unanswered = F.array_compact(F.array(F.when(~F.max_by(is_reply, "n_turns"), context)))
+    return placed.groupBy("conv_id").agg(
+        F.count("*").alias("all_turns"),
+        F.concat(F.lit(START), all_turns).alias("transcript"),
+        F.concat(F.sort_array(F.collect_list(F.when(is_reply, reply))), unanswered).alias("targets"),
+    )
+
+
+def _prefixes(transcripts: DataFrame) -> DataFrame:
+    examples = transcripts.select("conv_id", "all_turns", "transcript", F.inline("targets"))
+    text = F.left("transcript", F.col("end").cast("int")).alias("text")
+    last = (F.col("n_turns") == F.col("all_turns")).alias("last")
+    return examples.select("conv_id", "n_turns", text, "loss_start", "loss_end", "trainable", last)
+
+
 def _target(n_turns: Column, end: Column, loss_start: Column, loss_end: Column, trainable: bool) -> Column:
     fields = {"n_turns": n_turns, "end": end, "loss_start": loss_start, "loss_end": loss_end}
     return F.struct(*(value.alias(name) for name, value in fields.items()), F.lit(trainable).alias("trainable"))

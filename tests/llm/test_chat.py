@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from chicane.llm import jobs
-from chicane.llm.chat import audit_examples, escape, expand_replies, masked_text, read_turns, unescape
+from chicane.llm.chat import audit_examples, audit_expansion, escape, expand_replies, masked_text, read_turns, unescape
 from tests.llm.corpora import id_order, plan_of, tally
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -45,7 +45,8 @@ def test_each_reply_is_an_example_with_all_turns_before_it(spark):
 def test_odd_and_long_conversations_read_back_whole(spark):
     rows = ODD_TURNS + [(9, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(41)]
     extra = dict.fromkeys(("n_turns", "end", "rendered", "markers", "targets"), F.lit("extra"))
-    examples = expand_replies(spark.createDataFrame(rows, TURNS).withColumns(extra), examples_per_block=4)
+    table = spark.createDataFrame(rows, TURNS).withColumns(extra)
+    examples = expand_replies(table, examples_per_block=4)
     conversations = conversations_of(rows)
     for row in examples.withColumns({"turns": read_turns(F.col("text")), "masked": masked_text()}).collect():
         assert row.turns == conversations[row.conv_id][: row.n_turns]
@@ -58,6 +59,12 @@ def test_odd_and_long_conversations_read_back_whole(spark):
         digest = sha256("".join(f"{role}\n{text}\n" for role, text in turns))
         expected.append((conv_id, len(turns), digest, sum(map(len, replies)), sha256("".join(replies)), len(replies)))
     assert tally(audit_examples(examples).drop("formatted_chars")) == tally(expected)
+    assert tally(audit_expansion(table, examples_per_block=4)) == tally(audit_examples(examples))
+
+
+def test_short_conversations_are_shuffled_once(spark, small_dir):
+    plan = plan_of(audit_expansion(spark.read.parquet(f"{small_dir}/conversations.parquet")))
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
 
 
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
