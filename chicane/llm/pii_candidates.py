@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chicane.llm.columns import let, running
 
-KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date", "address")
+KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date", "address", "name")
 CONTEXT_CHARS = 32
 
 
@@ -62,6 +62,8 @@ CERTAIN = (
 
 # Formats that often aren't. These aim at recall, and leave the decision to the model.
 _STREET_TYPES = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Way"
+_TITLES = "Mrs?|Ms|Dr|Prof|Dear|Patient|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?"
+_CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
 POSSIBLE = (
     Generator("email", r"(?<![\w.+-])[\w.+-]{1,64}+(?: ?[\[(]at[\])] ?| @ | at )[\w-]{1,63}+"
                        r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}+){1,4}+"),
@@ -71,7 +73,8 @@ POSSIBLE = (
     Generator("national_id", r"\d(?<!\w\d)\d{2}[ -]?\d{2}[ -]?\d{4}(?!\w)"),
     Generator("iban", r"[A-Z](?<!\w.)[A-Z]\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?(?!\w)"),
     Generator("birth_date", r"\d(?<![\w.]\d)(?:\d?[./-]\d\d?[./-]\d{4}|\d{3}-\d\d-\d\d)(?!\w)"),
-    Generator("address", rf"\d(?<!\w\d)\d{{0,4}}+(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}} (?:{_STREET_TYPES})\b"),
+    Generator("address", rf"\d(?<!\w\d)\d{{0,4}}+(?: {_CAPITALISED}){{1,3}} (?:{_STREET_TYPES})\b"),
+    Generator("name", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_TITLES}) ){_CAPITALISED}(?:[ -]{_CAPITALISED}){{1,3}}+"),
 )
 
 # Words shortly before a span that speak for its kind, in English, German, French and Spanish.
@@ -84,7 +87,10 @@ _CUES = {
     "iban": "iban|account|konto|compte|cuenta|transfer|bank",
     "birth_date": r"born|birth|\bdob|gebo|gebu|naissance|\bnée? le|naci",
     "address": "live|address|adresse|direcci|resid|deliver|ship|home",
+    "name": rf"(?<!\p{{L}})(?:{_TITLES.lower()}|name(?: is)?|signed by|regards|heiße|appelle|llamo)[.:,]?\s+$",
 }
+# What a text must hold to have a span of a kind, if that isn't a digit. One quick scan can spare several slow ones.
+_HINTS = {"email": r"[@\[(]| at ", "name": r"\p{Lu}"}
 # Words before and after a span that mark a number as something else.
 _OTHER_LABELS = r"order|invoice|serial|isbn|version|build|ticket|part|sku|model|tracking|\bref|release|total|updated|#"
 _UNITS = r"^ ?(?:%|[€$£]|(?:km|kg|ms|[kmg]b|usd|eur|euros|dollars|people|units|views|times|bytes|utc|[ap]m)\b)"
@@ -93,12 +99,10 @@ _CANDIDATES = "array<struct<kind: string, start: int, end: int, value: string, b
 
 def propose(text: Column, generators: tuple[Generator, ...]) -> Column:
     """The valid matches of all generators: `kind`, `start`, `end`, `value`, and the text `before` and `after`."""
-    # Everything but an e-mail address has a digit, so one quick scan can spare most of the others.
-    hints = {True: text.rlike(r"[@\[(]| at "), False: text.rlike("[0-9]")}
-    groups = (
-        F.when(hint, F.concat(*(_matches(text, one) for one in generators if (one.kind == "email") == is_email)))
-        for is_email, hint in hints.items()
-    )
+    by_hint: dict[str, list[Column]] = {}
+    for generator in generators:
+        by_hint.setdefault(_HINTS.get(generator.kind, "[0-9]"), []).append(_matches(text, generator))
+    groups = (F.when(text.rlike(hint), F.concat(*matches)) for hint, matches in by_hint.items())
     return F.concat(*(group.otherwise(F.array().cast(_CANDIDATES)) for group in groups))
 
 

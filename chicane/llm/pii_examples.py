@@ -16,6 +16,8 @@ _BARE_NUMBERS = ["### ### ###", "##########", "### ### ####", "###-####", "#####
 _CARDS = ["4###.####.####.##@@", "5### #### #### ##@@", "4#############@@", "5###-####-####-##@@"]
 _DATES = ["1#/0#/19##", "2#.0#.19##", "19##-0#-1#", "200#-0#-2#", "#/1#/19##"]
 _STREETS = ["## Maple Street", "### Old Mill Road", "#### North Lake Avenue", "# Harbour Lane"]
+_PEOPLE = ["Kim Velmar", "Sam Orrin Tallowby", "Jörg Quellhorst", "Élise Brun-Marvaux", "Inés Torvalde Ruiz"]
+_PROPER_NOUNS = ["New Harbour", "The Old Observatory", "Northern Water Board", "Saint-Marvaux", "Last Tuesday"]
 _NEUTRAL = ["", "and then", "it was", "see", "und die", "de la", "this is", "with"]
 _LABELLED = ["order", "Invoice no.", "serial number", "ISBN", "build", "ticket #", "part", "tracking code", "Ref:"]
 _ENDINGS = [".", " and so on", ", please", " today", "\n"]
@@ -37,6 +39,8 @@ _FAMILIES = [
     ("email", ["e-mail", "write to", "Kontakt:"], ["kim# @ example.org", "sam.lee at example.com"], _ENDINGS),
     ("ip", ["IP", "client", "logged in from", *_NEUTRAL],
      ["2001:db8:##a#:#:#:8a2e:###:####", "fe80::#c#f:##e:####", "2001:db8::##:####"], _ENDINGS),
+    ("name", ["Mrs.", "Dr", "Dear", "my name is", "Name:", "signed by", "Herr", "je m'appelle"], _PEOPLE, _ENDINGS),
+    (None, [*_NEUTRAL, "a dear old town,", "the name of", "a ticket to"], _PROPER_NOUNS, _ENDINGS),
     (None, _LABELLED, [*_BARE_NUMBERS, "###-###-####", "###-##-####", "0#########", "####-####-####-####"], _ENDINGS),
     (None, _NEUTRAL, [*_BARE_NUMBERS, "19##-20##", "##.##", "###.###.###", "## ###", "0#.##", "#######"], _ENDINGS),
     (None, [*_NEUTRAL, "called", "phones sold:"], _BARE_NUMBERS, [" km", " people", " USD", " units", " times"]),

@@ -80,10 +80,13 @@ def test_format_and_context_decide_doubtful_spans(spark):
         "It reads 4111.1111.1111.1111": "It reads [CARD]",
         "from 2001:db8:85a3::8a2e:370:7334 again": "from [IP] again",
         "I live at 12 Mill Lane, upstairs": "I live at [ADDRESS], upstairs",
+        "Dear Robin Ashgrove, ask Dr. Ulla Östberg-Lind.": "Dear [NAME], ask Dr. [NAME].",
+        "Hola, me llamo Íñigo Valcera Soto": "Hola, me llamo [NAME]",
     }
     harmless = [
         "Your order 2025550143 has shipped.", "The law passed on 12.04.1987 in a hurry.", "We met at 12:30:45.",
         "It reads 4111.1111.1111.1112", "Have a look at example.org", "From 1939-1945 it cost 12.50 or 1 200 300.",
+        "The Western Railway runs its programs in Port Ashgrove.", "It names Port Ashgrove twice.",
     ]
     cases |= dict(zip(harmless, harmless))
     found = find_personal_data(documents(spark, list(enumerate(cases)))).orderBy("doc_id").collect()
