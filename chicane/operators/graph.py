@@ -31,12 +31,9 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     nodes = materialize(sized.groupBy("node").agg(fingerprint, largest))
     searchers = nodes.groupBy("cliques", "largest.home").agg(F.min("node").alias("node"))
 
-    slices = F.ceil(F.col("size") / pairing_limit(memberships.sparkSession))
     visits = sized.join(searchers, "node").where(F.col("clique") != F.col("home"))
-    tiles = visits.select("cliques", "home", "clique", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
-    fellows = sized.select("clique", F.pmod(F.xxhash64("node"), slices).alias("slice"), "node")
     met_elsewhere = (
-        tiles.join(fellows, ["clique", "slice"])
+        with_members(visits.drop("node"), sized)
         .join(memberships.withColumnRenamed("clique", "home"), ["home", "node"], "left_anti")
         .groupBy("cliques")
         .agg(F.count_distinct("node").alias("elsewhere"))
@@ -45,6 +42,14 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     return join_groups(nodes, met_elsewhere, ["cliques"], "left").select("node", total.alias("neighbours"))
 
 
+def with_members(visits: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each visit to a `clique` with every `node` in it. Both sides have its `size`; a large one is joined in slices."""
+    slices = F.ceil(F.col("size") / pairing_limit(memberships.sparkSession))
+    tiles = visits.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    members = memberships.select("clique", F.pmod(F.xxhash64("node"), slices).alias("slice"), "node")
+    return tiles.join(members, ["clique", "slice"]).drop("slice")
+
+
 def connected_components(memberships: DataFrame) -> DataFrame:
     """(`node`, `component`, `size`), where a component is named after its least node.
 
