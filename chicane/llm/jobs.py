@@ -65,8 +65,12 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(
     spark: SparkSession, data_dir: str, samples: int = 3, seed: int = 0, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Distinct random SentencePiece encodings of each document, with their inclusion scores."""
-    return sample_segmentations(read_documents(spark, data_dir), samples, seed=seed, tokenizer_dir=tokenizer_dir)
+    """Distinct random SentencePiece encodings of each document, with their inclusion scores.
+
+    `ids` holds all of an encoding's ids, packed as little-endian unsigned 32-bit integers.
+    """
+    documents = read_documents(spark, data_dir)
+    return sample_segmentations(documents, samples, seed=seed, tokenizer_dir=tokenizer_dir, packed=True)
 
 
 def copied_passages(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chicane.llm.arrays import GOLDEN_GAMMA, mix, ranges, slices
 from chicane.llm.corpus import Batches, document_id, map_batches, ship_library, whole_text
 from chicane.llm.lattice import END, Lattice, Pieces
-from chicane.llm.vocabulary import read_vocabulary, resident
+from chicane.llm.vocabulary import ID_BYTES, ID_TYPE, read_vocabulary, resident
 
 MODEL = "piece_bpe_32k.model"
 
@@ -38,6 +38,7 @@ _SAMPLES = pa.schema({
     "log_inclusion": pa.float64(),
     "lossless": pa.bool_(),
 })
+_PACKED_SAMPLES = _SAMPLES.set(_SAMPLES.get_field_index("ids"), pa.field("ids", pa.binary()))
 
 
 def sample_segmentations(
@@ -47,6 +48,7 @@ def sample_segmentations(
     seed: int = 0,
     model: str = MODEL,
     tokenizer_dir: str | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Up to `samples` rows per input row: `doc_id`, `sample`, `ids`, `log_prob`, `log_inclusion` and `lossless`.
 
@@ -55,6 +57,9 @@ def sample_segmentations(
     `exp(log_prob - log_inclusion)` is unbiased. `lossless` confirms that the ids decode to the text,
     which is never normalised. The draw depends only on `seed`, `doc_id` and the text.
 
+    `ids` is an array, or with `packed` the same ids as little-endian unsigned 32-bit integers in one
+    binary value, which Spark stores without visiting each id.
+
     A text with fewer segmentations gives all of them, each certain; a null or empty text gives one
     with no ids. Repeated rows get the same samples, and null is an id like any other. Other columns
     are ignored, and no rows give no rows.
@@ -62,15 +67,16 @@ def sample_segmentations(
     marked = F.when(whole_text() == "", "").otherwise(F.concat(F.lit(" "), whole_text()))
     key = F.xxhash64(F.lit(seed), document_id())
     rows = documents.select(document_id(), key.alias("key"), marked.cast("binary").alias("text"))
-    encode = partial(_encode, model=read_vocabulary(model, tokenizer_dir), samples=samples, smoothing=smoothing)
-    return map_batches(rows, encode, from_arrow_schema(_SAMPLES).toDDL())
+    vocabulary, schema = read_vocabulary(model, tokenizer_dir), _PACKED_SAMPLES if packed else _SAMPLES
+    encode = partial(_encode, model=vocabulary, samples=samples, smoothing=smoothing, schema=schema)
+    return map_batches(rows, encode, from_arrow_schema(schema).toDDL())
 
 
 def decode(encoded: DataFrame, model: str = MODEL, tokenizer_dir: str | None = None) -> DataFrame:
-    """Set the column `text` to the text of the array `ids`.
+    """Set the column `text` to the text of `ids`, an array or a packed binary value.
 
-    Control ids and nulls in the array spell nothing, and a null array gives null. Ids outside the
-    vocabulary and bytes that aren't UTF-8 become U+FFFD.
+    Control ids, nulls in an array and an incomplete last id spell nothing, and null `ids` give null.
+    Ids outside the vocabulary and bytes that aren't UTF-8 become U+FFFD.
     """
     ship_library(encoded.sparkSession)
     vocabulary = read_vocabulary(model, tokenizer_dir)
@@ -79,8 +85,8 @@ def decode(encoded: DataFrame, model: str = MODEL, tokenizer_dir: str | None = N
     def spell(arrays: pa.Array) -> pa.Array:
         pieces = resident(Pieces, vocabulary)
 
-        def text(array: pa.ListScalar) -> bytes:
-            ids = array.values.drop_null().to_numpy()
+        def text(array: pa.Scalar) -> bytes:
+            ids = _ids_of(array)
             return pieces.spell(np.where((ids >= 0) & (ids < len(pieces.log_probs)), ids, pieces.unknown_id))
 
         return pa.array([text(array) if array.is_valid else None for array in arrays], pa.binary())
@@ -88,10 +94,20 @@ def decode(encoded: DataFrame, model: str = MODEL, tokenizer_dir: str | None = N
     return encoded.withColumn("text", F.make_valid_utf8(spell("ids").cast("string")))
 
 
-def _encode(batches: Batches, model: bytes, samples: int, smoothing: float) -> Batches:
+def _ids_of(value: pa.Scalar) -> np.ndarray:
+    if isinstance(value, pa.ListScalar):
+        return value.values.drop_null().to_numpy()
+    packed = value.as_buffer()
+    return np.frombuffer(packed, ID_TYPE, packed.size // ID_BYTES)
+
+
+def _encode(batches: Batches, model: bytes, samples: int, smoothing: float, schema: pa.Schema) -> Batches:
     pieces = resident(Pieces, model)
     for batch in slices(batches, "text"):
-        yield pa.record_batch(list(zip(*_sample_rows(batch, pieces, samples, smoothing))), schema=_SAMPLES)
+        columns = dict(zip(schema.names, zip(*_sample_rows(batch, pieces, samples, smoothing))))
+        if schema == _PACKED_SAMPLES:
+            columns["ids"] = [ids.astype(ID_TYPE).tobytes() for ids in columns["ids"]]
+        yield pa.record_batch(columns, schema=schema)
 
 
 def _sample_rows(batch: pa.RecordBatch, pieces: Pieces, samples: int, smoothing: float) -> Iterator[tuple]:

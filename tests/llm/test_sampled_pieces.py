@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter, defaultdict
 
 import pytest
@@ -76,6 +77,20 @@ def test_draws_are_without_replacement_and_inclusion_scores_are_unbiased(spark,
         assert estimates[ids] == pytest.approx(chance, abs=0.012)
 
 
+def test_packed_ids_are_the_same_ids_and_decode_alike(spark):
+    table = documents(spark, odd_rows())
+    listed = decode(sample_segmentations(table)).collect()
+    expected = [(*row[:2], struct.pack(f"<{len(row.ids)}I", *row.ids), *row[3:]) for row in listed]
+    assert tally(decode(sample_segmentations(table, packed=True))) == tally(expected)
+
+
+def test_decoding_unusual_packed_ids(spark, processor):
+    hello = b"".join(struct.pack("<I", piece) for piece in processor.encode("hello"))
+    values = [None, b"", hello + b"\x01", b"\xff" * 4]
+    found = decode(spark.createDataFrame(list(enumerate(values)), "n int, ids binary")).orderBy("n").collect()
+    assert [row.text for row in found] == [None, "", "hello", "\ufffd"]
+
+
 def test_decoding_unusual_ids(spark, processor):
     hello, bad_byte = processor.encode("hello"), processor.piece_to_id("<0xFF>")
     arrays = [None, [], [1, None, *hello, 2], [-1, 10**6], [bad_byte]]
