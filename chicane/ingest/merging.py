@@ -90,23 +90,30 @@ def _profile(files: DataFrame, records: DataFrame, values: DataFrame) -> DataFra
 def _write_tables(records: DataFrame, columns: DataFrame, folder: str) -> None:
     """Only a few tables' schemas are held at a time, and each write reads its own table's records alone."""
 
-    def typed(name: str, column_type: str) -> Column:
-        text = cleaned_cell(F.get("cells", (F.array_position("fields", name) - 1).cast("int")))
+    def typed(text: Column, column_type: str) -> Column:
         dtype = TEXT_KINDS[column_type]
         return text if dtype == "string" else F.when(is_written_as(text, SCIENTIFIC), text.try_cast(dtype))
 
     def write(table: Row) -> None:
         selected: dict[str, Column] = {}
-        for _, name, column_type in table.columns:
+        for index, (_, name, column_type) in enumerate(table.columns):
             # Parquet readers ignore case, so fields that differ only in it are told apart by underscores.
             stored_name = name or "_"
             while stored_name.lower() in selected:
                 stored_name += "_"
-            selected[stored_name.lower()] = typed(name, column_type).alias(stored_name)
+            selected[stored_name.lower()] = typed(F.get("cleaned", index), column_type).alias(stored_name)
         rows = records.where((F.col("table_key") == table.key) & (F.col("table_name") == table.table_name))
+        # One loop finds and cleans all cells. Spelled out per column, that outgrows what the JVM can compile.
+        cells = F.transform(F.lit([column.column_name for column in table.columns]), _cell_of)
+        rows = rows.select(F.transform(cells, cleaned_cell).alias("cleaned"))
         write_table(rows.select(*selected.values()), merged_table_path(folder, table.table_name))
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "column_name", "column_type"))).alias("columns")
     tables = columns.groupBy("table_name").agg(in_order, F.xxhash64("table_name").alias("key")).toLocalIterator()
     while group := list(islice(tables, MAX_CONCURRENT_ACTIONS)):
         concurrently(records.sparkSession, lambda index: write(group[index]), range(len(group)))
+
+
+def _cell_of(field: Column) -> Column:
+    """A record's cell under this field, or null if its file has no such field."""
+    return F.get("cells", (F.array_position("fields", field) - 1).cast("int"))
