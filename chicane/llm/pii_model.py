@@ -61,7 +61,9 @@ def fit_pii_model(
         listings = (iter(tree.toDebugString.splitlines()[1:]) for tree in boosted.trees)
         margin = " + ".join(map(_tree_sql, listings, boosted.treeWeights))
 
-        scored = sample.where(held_out).select("candidate.kind", F.expr(margin).alias("margin"), "label")
+        # Inside a lambda the trees are interpreted, as they are for documents. They are too large to compile.
+        own_margin = F.expr(f"transform(array(candidate), candidate -> {margin})[0]")
+        scored = sample.where(held_out).select("candidate.kind", own_margin.alias("margin"), "label")
         from_the_top = F.avg("label").over(Window.partitionBy("kind").orderBy(F.desc("margin")))
         lower = F.lead("margin").over(Window.partitionBy("kind").orderBy(F.desc("margin")))
         # The threshold lies midway to the next lower margin, so that unseen cases near it have room.
