@@ -1,7 +1,8 @@
 """How the operators see a table of documents, and how their work reaches the cluster.
 
 A document is a row with an integer `doc_id` and a `text`. Neither needs to be unique or present:
-a row is addressed by its id together with a hash of its text, and a null id ranks after all others.
+a row is addressed by its id together with a hash of its text, and a null id ranks as the largest
+64-bit integer.
 """
 
 from __future__ import annotations

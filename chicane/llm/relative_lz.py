@@ -25,8 +25,8 @@ def remove_copied_passages(documents: DataFrame, min_words: int = 50, max_varian
     Words are the runs between ASCII white space. One is removed if a window of `min_words` covers it
     whose words also stand in a document with a smaller id, and the rest are joined by single blanks.
     Spans are maximal and exclude their end. Rows that share an id take nothing from each other, a
-    null id is larger than all others, and a null text has no words. Other columns are ignored, and
-    no rows give no rows.
+    null id counts as the largest 64-bit integer, and a null text has no words. Other columns are
+    ignored, and no rows give no rows.
     """
     matching = Matching(WORDS, min_words, _long_factors, keep_first=True, max_variants=max_variants)
     removed = remove_repeats(documents, matching).withColumnRenamed("length", "n_words")
