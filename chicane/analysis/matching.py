@@ -81,6 +81,13 @@ def enrich_drivers(drivers: DataFrame, matches: DataFrame) -> DataFrame:
     return drivers.join(matches.dropna(subset="driver_id").drop(*IDENTITY, "problem"), "driver_id", "left")
 
 
+def _names_only_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    # Stored names are compressed so well that Spark would broadcast millions of them.
+    return rows.select("_name").dropna().distinct().join(
+        others.select("_name").distinct().hint("merge"), "_name", "left_anti"
+    )
+
+
 def suggest_drivers(drivers: DataFrame, summaries: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """For each summary whose name no driver has, the drivers with nearly that name whom no summary names.
 
@@ -88,11 +95,10 @@ def suggest_drivers(drivers: DataFrame, summaries: DataFrame, max_edits: int = M
     """
     people = _with_forms(drivers.select("driver_id", *IDENTITY)).select("driver_id", "_name", "_nationality")
     rows = _with_forms(summaries.select("summary_id", *IDENTITY)).select("summary_id", "_name", "_nationality")
-    claimed, known = rows.select("_name").dropna(), people.select("_name").dropna()
-    near = pairs_within_edits(claimed.subtract(known), known.subtract(claimed), max_edits)
-    pairs = near.join(rows.toDF("summary_id", "left", "claimed"), "left")
+    near = pairs_within_edits(_names_only_in(rows, people), _names_only_in(people, rows), max_edits)
+    pairs = near.hint("merge").join(rows.toDF("summary_id", "left", "claimed"), "left")
     same = F.coalesce(F.col("claimed") == F.col("known"), F.lit(False))
-    candidates = pairs.join(people.toDF("driver_id", "right", "known"), "right").select(
+    candidates = pairs.hint("merge").join(people.toDF("driver_id", "right", "known"), "right").select(
         "summary_id", "driver_id", "distance", same.alias("same_nationality"), (~same).alias("differs")
     )
     best_first = Ordering(["summary_id"], ["distance", "differs"], "driver_id")

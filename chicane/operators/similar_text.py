@@ -6,10 +6,15 @@ for their first few characters. So the texts are joined on those shortened forms
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chicane.sources.storage import lasting_workspace
+
 _INDEXED_CHARS = 24
+_FORMS_PER_TASK = 2_000_000
 
 
 def pairs_within_edits(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
@@ -17,16 +22,27 @@ def pairs_within_edits(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
 
     An edit inserts, deletes or replaces one code point.
     """
-
-    def with_one_less(text: Column) -> Column:
-        places = F.sequence(F.lit(0), F.length(text))
-        return F.transform(places, lambda place: F.concat(F.left(text, place), F.substr(text, place + 2)))
-
-    def shortened(texts: DataFrame, name: str) -> DataFrame:
-        forms = F.array(F.left(name, F.lit(_INDEXED_CHARS)))
-        for _ in range(max_edits):
-            forms = F.array_distinct(F.flatten(F.transform(forms, with_one_less)))
-        return texts.toDF(name).select(name, F.explode(F.transform(forms, lambda form: F.xxhash64(form))).alias("form"))
-
-    pairs = shortened(left, "left").join(shortened(right, "right"), "form").select("left", "right").distinct()
-    return pairs.withColumn("distance", F.levenshtein("left", "right", max_edits)).where(F.col("distance") >= 0)
+    work = lasting_workspace(left.sparkSession, "texts")
+    left, left_count = work.save_and_count(left.toDF("left"))
+    right, right_count = work.save_and_count(right.toDF("right"))
+
+    # Spark judges the forms by the size of the texts, which are a hundred times fewer. It would make them
+    # in one task and broadcast them, so the tasks are counted and the join is chosen here.
+    most_forms = (left_count + right_count) * sum(math.comb(_INDEXED_CHARS, edits) for edits in range(max_edits + 1))
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, most_forms // _FORMS_PER_TASK)
+    left, right = (_shortened(side.repartition(tasks), max_edits).repartition(tasks, "form") for side in (left, right))
+    distance = F.levenshtein("left", "right", max_edits).alias("distance")
+    pairs = left.hint("merge").join(right, "form").select("left", "right", distance)
+    return pairs.where(F.col("distance") >= 0).distinct()
+
+
+def _shortened(texts: DataFrame, deletions: int) -> DataFrame:
+    """Each text beside the hash of each `form` of its start. Characters are deleted from left to right."""
+    (name,), form, place, one = texts.columns, F.col("form"), F.col("place"), F.lit(1)
+    forms = texts.withColumns({"form": F.left(name, F.lit(_INDEXED_CHARS)), "place": F.lit(0)})
+    for _ in range(deletions):
+        # The place after the end deletes nothing. Of a run of equal characters, deleting the first is enough.
+        places = forms.select(name, form, F.posexplode(F.sequence(place, F.length(form))).alias("step", "place"))
+        fresh = places.where((F.col("step") == 0) | (form.substr(place, one) != form.substr(place + 1, one)))
+        forms = fresh.withColumn("form", F.concat(F.left(form, place), F.substr(form, place + 2)))
+    return forms.select(name, F.xxhash64(form).alias("form"))
