@@ -13,6 +13,7 @@ PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 WHOLE_HISTORY_JOBS = [
     "standings_as_of",
+    "grain_audit",
 ]
 
 
