@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 from chicane.functions.outcomes import FINISHED, MECHANICAL_OR_OTHER, flag, is_podium, is_win
 from chicane.operators.ranking import histogram, median, quantile
 from chicane.operators.selection import Members, best_first, first_per_group, where_member, where_top_member
+from chicane.operators.skew import apply_by_size
+from chicane.sources.storage import materialize
 from chicane.warehouse.schema import POINTS_TYPE
 
+# What each filter of the cube adds to the `grouping_level` when it is left open.
+_CUBE_FILTERS = {"year": 4, "constructor_name": 2, "circuit_country": 1}
+_CUBE_MEASURES = ("entries", "points", "wins", "podiums", "dnfs")
+
 
 def _exact_points() -> Column:
     """Points as decimals, which a stored extract no longer has, so that equal totals tie exactly."""
@@ -204,18 +210,40 @@ def with_last_winner_name(view: DataFrame) -> DataFrame:
 def dashboard_cube(view: DataFrame) -> DataFrame:
     """The dashboard measures under every combination of season, team and country filters.
 
-    `grouping_level` adds 4 if the season is left open, 2 for the team and 1 for the country. Each
-    driver's results are added up first, so the cube multiplies those totals and not every result.
+    `grouping_level` adds 4 if the season is left open, 2 for the team and 1 for the country. The results
+    are shuffled once by team and once by driver, and are multiplied by the levels only after that.
     """
-    filters = ["year", "constructor_name", "circuit_country"]
-    per_driver = view.groupBy(*filters, "driver_name").agg(
-        F.count("*").alias("entries"), F.sum(_exact_points()).alias("points"), _wins(), _podiums(), _dnfs()
-    )
-    cube = per_driver.cube(*filters).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.count_distinct("driver_name").alias("drivers"),
-        *(F.sum(name).alias(name) for name in ("entries", "points", "wins", "podiums", "dnfs")),
-    )
-    return cube.select(
-        "grouping_level", *filters, "entries", "drivers", F.col("points").cast("double"), "wins", "podiums", "dnfs"
-    )
+    finish = F.col("finish_position")
+    outcomes = {"wins": is_win(finish), "podiums": is_podium(finish), "dnfs": F.col("status_category") != FINISHED}
+    marks = (outcome.alias(name) for name, outcome in outcomes.items())
+    rows = materialize(view.select(*_CUBE_FILTERS, "driver_name", _exact_points().alias("points"), *marks))
+    cube = _cube_levels(rows, "constructor_name", [0, 1, 4, 5]).union(_cube_levels(rows, "driver_name", [2, 3, 6, 7]))
+    points = F.col("points").cast("double")
+    return cube.select("grouping_level", *_CUBE_FILTERS, "entries", "drivers", points, "wins", "podiums", "dnfs")
+
+
+def _cube_levels(rows: DataFrame, owner: str, levels: list[int]) -> DataFrame:
+    """Levels that never leave `owner` open, added up where its rows lie. A crowded owner's rows stay spread out."""
+    cell = ["grouping_level", *_CUBE_FILTERS]
+
+    def shown(name: str, bit: int) -> Column:
+        always_open = all(level & bit for level in levels)
+        return F.when(F.lit(not always_open) & (F.col("grouping_level").bitwiseAND(bit) == 0), F.col(name))
+
+    def per_driver(part: DataFrame, largest_group: int | None) -> DataFrame:
+        placed = part if largest_group is None else part.repartition(owner)
+        filters = {name: shown(name, bit) for name, bit in _CUBE_FILTERS.items() if name != owner}
+        cells = placed.withColumn("grouping_level", F.explode(F.lit(levels))).withColumns(filters)
+        return cells.groupBy(*cell, "driver_name").agg(
+            F.count("*").alias("entries"),
+            F.sum("points").alias("points"),
+            *(F.count_if(name).alias(name) for name in ("wins", "podiums", "dnfs")),
+        )
+
+    def per_cell(drivers: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in _CUBE_MEASURES)
+        return drivers.groupBy(cell).agg(F.count("driver_name").alias("drivers"), *totals)
+
+    if owner in cell:
+        return apply_by_size(rows, [owner], lambda part, largest_group: per_cell(per_driver(part, largest_group)))
+    return per_cell(apply_by_size(rows, [owner], per_driver))
