@@ -14,6 +14,7 @@ PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 WHOLE_HISTORY_JOBS = [
     "standings_as_of",
     "grain_audit",
+    "circuit_profile",
 ]
 
 
