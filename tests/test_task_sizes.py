@@ -16,6 +16,7 @@ WHOLE_HISTORY_JOBS = [
     "grain_audit",
     "circuit_profile",
     "teammate_head_to_head",
+    "teammate_pairs",
 ]
 
 
