@@ -17,6 +17,7 @@ WHOLE_HISTORY_JOBS = [
     "circuit_profile",
     "teammate_head_to_head",
     "teammate_pairs",
+    "teammate_strength_rating",
 ]
 
 
