@@ -18,6 +18,7 @@ WHOLE_HISTORY_JOBS = [
     "teammate_head_to_head",
     "teammate_pairs",
     "teammate_strength_rating",
+    "overtaking_rank",
 ]
 
 
