@@ -19,6 +19,7 @@ WHOLE_HISTORY_JOBS = [
     "teammate_pairs",
     "teammate_strength_rating",
     "overtaking_rank",
+    "season_positions_gained",
 ]
 
 
