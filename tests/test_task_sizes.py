@@ -20,6 +20,7 @@ WHOLE_HISTORY_JOBS = [
     "teammate_strength_rating",
     "overtaking_rank",
     "season_positions_gained",
+    "reliability_to_date",
 ]
 
 
