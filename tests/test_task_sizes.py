@@ -22,6 +22,7 @@ WHOLE_HISTORY_JOBS = [
     "season_positions_gained",
     "reliability_to_date",
     "rolling_form_index",
+    "grid_delta_running_avg",
 ]
 
 
