@@ -23,6 +23,7 @@ WHOLE_HISTORY_JOBS = [
     "reliability_to_date",
     "rolling_form_index",
     "grid_delta_running_avg",
+    "grid_delta_distribution",
 ]
 
 
