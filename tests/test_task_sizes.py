@@ -24,6 +24,7 @@ WHOLE_HISTORY_JOBS = [
     "rolling_form_index",
     "grid_delta_running_avg",
     "grid_delta_distribution",
+    "driver_career_summary",
 ]
 
 
