@@ -30,8 +30,11 @@ def reconcile(star: Star, extract: DataFrame, folder: str) -> DataFrame:
     published = extract.select(*_ENTRY, to_points(F.col("points")).alias("points"), F.lit("extract").alias("found_in"))
     with Workspace(star.spark, "reconciliation") as work:
         facts = work.save(_facts_with_excuses(star))
-        lost = facts.join(published, "result_id", "left_anti")
-        strays = published.join(facts, "result_id", "left_anti").dropDuplicates(_ENTRY)
+        unpaired = work.save(_one_sided_ids(facts, published))
+        lost = facts.join(unpaired, "result_id", "left_semi")
+        strays = published.join(unpaired, "result_id", "left_semi")
+        lost = lost.union(facts.where(F.isnull("result_id")))
+        strays = strays.union(published.where(F.isnull("result_id"))).dropDuplicates(_ENTRY)
         one_sided = lost.unionByName(strays.withColumn("reason", F.lit("unexplained"))).drop("points")
         differences = write_table(one_sided, f"{folder}/differences")
 
@@ -58,6 +61,12 @@ def reconcile(star: Star, extract: DataFrame, folder: str) -> DataFrame:
     return ranked.select(*names.columns, *shown)
 
 
+def _one_sided_ids(facts: DataFrame, published: DataFrame) -> DataFrame:
+    """The result ids that only one side has. Comparing ids alone keeps the names out of the shuffle."""
+    ids = facts.select("result_id", F.lit(1).alias("side")).union(published.select("result_id", F.lit(2)))
+    return ids.groupBy("result_id").agg(F.bit_or("side").alias("sides")).where("sides < 3").select("result_id")
+
+
 def _facts_with_excuses(star: Star) -> DataFrame:
     """Every fact, with the `reason` that it would be given if the extract lacked it."""
     facts = star.results(RACE, DRIVER)
