@@ -25,6 +25,7 @@ WHOLE_HISTORY_JOBS = [
     "grid_delta_running_avg",
     "grid_delta_distribution",
     "driver_career_summary",
+    "driver_elo_ratings",
 ]
 
 
