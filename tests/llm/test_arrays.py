@@ -1,10 +1,12 @@
+import weakref
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chicane.llm.arrays import hash_words, slices, split_words, whole_groups, window_hashes
-from chicane.llm.vocabulary import WordEncoder
+from chicane.llm.vocabulary import WordEncoder, resident
 
 texts = st.lists(st.text("ab é\t\n\x0b\x1c\xa0\x00", max_size=30), min_size=1, max_size=6)
 
@@ -41,3 +43,16 @@ def test_the_word_memory_stays_bounded_and_right():
     ids = encoder.ids(b"x" * size for size in [*range(1, 40), 1, 39])
     assert np.frombuffer(ids, "<u4").tolist() == [*range(1, 40), 1, 39]
     assert len(encoder) <= 8 and max(map(len, encoder)) <= 20
+
+
+def test_remembered_words_stay_within_their_bytes():
+    encoder = WordEncoder(lambda word: [len(word)] * 100, max_bytes=10_000)
+    words = [b"%d" % number for number in range(1000)]
+    assert encoder.ids(words) == b"".join(len(word).to_bytes(4, "little") * 100 for word in words)
+    assert words[0] in encoder and sum(map(len, encoder.values())) < 10_000
+
+
+def test_a_worker_lets_go_of_one_tokenizer_before_it_loads_the_next():
+    first = weakref.ref(resident(set, b"first"))
+    assert first() is resident(set, b"first")
+    assert resident(lambda file: first() is None, b"second")
