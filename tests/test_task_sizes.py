@@ -38,12 +38,17 @@ def session(spark):
 
 @pytest.mark.parametrize("name", WHOLE_HISTORY_JOBS)
 def test_the_number_of_tasks_follows_the_size_of_the_results(session, tmp_path, name):
-    folder = write_history(tmp_path, results=[result(n, 1 + n // 2, driverid=1 + n % 2) for n in range(20)])
+    three_cars = [result(n, 1 + n // 3, driverid=1 + n % 3, positionorder=1 + n % 3) for n in range(60)]
+    folder = write_history(tmp_path, results=three_cars)
     stored_bytes = sum(file.stat().st_size for file in Path(folder, "results.parquet").iterdir())
     session.conf.set(PARTITION_BYTES_SETTING, str(stored_bytes // 11))
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    tracker = session.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
     assert all_jobs()[name](session, folder).collect()
+    stages = [stage for job in {*tracker.getJobIdsForGroup()} - earlier for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= 10
     assert session.range(1000).groupBy(F.col("id") % 500).count().rdd.getNumPartitions() == 11
 
 
