@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chicane.llm.arrays import hash_words, slices, split_words, whole_groups, window_hashes
-from chicane.llm.vocabulary import WordEncoder, resident
+from chicane.llm.vocabulary import WordEncoder, dropping_unused_resident, resident
 
 texts = st.lists(st.text("ab é\t\n\x0b\x1c\xa0\x00", max_size=30), min_size=1, max_size=6)
 
@@ -56,3 +56,11 @@ def test_a_worker_lets_go_of_one_tokenizer_before_it_loads_the_next():
     first = weakref.ref(resident(set, b"first"))
     assert first() is resident(set, b"first")
     assert resident(lambda file: first() is None, b"second")
+
+
+def test_a_worker_keeps_a_tokenizer_only_while_its_tasks_use_it():
+    with dropping_unused_resident():
+        tokenizer = weakref.ref(resident(set, b"words"))
+    with dropping_unused_resident():
+        assert tokenizer() is not None
+    assert tokenizer() is None
