@@ -28,7 +28,7 @@ def circuit_profile(star: Star) -> DataFrame:
     """Per circuit, how many cars retire and how far the starting slot decides the finish."""
     from_grid = F.col("grid_delta").isNotNull()
     grid, finish = F.col("grid"), F.col("finish_position")
-    return flat_view(star, "circuit_id", "race_id").groupBy("circuit_id", "circuit_name").agg(
+    return flat_view(star.counted(), "circuit_id", "race_id").groupBy("circuit_id", "circuit_name").agg(
         F.count_distinct("race_id").alias("race_count"),
         F.count("*").alias("entries"),
         F.avg(flag(F.col("status_category") != FINISHED)).alias("dnf_rate"),
