@@ -85,7 +85,7 @@ def accident_rate(star: Star) -> DataFrame:
 
 def season_positions_gained(star: Star, min_starts: int = MIN_GRID_STARTS) -> DataFrame:
     """Mean places gained per driver over starts from the grid, retirements included, to 2 places."""
-    starts = star.results(RACE, DRIVER).where(F.col("grid") > 0)
+    starts = star.counted().results(RACE, DRIVER).where(F.col("grid") > 0)
     gained = F.col("grid").cast("bigint") - F.col("position_order")
     seasons = starts.groupBy("driver_id", "forename", "surname", "year").agg(
         F.count("*").alias("races_completed"),
@@ -96,7 +96,7 @@ def season_positions_gained(star: Star, min_starts: int = MIN_GRID_STARTS) -> Da
 
 def overtaking_rank(star: Star, min_starts: int = MIN_GRID_STARTS) -> DataFrame:
     """`season_positions_gained`, ranked densely within each season on the rounded mean."""
-    seasons = season_positions_gained(star, min_starts)
+    seasons = materialize(season_positions_gained(star, min_starts))
     return with_ranks(seasons, ["year"], {"overtaking_rank": "avg_positions_gained"}, dense=True)
 
 
