@@ -14,7 +14,7 @@ from chicane.warehouse.star import open_star
 
 
 def _one_feature(spark: SparkSession, data_dir: str, feature: season.SeasonFeature, *inputs: str) -> DataFrame:
-    star = open_star(spark, data_dir)
+    star = open_star(spark, data_dir).counted()
     rows = base.classified_results(star, keys=[DRIVER]).select("result_id", "driver_key", "year", "race_date", *inputs)
     return season.with_features(rows, feature, largest_group=star.longest_season())
 
@@ -65,7 +65,7 @@ def teammate_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_end_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each surname's season reliability as of its last race for each team."""
-    star = open_star(spark, data_dir)
+    star = open_star(spark, data_dir).counted()
     return season.season_end_reliability(base.classified_results(star, keys=[DRIVER]), star.longest_season())
 
 
