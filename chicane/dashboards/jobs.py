@@ -32,7 +32,7 @@ def _view_of(spark: SparkSession, data_dir: str, years: Years | None) -> DataFra
     if extract.is_typed_extract(spark, data_dir):
         return where_between(extract.read_typed_extract(spark, data_dir), "year", *years or ())
     star = open_star(spark, data_dir)
-    return extract.flat_view(star.seasons(*years) if years else star)
+    return extract.flat_view(star.seasons(*years) if years else star.counted())
 
 
 def _ranked_on(spark: SparkSession, data_dir: str, rank_scope: str) -> DataFrame | None:
