@@ -36,7 +36,7 @@ def championship_with_sprints(star: RawStar) -> DataFrame:
 def career_summary(star: Star) -> DataFrame:
     """Every driver, with or without results, with career totals and win and podium rates."""
     finish = F.col("position_order")
-    stays = star.results(RACE, DRIVER, CONSTRUCTOR).groupBy("driver_id", "year", "constructor_id").agg(
+    stays = star.counted().results(RACE, DRIVER, CONSTRUCTOR).groupBy("driver_id", "year", "constructor_id").agg(
         F.count("*").alias("entries"),
         F.count_if(is_win(finish)).alias("wins"),
         F.count_if(is_podium(finish)).alias("podiums"),
