@@ -97,8 +97,9 @@ def _starters(star: Star) -> DataFrame:
     A car scores 1 for each car behind it and 0.5 for each level with it. The driver's own cars are
     counted both here and in the expected score, where they add the same amount and cancel out.
     """
+    star = star.counted()
     placed = star.results(RACE, DRIVER).select("year", "race_id", "driver_id", "position_order").dropna()
-    scored = with_standing(placed, ["race_id"], "position_order", star.most_results_per(RACE))
+    scored = with_standing(star.by_race(placed), ["race_id"], "position_order", star.census.largest_field)
     beaten = F.col("group_rows") - F.col("rows_below") - F.col("rows") / 2
     return scored.groupBy("year", "race_id", "driver_id", F.col("group_rows").alias("field")).agg(
         F.count("*").alias("cars"), F.sum(beaten).alias("score")
