@@ -84,12 +84,19 @@ def accident_rate(star: Star) -> DataFrame:
 
 
 def season_positions_gained(star: Star, min_starts: int = MIN_GRID_STARTS) -> DataFrame:
-    """Mean places gained per driver over starts from the grid, retirements included, to 2 places."""
-    starts = star.counted().results(RACE, DRIVER).where(F.col("grid") > 0)
+    """Mean places gained per driver over starts from the grid, retirements included, to 2 places.
+
+    Seasons are added up on numbers alone, and the drivers are joined to the far fewer totals.
+    """
+    star = star.counted()
+    starts = star.results(RACE, later=[DRIVER]).where(F.col("grid") > 0)
     gained = F.col("grid").cast("bigint") - F.col("position_order")
-    seasons = starts.groupBy("driver_id", "forename", "surname", "year").agg(
-        F.count("*").alias("races_completed"),
-        exact_ratio(F.sum(gained), F.count(gained), 2).alias("avg_positions_gained"),
+    totals = starts.groupBy(star.link_column(DRIVER), "year").agg(
+        F.count("*").alias("starts"), F.sum(gained).alias("gained"), F.count(gained).alias("placed")
+    )
+    seasons = star.with_members(totals, DRIVER).groupBy("driver_id", "forename", "surname", "year").agg(
+        F.sum("starts").alias("races_completed"),
+        exact_ratio(F.sum("gained"), F.sum("placed"), 2).alias("avg_positions_gained"),
     )
     return seasons.where(F.col("races_completed") >= min_starts)
 
