@@ -13,10 +13,17 @@ from chicane.warehouse.schema import DRIVER, RACE
 from chicane.warehouse.star import open_star
 
 
-def _one_feature(spark: SparkSession, data_dir: str, feature: season.SeasonFeature, *inputs: str) -> DataFrame:
+def _driver_seasons(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The classified results as whole driver seasons in tasks that are sized by rows, and a bound on the longest."""
     star = open_star(spark, data_dir).counted()
-    rows = base.classified_results(star, keys=[DRIVER]).select("result_id", "driver_key", "year", "race_date", *inputs)
-    return season.with_features(rows, feature, largest_group=star.longest_season())
+    results, longest_season = base.classified_results(star, keys=[DRIVER]), star.longest_season()
+    return star.by_group(results, season.DRIVER_SEASON.group, longest_season), longest_season
+
+
+def _one_feature(spark: SparkSession, data_dir: str, feature: season.SeasonFeature, *inputs: str) -> DataFrame:
+    results, longest_season = _driver_seasons(spark, data_dir)
+    rows = results.select("result_id", "driver_key", "year", "race_date", *inputs)
+    return season.with_features(rows, feature, largest_group=longest_season)
 
 
 def status_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +72,7 @@ def teammate_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_end_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each surname's season reliability as of its last race for each team."""
-    star = open_star(spark, data_dir).counted()
-    return season.season_end_reliability(base.classified_results(star, keys=[DRIVER]), star.longest_season())
+    return season.season_end_reliability(*_driver_seasons(spark, data_dir))
 
 
 def feature_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
